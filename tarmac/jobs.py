@@ -10,7 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import carriers, delays, fleet, quality, routes, sketches, traffic, weather
+from tarmac.operators import (
+    carriers,
+    delays,
+    fleet,
+    models,
+    network,
+    quality,
+    routes,
+    sketches,
+    traffic,
+    weather,
+)
 from tarmac.session import new_work_path
 from tarmac.sources import landing, registry
 from tarmac.sources.tables import read_table
@@ -276,3 +287,29 @@ def approx_distinct_tails_by_origin_year(spark: SparkSession, data_dir: str) ->
 
 def approx_delay_quantiles_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_delay_quantiles_by_carrier(_flights(spark, data_dir))
+
+
+# Route network
+
+def airport_hub_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.airport_hub_pagerank(_flights(spark, data_dir))
+
+
+def route_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.route_network_components(_flights(spark, data_dir))
+
+
+def min_hops_from_top_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.min_hops_from_top_hub(_flights(spark, data_dir))
+
+
+# Learned models
+
+def arrival_delay_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains on years up to 2006, stores the model in a fresh shared folder, scores 2007 on."""
+    return models.arrival_delay_risk_model(_flights(spark, data_dir),
+                                           new_work_path(spark, "delay-risk-model"))
+
+
+def airport_delay_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.airport_delay_profile_clusters(_flights(spark, data_dir))
