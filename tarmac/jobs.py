@@ -22,6 +22,7 @@ from tarmac.operators import (
     traffic,
     weather,
 )
+from tarmac.plans import batch, exports, merge, reports, summaries
 from tarmac.session import new_work_path
 from tarmac.sources import landing, registry
 from tarmac.sources.tables import read_table
@@ -313,3 +314,49 @@ def arrival_delay_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_delay_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.airport_delay_profile_clusters(_flights(spark, data_dir))
+
+
+# Reports, stored summaries, exports, merges and batch entry points
+
+def delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delay report, written as one tab-separated file."""
+    report = reports.delay_report(_flights(spark, data_dir), _planes(spark, data_dir))
+    return reports.write_report(report, new_work_path(spark, "delay-report"))
+
+
+def airport_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airport report, written as one tab-separated file."""
+    report = reports.airport_report(_flights(spark, data_dir), _airports(spark, data_dir))
+    return reports.write_report(report, new_work_path(spark, "airport-report"))
+
+
+def store_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.store_summaries(_flights(spark, data_dir), _planes(spark, data_dir),
+                                     _airports(spark, data_dir), new_work_path(spark, "summaries"))
+
+
+def monthly_top_airports_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.monthly_top_airports_export(_flights(spark, data_dir),
+                                               new_work_path(spark, "monthly-top-airports"))
+
+
+def upsert_flight_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies the history into a mergeable table, then merges the landed corrections into it."""
+    landed = landing.ingest_flight_lines(_lines(spark, data_dir))
+    return merge.upsert_flight_corrections(_flights(spark, data_dir), landed,
+                                           new_work_path(spark, "flight-history"))
+
+
+def delay_buckets_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.delay_buckets_from_landing(_lines(spark, data_dir),
+                                            new_work_path(spark, "delay-buckets"))
+
+
+def busiest_airports_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.busiest_airports_from_landing(_lines(spark, data_dir),
+                                               new_work_path(spark, "busiest-airports"))
+
+
+def seven_questions_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.seven_questions_batch(_lines(spark, data_dir), _planes(spark, data_dir),
+                                       _airports(spark, data_dir), new_work_path(spark, "seven-questions"))

@@ -46,11 +46,14 @@ def top_airports(flights: DataFrame, k: int = 10) -> DataFrame:
             .select("rank", "airport", "visits"))
 
 
-def top_airports_by_era(flights: DataFrame, k: int = 10,
-                        split_year: int = ERA_SPLIT_YEAR) -> DataFrame:
-    """(era, rank, airport, visits): the k busiest airports of each era."""
-    return (top_k_per_group(airport_traffic_by_era(flights, split_year), ["era"],
-                            order_desc("visits", "airport"), k)
+def top_airports_by_era(flights: DataFrame | None, k: int = 10,
+                        split_year: int = ERA_SPLIT_YEAR, by_era: DataFrame | None = None) -> DataFrame:
+    """(era, rank, airport, visits): the k busiest airports of each era.
+
+    ``by_era`` may pass a stored :func:`airport_traffic_by_era` result instead of flights.
+    """
+    counts = by_era if by_era is not None else airport_traffic_by_era(flights, split_year)
+    return (top_k_per_group(counts, ["era"], order_desc("visits", "airport"), k)
             .select("era", "rank", "airport", "visits"))
 
 
@@ -62,10 +65,14 @@ def top_airports_by_era_collapsed(flights: DataFrame, k: int = 10,
             .select("era", "rank", "airport", "visits"))
 
 
-def top_airports_by_month(flights: DataFrame, k: int = 100) -> DataFrame:
-    """(month, rank, airport, visits): the k busiest airports of each calendar month."""
-    return (top_k_per_group(airport_traffic_by_month(flights), ["month"],
-                            order_desc("visits", "airport"), k)
+def top_airports_by_month(flights: DataFrame | None, k: int = 100,
+                          by_month: DataFrame | None = None) -> DataFrame:
+    """(month, rank, airport, visits): the k busiest airports of each calendar month.
+
+    ``by_month`` may pass a stored :func:`airport_traffic_by_month` result instead of flights.
+    """
+    counts = by_month if by_month is not None else airport_traffic_by_month(flights)
+    return (top_k_per_group(counts, ["month"], order_desc("visits", "airport"), k)
             .select("month", "rank", "airport", "visits"))
 
 

@@ -41,17 +41,20 @@ def airport_weather_cities(flights: DataFrame, airports_raw: DataFrame) -> DataF
                     F.coalesce(F.col("weather_delays"), F.lit(0)).cast("bigint").alias("weather_delays")))
 
 
-def _labelled(flights: DataFrame, airports_raw: DataFrame) -> DataFrame:
-    return (airport_weather_cities(flights, airports_raw)
-            .withColumn("city_label", F.translate("city", " ", "-")))
+def _labelled(flights: DataFrame | None, airports_raw: DataFrame | None,
+              cities: DataFrame | None = None) -> DataFrame:
+    base = cities if cities is not None else airport_weather_cities(flights, airports_raw)
+    return base.withColumn("city_label", F.translate("city", " ", "-"))
 
 
-def top_weather_airports(flights: DataFrame, airports_raw: DataFrame, k: int = 10) -> DataFrame:
+def top_weather_airports(flights: DataFrame | None, airports_raw: DataFrame | None, k: int = 10,
+                         cities: DataFrame | None = None) -> DataFrame:
     """(rank, city_label, airport, weather_delays): airports ranked, each shown with its city.
 
-    A city with two airports can appear twice; spaces in the label become hyphens.
+    A city with two airports can appear twice; spaces in the label become
+    hyphens.  ``cities`` may pass a stored :func:`airport_weather_cities` result.
     """
-    return (top_k(_labelled(flights, airports_raw),
+    return (top_k(_labelled(flights, airports_raw, cities),
                   order_desc("weather_delays", "city_label", "airport"), k)
             .select("rank", "city_label", "airport", "weather_delays"))
 

@@ -50,13 +50,14 @@ def shared_dir(spark: SparkSession) -> str:
     Raises when the setting is absent: a machine-local fallback would lose
     data when an executor goes away.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = (spark.conf.get("spark.checkpoint.dir", None)
+            or sc.getConf().get("spark.checkpoint.dir", None)
+            or sc.getCheckpointDir())
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
