@@ -1,7 +1,7 @@
-"""Approximate aggregates with bounded error.
+"""Aggregates whose answers may be approximate within a stated error.
 
-Both sketches merge partial states across tasks, so a hot key is combined
-map-side and no group is ever collected into one task.
+Partial states merge across tasks, so a hot key is combined map-side and no
+group is ever collected into one task.
 """
 
 from __future__ import annotations
@@ -11,17 +11,24 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import is_known_tail
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketch: rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_tails_by_origin_year(flights: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """(origin, year, distinct_tails): estimated distinct aircraft departing each airport each year."""
+def approx_distinct_tails_by_origin_year(flights: DataFrame) -> DataFrame:
+    """(origin, year, distinct_tails): distinct aircraft departing each airport each year.
+
+    The count is exact, from a two-level aggregation: (origin, year, tail)
+    triples are deduplicated map-side and shuffled once, then counted per
+    (origin, year).  A HyperLogLog sketch per group was rejected: its dense
+    registers cost 12-50 KB for each of the many small (origin, year) groups,
+    and below about a hundred aircraft its error exceeds 5%, whereas the
+    exact count moves only distinct triples.
+    """
     return (flights.where(F.col("origin").isNotNull() & is_known_tail("tail_num"))
+            .select("origin", "year", "tail_num").distinct()
             .groupBy("origin", "year")
-            .agg(F.approx_count_distinct("tail_num", rsd).cast("double").alias("distinct_tails")))
+            .agg(F.count(F.lit(1)).cast("double").alias("distinct_tails")))
 
 
 def approx_delay_quantiles_by_carrier(flights: DataFrame,
