@@ -17,13 +17,17 @@ newer one and merging the same rows twice changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.operators.common import MAX_BROADCAST_ROWS, broadcast_if_bounded
 from tarmac.schemas import FLIGHT_COLUMNS, FLIGHT_MATCH_KEY, FLIGHT_SCHEMA
 from tarmac.session import materialize
 
 PARTITION_COLUMNS = ["year", "month"]
+# Most touched (year, month) partitions turned into a literal partition filter.
+MAX_TOUCHED_PARTITIONS = 10_000
 SOURCE_COLUMNS = ["_src_received_at", "_src_file", "_src_line"]
 
 
@@ -32,14 +36,26 @@ def _table_layout(df: DataFrame) -> list:
     return [*body, *SOURCE_COLUMNS, *PARTITION_COLUMNS]
 
 
+def _rebalanced(rows: DataFrame) -> DataFrame:
+    # Rebalance by (year, month): adaptive execution splits a month larger
+    # than the advisory partition size over several tasks and packs small
+    # months together, so no task writes a whole busy month alone.
+    return rows.hint("rebalance", *PARTITION_COLUMNS)
+
+
+def _write_partitions(rows: DataFrame, history_path: str) -> None:
+    (rows.select(*_table_layout(rows))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*PARTITION_COLUMNS).parquet(history_path))
+
+
 def init_history(flights: DataFrame, history_path: str) -> None:
     """Store the flight history in the mergeable layout."""
     rows = flights.select(*FLIGHT_COLUMNS,
                           F.lit(None).cast("timestamp").alias("_src_received_at"),
                           F.lit(None).cast("string").alias("_src_file"),
                           F.lit(None).cast("bigint").alias("_src_line"))
-    (rows.select(*_table_layout(rows)).repartition(*PARTITION_COLUMNS)
-     .write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(history_path))
+    _write_partitions(_rebalanced(rows), history_path)
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
@@ -55,50 +71,104 @@ def _incoming(landed: DataFrame) -> DataFrame:
                          F.col("line_no").alias("_src_line"))
 
 
-def merged_partitions(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+def _key_known() -> Column:
+    known = F.lit(True)
+    for c in FLIGHT_MATCH_KEY:
+        known = known & F.col(c).isNotNull()
+    return known
+
+
+def key_winners(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """One row per match key that any delivered row carries: the latest delivery.
+
+    Competitors are the incoming rows with a full key and the history rows
+    that an earlier merge brought in; plain history rows never compete, so
+    only delivered rows are shuffled, never the bulk of the history.
+    """
+    from_source = F.col("_src_file").isNotNull()
+    competitors = incoming.where(_key_known()).unionByName(existing.where(_key_known() & from_source))
+    latest = Window.partitionBy(*FLIGHT_MATCH_KEY).orderBy(
+        F.col("_src_received_at").desc(), F.col("_src_file").desc(), F.col("_src_line").desc())
+    return (competitors.withColumn("_pick", F.row_number().over(latest))
+            .where(F.col("_pick") == 1).drop("_pick"))
+
+
+def merged_partitions(existing: DataFrame, incoming: DataFrame, winners: DataFrame | None = None,
+                      max_broadcast_keys: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """The new content of the partitions that ``incoming`` touches.
 
-    ``existing`` holds the current rows of those partitions.  Keys are
-    compared with a window partitioned by the full match key; a key holds a
-    handful of rows, so no window partition grows with the data.
+    ``existing`` holds the current rows of those partitions.  History rows
+    whose key has a winner are removed with an anti-join on the key; the
+    winners' keys are broadcast when their count is within
+    ``max_broadcast_keys``, so the history streams through its scan tasks
+    without a shuffle, and otherwise both sides shuffle on the key.
     """
-    rows = existing.unionByName(incoming)
-    key_known = F.lit(True)
-    for c in FLIGHT_MATCH_KEY:
-        key_known = key_known & F.col(c).isNotNull()
     from_source = F.col("_src_file").isNotNull()
-    order = [F.col("_src_received_at").desc(), F.col("_src_file").desc(), F.col("_src_line").desc()]
-    by_key = Window.partitionBy(*FLIGHT_MATCH_KEY)
-    keyed = (rows.where(key_known)
-             .withColumn("_has_src", F.max(from_source.cast("int")).over(by_key))
-             .withColumn("_pick", F.row_number().over(by_key.orderBy(*order)))
-             .where((F.col("_has_src") == 0) | (from_source & (F.col("_pick") == 1)))
-             .drop("_has_src", "_pick"))
-    unkeyed = rows.where(~key_known)
-    kept_history = unkeyed.where(~from_source)
+    if winners is None:
+        winners = key_winners(existing, incoming)
+    keys = broadcast_if_bounded(winners.select(*FLIGHT_MATCH_KEY), max_rows=max_broadcast_keys)
+    untouched = (existing.where(_key_known() & ~from_source)
+                 .join(keys, FLIGHT_MATCH_KEY, "left_anti"))
+    unkeyed = existing.unionByName(incoming).where(~_key_known())
     one_per_line = Window.partitionBy("_src_file", "_src_line").orderBy(F.col("_src_received_at").desc())
     loose_landed = (unkeyed.where(from_source)
                     .withColumn("_pick", F.row_number().over(one_per_line))
                     .where(F.col("_pick") == 1).drop("_pick"))
-    return keyed.unionByName(kept_history).unionByName(loose_landed)
+    # Untouched history keeps its scan partitioning (one month per task at
+    # scale); only the delivered rows are regrouped by month for the write.
+    replaced = unkeyed.where(~from_source).unionByName(winners).unionByName(loose_landed)
+    return untouched.unionByName(_rebalanced(replaced))
 
 
 def merge_into_history(history_path: str, landed: DataFrame) -> None:
     """Merge typed landed rows (file_name, line_no, received_at + 29 flight columns) into the history.
 
     Only the (year, month) partitions present in ``landed`` are read and
-    rewritten; the others are not touched.
+    rewritten; the others are not touched.  The new content is stored in
+    the shared checkpoint folder before the overwrite, so the write never
+    reads the files it replaces and a lost executor recomputes from the
+    stored copy.
     """
     spark = landed.sparkSession
-    incoming = _incoming(landed)
-    touched = incoming.select(*PARTITION_COLUMNS).distinct()
+    # Incoming rows and winners are reused by several steps within this job;
+    # caching suffices for them, since a lost block is recomputed from lineage.
+    incoming = _incoming(landed).persist(StorageLevel.MEMORY_AND_DISK)
     history = spark.read.parquet(history_path)
-    existing = history.join(touched, [history[c].eqNullSafe(touched[c]) for c in PARTITION_COLUMNS],
+    existing = _touched_partitions(history, incoming).select(*incoming.columns)
+    winners = key_winners(existing, incoming).persist(StorageLevel.MEMORY_AND_DISK)
+    merged = materialize(merged_partitions(existing, incoming, winners))
+    incoming.unpersist()
+    winners.unpersist()
+    _write_partitions(merged, history_path)
+
+
+def _touched_partitions(history: DataFrame, incoming: DataFrame,
+                        max_partitions: int = MAX_TOUCHED_PARTITIONS) -> DataFrame:
+    """History rows in the (year, month) partitions that ``incoming`` touches.
+
+    The touched months are partition values, at most one per calendar month
+    of the history; when they number at most ``max_partitions`` they become
+    a literal filter that the scan uses for partition pruning, so untouched
+    months are never listed or read.  Beyond that bound a semi-join on the
+    partition columns selects them instead.
+    """
+    touched = incoming.select(*PARTITION_COLUMNS).distinct()
+    values = touched.limit(max_partitions + 1).collect()
+    if len(values) > max_partitions:
+        return history.join(touched, [history[c].eqNullSafe(touched[c]) for c in PARTITION_COLUMNS],
                             "left_semi")
-    merged = materialize(merged_partitions(existing.select(*incoming.columns), incoming))
-    (merged.select(*_table_layout(merged)).repartition(*PARTITION_COLUMNS)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITION_COLUMNS).parquet(history_path))
+    months_by_year: dict = {}
+    for row in values:
+        months_by_year.setdefault(row.year, set()).add(row.month)
+    wanted = F.lit(False)
+    for year, months in months_by_year.items():
+        year_match = F.col("year").isNull() if year is None else F.col("year") == year
+        known = sorted(m for m in months if m is not None)
+        month_match = F.col("month").isin(known) if known else F.lit(False)
+        if None in months:
+            month_match = month_match | F.col("month").isNull()
+        wanted = wanted | (year_match & month_match)
+    return history.where(wanted)
 
 
 def upsert_flight_corrections(flights: DataFrame, landed: DataFrame, history_path: str) -> DataFrame:
