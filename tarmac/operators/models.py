@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -51,27 +52,51 @@ def _encoding_name(keys: tuple[str, ...]) -> str:
     return "enc_" + "_".join(keys)
 
 
+def _encoded_columns() -> list[str]:
+    columns: list[str] = []
+    for keys in ENCODED_KEYS:
+        columns += [k for k in keys if k not in columns]
+    return columns
+
+
 def _apply_encodings(rows: DataFrame, encodings_path: str) -> DataFrame:
-    spark = rows.sparkSession
+    """Add one encoded column per feature group from the stored encoding table."""
+    table = rows.sparkSession.read.parquet(encodings_path)
     out = rows
     for keys in ENCODED_KEYS:
         name = _encoding_name(keys)
-        table = spark.read.parquet(f"{encodings_path}/{name}")
-        out = (out.join(broadcast_if_bounded(table), list(keys), "left")
+        group = (table.where(F.col("feature_group") == name)
+                 .select(*keys, F.col("log_odds").alias(name)))
+        out = (out.join(broadcast_if_bounded(group), list(keys), "left")
                .withColumn(name, F.coalesce(F.col(name), F.lit(0.0))))
     return out
 
 
 def _write_encodings(rows: DataFrame, encodings_path: str) -> None:
-    """One table per feature group: smoothed log-odds of lateness against the overall rate."""
+    """Smoothed log-odds of lateness against the overall rate, for every feature group.
+
+    All groups come from one grouping-sets aggregation, so the rows are
+    scanned once and partial counts are combined map-side before a single
+    shuffle; the table is partitioned by feature group, so applying one
+    group reads only its partition.
+    """
     late, total = rows.agg(F.sum("label"), F.count(F.lit(1))).first()
     prior = ((late or 0) + 1.0) / ((total or 0) + 2.0)
     prior_logit = math.log(prior / (1.0 - prior))
-    for keys in ENCODED_KEYS:
-        rate = (F.col("late") + F.lit(SMOOTHING * prior)) / (F.col("n") + F.lit(SMOOTHING))
-        (rows.groupBy(*keys).agg(F.sum("label").alias("late"), F.count(F.lit(1)).alias("n"))
-         .select(*keys, (F.log(rate / (1 - rate)) - F.lit(prior_logit)).alias(_encoding_name(keys)))
-         .write.mode("overwrite").parquet(f"{encodings_path}/{_encoding_name(keys)}"))
+    columns = _encoded_columns()
+    # grouping_id sets bit i (counting from the last column) when column i is not grouped.
+    group_ids = {sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in keys):
+                 _encoding_name(keys) for keys in ENCODED_KEYS}
+    group_name = None
+    for gid, name in group_ids.items():
+        cond = F.col("_gid") == gid
+        group_name = F.when(cond, F.lit(name)) if group_name is None else group_name.when(cond, F.lit(name))
+    rate = (F.col("late") + F.lit(SMOOTHING * prior)) / (F.col("n") + F.lit(SMOOTHING))
+    (rows.groupingSets([list(keys) for keys in ENCODED_KEYS], *columns)
+     .agg(F.sum("label").alias("late"), F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_gid"))
+     .select(*columns, (F.log(rate / (1 - rate)) - F.lit(prior_logit)).alias("log_odds"),
+             group_name.alias("feature_group"))
+     .write.mode("overwrite").partitionBy("feature_group").parquet(encodings_path))
 
 
 def _classifier() -> Pipeline:
@@ -135,16 +160,21 @@ def airport_delay_profile_clusters(flights: DataFrame, k: int = 4, seed: int = 7
     hours of scheduled departure (hours without departures take the
     airport's overall mean), standardised, then grouped with k-means.
     Returns (airport, cluster, departures, avg_dep_delay, peak_hour,
-    peak_hour_delay).  The per-hour profile comes from one pivoting
-    aggregation, so the facts are scanned once.
+    peak_hour_delay).  The facts are scanned once, into delay sums and
+    counts per (airport, hour); the overall means and the 24-hour profile
+    both derive from that small table.
     """
     hours = list(range(24))
-    base = (flights.where(F.col("origin").isNotNull() & F.col("dep_delay").isNotNull())
-            .select("origin", departure_hour("crs_dep_time").alias("hour"), "dep_delay"))
-    overall = base.groupBy("origin").agg(F.count(F.lit(1)).alias("departures"),
-                                         F.avg("dep_delay").alias("avg_dep_delay"))
-    wide = base.groupBy("origin").pivot("hour", hours).agg(F.avg("dep_delay"))
-    profile = wide.join(overall, "origin")
+    hourly = (flights.where(F.col("origin").isNotNull() & F.col("dep_delay").isNotNull())
+              .groupBy("origin", departure_hour("crs_dep_time").alias("hour"))
+              .agg(F.sum("dep_delay").alias("total_delay"), F.count(F.lit(1)).alias("n")))
+    profile = hourly.groupBy("origin").agg(
+        F.sum("n").alias("departures"), (F.sum("total_delay") / F.sum("n")).alias("avg_dep_delay"),
+        *[F.max(F.when(F.col("hour") == h, F.col("total_delay") / F.col("n"))).alias(str(h))
+          for h in hours])
+    # One row per airport: cached so the scaler fit, the k-means fit and the
+    # final assignment do not each rescan the flights.
+    profile = profile.persist(StorageLevel.MEMORY_AND_DISK)
     filled = profile.select(
         "origin", "departures", "avg_dep_delay",
         *[F.coalesce(F.col(str(h)), F.col("avg_dep_delay")).alias(f"h{h}") for h in hours])

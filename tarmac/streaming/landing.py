@@ -61,8 +61,13 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 def overwrite_partitions(df: DataFrame, path: str, by: list[str]) -> None:
-    """Replace exactly the partitions present in ``df`` and leave the others untouched."""
-    (df.repartition(*by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace exactly the partitions present in ``df`` and leave the others untouched.
+
+    Rows are rebalanced by the partition columns, so adaptive execution
+    splits a partition value that holds a large share of the rows (one huge
+    delivery file) over several write tasks.
+    """
+    (df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
 
 
