@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.common import collapse_ties, order_desc, top_k
+from tarmac.operators.common import collapse_ties, delayed_flights, order_desc, top_k
 
 CAUSE_COLUMNS = ("carrier_delay", "weather_delay", "nas_delay", "security_delay",
                  "late_aircraft_delay")
@@ -21,7 +21,7 @@ CANCELLATION_CODES = (("by_carrier", "A"), ("by_weather", "B"), ("by_nas", "C"),
 
 def carrier_delay_stats(flights: DataFrame) -> DataFrame:
     """(carrier, delayed_flights, total_minutes, avg_delay) over carrier-caused delays."""
-    return (flights.where(F.col("carrier").isNotNull() & (F.col("carrier_delay") > 0))
+    return (delayed_flights(flights, "carrier").where(F.col("carrier").isNotNull())
             .groupBy("carrier")
             .agg(F.count(F.lit(1)).alias("delayed_flights"),
                  F.sum("carrier_delay").alias("total_minutes"))

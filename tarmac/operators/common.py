@@ -13,6 +13,24 @@ from tarmac.functions.columns import label_order
 MAX_BROADCAST_ROWS = 200_000
 
 
+def complete_rows(flights: DataFrame, *cols: str) -> DataFrame:
+    """Only ``cols``, and only the rows where every one of them is present.
+
+    Each analysis applies this to the columns it needs, so a flight with no
+    delay still counts as traffic elsewhere.  The null tests reach the
+    Parquet scan as pushed filters.
+    """
+    present = F.lit(True)
+    for c in cols:
+        present = present & F.col(c).isNotNull()
+    return flights.select(*cols).where(present)
+
+
+def delayed_flights(flights: DataFrame, cause: str) -> DataFrame:
+    """Flights whose delay from ``cause`` (``carrier``, ``weather``, ...) is above zero."""
+    return flights.where(F.col(f"{cause}_delay") > 0)
+
+
 def airport_visits(flights: DataFrame, *keep: str) -> DataFrame:
     """One row per flight end: a flight counts at its origin and at its destination.
 

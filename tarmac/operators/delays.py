@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import departure_hour
-from tarmac.operators.common import pick_per_group
+from tarmac.operators.common import complete_rows, pick_per_group
 
 DIMENSIONS = ("month", "day_of_week", "hour")
 
@@ -26,19 +26,19 @@ def _with_mean(df: DataFrame) -> DataFrame:
 
 def delay_by_month(flights: DataFrame) -> DataFrame:
     """(month, total_delay, flights, avg_delay), all years pooled."""
-    return _with_mean(flights.where(F.col("dep_delay").isNotNull() & F.col("month").isNotNull())
+    return _with_mean(complete_rows(flights, "month", "dep_delay")
                       .groupBy("month").agg(*_sum_count_mean("dep_delay")))
 
 
 def delay_by_day_of_week(flights: DataFrame) -> DataFrame:
     """(day_of_week, total_delay, flights, avg_delay); 1 = Monday."""
-    return _with_mean(flights.where(F.col("dep_delay").isNotNull() & F.col("day_of_week").isNotNull())
+    return _with_mean(complete_rows(flights, "day_of_week", "dep_delay")
                       .groupBy("day_of_week").agg(*_sum_count_mean("dep_delay")))
 
 
 def delay_by_hour(flights: DataFrame) -> DataFrame:
     """(hour, total_delay, flights, avg_delay) by hour of actual departure."""
-    return _with_mean(flights.where(F.col("dep_delay").isNotNull() & F.col("dep_time").isNotNull())
+    return _with_mean(complete_rows(flights, "dep_time", "dep_delay")
                       .select(departure_hour("dep_time").alias("hour"), "dep_delay")
                       .groupBy("hour").agg(*_sum_count_mean("dep_delay")))
 

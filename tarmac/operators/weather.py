@@ -15,6 +15,7 @@ from tarmac.operators.common import (
     airport_visits,
     broadcast_if_bounded,
     collapse_ties,
+    delayed_flights,
     order_desc,
     top_k,
 )
@@ -24,7 +25,7 @@ from tarmac.sources.registry import ingest_airports
 
 def weather_delay_by_airport(flights: DataFrame) -> DataFrame:
     """(airport, weather_delays): weather-delayed flights touching each airport."""
-    return (airport_visits(flights.where(F.col("weather_delay") > 0))
+    return (airport_visits(delayed_flights(flights, "weather"))
             .groupBy("airport").agg(F.count(F.lit(1)).alias("weather_delays")))
 
 
