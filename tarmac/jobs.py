@@ -265,6 +265,18 @@ def taxi_out_by_airport_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.taxi_out_by_airport_year(_flights(spark, data_dir))
 
 
+def diversions_by_destination_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return routes.diversions_by_destination_year(_flights(spark, data_dir))
+
+
+def schedule_padding_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    return routes.schedule_padding_by_route(_flights(spark, data_dir))
+
+
+def arrival_delay_by_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.arrival_delay_by_manufacturer(_flights(spark, data_dir), _planes(spark, data_dir))
+
+
 # Quality and sketches
 
 def duplicate_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:

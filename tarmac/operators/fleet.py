@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import is_known_tail
+from tarmac.functions.columns import is_known_tail, sentinel_to_null
 from tarmac.sources.registry import ingest_planes
 
 # An aircraft more than this many years old at flight time is old; exactly this age is new.
@@ -142,6 +142,42 @@ def delay_propagation_by_tail(flights: DataFrame, planes_raw: DataFrame) -> Data
                  F.avg(carried).alias("propagated_share")))
 
 
+# Text the registry uses for an unknown manufacturer or engine type.
+UNKNOWN_TEXT = ("NA", "", "None")
+
+
+def plane_makes(planes_raw: DataFrame) -> DataFrame:
+    """(tail_num, manufacturer, engine_type), one row per registered tail with a known manufacturer.
+
+    With several rows for one tail the greatest (manufacturer, engine_type)
+    wins, a known engine type above an unknown one.
+    """
+    make = sentinel_to_null("manufacturer", UNKNOWN_TEXT)
+    engine = sentinel_to_null("engine_type", UNKNOWN_TEXT)
+    return (planes_raw.where(F.col("tail_num").isNotNull() & (F.col("tail_num") != "NA"))
+            .select("tail_num", make.alias("manufacturer"), engine.alias("engine_type"))
+            .where(F.col("manufacturer").isNotNull())
+            .groupBy("tail_num")
+            .agg(F.max(F.struct("manufacturer", "engine_type")).alias("m"))
+            .select("tail_num", "m.manufacturer", "m.engine_type"))
+
+
+def arrival_delay_by_manufacturer(flights: DataFrame, planes_raw: DataFrame) -> DataFrame:
+    """(manufacturer, engine_type, aircraft, flights, total_delay, avg_arr_delay).
+
+    Flights with a known arrival delay are first summed per aircraft, so a
+    tail number that stands for a third of all flights is combined map-side
+    and only one row per aircraft meets the registry.
+    """
+    per_tail = (tail_year_delay(flights).groupBy("tail_num")
+                .agg(F.sum("total_delay").alias("total_delay"), F.sum("flights").alias("flights")))
+    return (join_planes(per_tail, plane_makes(planes_raw))
+            .groupBy("manufacturer", "engine_type")
+            .agg(F.count(F.lit(1)).alias("aircraft"), F.sum("flights").alias("flights"),
+                 F.sum("total_delay").alias("total_delay"))
+            .withColumn("avg_arr_delay", F.col("total_delay") / F.col("flights")))
+
+
 # DuckDB statements over views named flights and planes that state each result independently.
 _PLANE_LIST = """plane_list AS (
   SELECT tail_num, max(TRY_CAST(trim(year) AS INTEGER)) AS manufacture_year
@@ -187,3 +223,19 @@ AIRCRAFT_UTILIZATION_BY_YEAR_SQL = """SELECT tail_num, year, count(*)::BIGINT AS
                            THEN month * 100 + day_of_month END)::BIGINT AS flying_days,
        coalesce(sum(CASE WHEN cancelled <> 1 THEN distance END), 0)::BIGINT AS total_distance
 FROM flights WHERE tail_num IS NOT NULL AND tail_num <> '' GROUP BY 1, 2"""
+
+ARRIVAL_DELAY_BY_MANUFACTURER_SQL = """WITH makes AS (
+  SELECT tail_num, manufacturer, engine_type FROM (
+    SELECT tail_num,
+           CASE WHEN manufacturer IN ('NA', '', 'None') THEN NULL ELSE manufacturer END AS manufacturer,
+           CASE WHEN engine_type IN ('NA', '', 'None') THEN NULL ELSE engine_type END AS engine_type
+    FROM planes WHERE tail_num IS NOT NULL AND tail_num <> 'NA')
+  WHERE manufacturer IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY tail_num
+                             ORDER BY manufacturer DESC, engine_type DESC NULLS LAST) = 1),
+per_tail AS (
+  SELECT tail_num, sum(arr_delay) AS total_delay, count(*) AS flights FROM flights
+  WHERE tail_num IS NOT NULL AND tail_num <> '' AND arr_delay IS NOT NULL GROUP BY 1)
+SELECT m.manufacturer, m.engine_type, count(*)::BIGINT AS aircraft, sum(p.flights)::BIGINT AS flights,
+       sum(p.total_delay)::BIGINT AS total_delay, sum(p.total_delay) / sum(p.flights) AS avg_arr_delay
+FROM per_tail p JOIN makes m ON m.tail_num = p.tail_num GROUP BY 1, 2"""

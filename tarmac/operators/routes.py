@@ -43,6 +43,37 @@ def taxi_out_by_airport_year(flights: DataFrame) -> DataFrame:
                  F.max("taxi_out").alias("max_taxi_out")))
 
 
+def diversions_by_destination_year(flights: DataFrame) -> DataFrame:
+    """(dest, year, flights, diverted, diversion_rate): flights pushed away from each destination.
+
+    Every flight bound for the airport counts, cancelled ones included; the
+    rate is diverted over all of them.
+    """
+    return (flights.where(F.col("dest").isNotNull())
+            .groupBy("dest", "year")
+            .agg(F.count(F.lit(1)).alias("flights"),
+                 F.count_if(F.col("diverted") == 1).alias("diverted"))
+            .withColumn("diversion_rate", F.col("diverted") / F.col("flights")))
+
+
+def schedule_padding_by_route(flights: DataFrame) -> DataFrame:
+    """(origin, dest, year, flights, avg_scheduled_minutes, avg_actual_minutes, avg_padding).
+
+    Padding is scheduled minus actual elapsed time, over flights where both
+    are known; a growing padding on a route means its schedule absorbs
+    delays that would otherwise show as late arrivals.
+    """
+    return (flights.where(F.col("origin").isNotNull() & F.col("dest").isNotNull()
+                          & F.col("crs_elapsed_time").isNotNull() & F.col("actual_elapsed_time").isNotNull())
+            .groupBy("origin", "dest", "year")
+            .agg(F.count(F.lit(1)).alias("flights"),
+                 F.sum("crs_elapsed_time").alias("_sched"), F.sum("actual_elapsed_time").alias("_actual"))
+            .select("origin", "dest", "year", "flights",
+                    (F.col("_sched") / F.col("flights")).alias("avg_scheduled_minutes"),
+                    (F.col("_actual") / F.col("flights")).alias("avg_actual_minutes"),
+                    ((F.col("_sched") - F.col("_actual")) / F.col("flights")).alias("avg_padding")))
+
+
 # DuckDB statements over a view named flights that state each result independently.
 ROUTE_TRAFFIC_SQL = """SELECT origin, dest, count(*)::BIGINT AS flights,
        count(*) FILTER (WHERE cancelled = 1)::BIGINT AS cancelled, avg(arr_delay) AS avg_arr_delay
@@ -65,3 +96,16 @@ QUALIFY row_number() OVER (PARTITION BY origin ORDER BY departures DESC, CAST(ho
 TAXI_OUT_BY_AIRPORT_YEAR_SQL = """SELECT origin, year, count(*)::BIGINT AS departures,
        sum(taxi_out) / count(*) AS avg_taxi_out, max(taxi_out) AS max_taxi_out
 FROM flights WHERE origin IS NOT NULL AND taxi_out IS NOT NULL GROUP BY 1, 2"""
+
+DIVERSIONS_BY_DESTINATION_YEAR_SQL = """SELECT dest, year, count(*)::BIGINT AS flights,
+       count(*) FILTER (WHERE diverted = 1)::BIGINT AS diverted,
+       (count(*) FILTER (WHERE diverted = 1)) / count(*) AS diversion_rate
+FROM flights WHERE dest IS NOT NULL GROUP BY 1, 2"""
+
+SCHEDULE_PADDING_BY_ROUTE_SQL = """SELECT origin, dest, year, count(*)::BIGINT AS flights,
+       avg(crs_elapsed_time) AS avg_scheduled_minutes, avg(actual_elapsed_time) AS avg_actual_minutes,
+       avg(crs_elapsed_time - actual_elapsed_time) AS avg_padding
+FROM flights
+WHERE origin IS NOT NULL AND dest IS NOT NULL AND crs_elapsed_time IS NOT NULL
+  AND actual_elapsed_time IS NOT NULL
+GROUP BY 1, 2, 3"""
