@@ -269,6 +269,14 @@ def diversions_by_destination_year(spark: SparkSession, data_dir: str) -> DataFr
     return routes.diversions_by_destination_year(_flights(spark, data_dir))
 
 
+def carrier_route_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return routes.carrier_route_share_by_year(_flights(spark, data_dir))
+
+
+def distance_vs_great_circle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.distance_vs_great_circle(_flights(spark, data_dir), _airports(spark, data_dir))
+
+
 def schedule_padding_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.schedule_padding_by_route(_flights(spark, data_dir))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import departure_hour
@@ -56,6 +56,22 @@ def diversions_by_destination_year(flights: DataFrame) -> DataFrame:
             .withColumn("diversion_rate", F.col("diverted") / F.col("flights")))
 
 
+def carrier_route_share_by_year(flights: DataFrame) -> DataFrame:
+    """(origin, dest, year, carrier, flights, route_flights, share) per directed route and year.
+
+    Flights are counted per (route, year, carrier) first; the route totals
+    come from a window over those counts, whose partitions hold one row per
+    carrier on the route, so a busy route never gathers its raw flights.
+    """
+    per_carrier = (flights.where(F.col("origin").isNotNull() & F.col("dest").isNotNull()
+                                 & F.col("carrier").isNotNull())
+                   .groupBy("origin", "dest", "year", "carrier")
+                   .agg(F.count(F.lit(1)).alias("flights")))
+    route = Window.partitionBy("origin", "dest", "year")
+    return (per_carrier.withColumn("route_flights", F.sum("flights").over(route))
+            .withColumn("share", F.col("flights") / F.col("route_flights")))
+
+
 def schedule_padding_by_route(flights: DataFrame) -> DataFrame:
     """(origin, dest, year, flights, avg_scheduled_minutes, avg_actual_minutes, avg_padding).
 
@@ -109,3 +125,10 @@ FROM flights
 WHERE origin IS NOT NULL AND dest IS NOT NULL AND crs_elapsed_time IS NOT NULL
   AND actual_elapsed_time IS NOT NULL
 GROUP BY 1, 2, 3"""
+
+CARRIER_ROUTE_SHARE_BY_YEAR_SQL = """WITH c AS (
+  SELECT origin, dest, year, carrier, count(*)::BIGINT AS flights FROM flights
+  WHERE origin IS NOT NULL AND dest IS NOT NULL AND carrier IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT *, (sum(flights) OVER (PARTITION BY origin, dest, year))::BIGINT AS route_flights,
+       flights / sum(flights) OVER (PARTITION BY origin, dest, year) AS share
+FROM c"""

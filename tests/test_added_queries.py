@@ -1,11 +1,11 @@
-"""Small hand-built rows for the diversion, schedule-padding and manufacturer queries.
+"""Small hand-built rows for the diversion, padding, manufacturer, route-share and distance queries.
 
 Every row is made up for the test; tails, makers and airports are invented.
 """
 
 from pyspark.sql import Row
 
-from tarmac.operators import fleet, routes
+from tarmac.operators import fleet, quality, routes
 
 
 def _flight(**kw):
@@ -52,3 +52,27 @@ def test_manufacturer_groups_follow_registry_rules(spark):
         ("NA", "MAKER C", "Turbo-Fan")], "tail_num string, manufacturer string, engine_type string")
     got = sorted(tuple(r) for r in fleet.arrival_delay_by_manufacturer(flights, planes).collect())
     assert got == [("MAKER B", "Turbo-Fan", 2, 3, 36, 12.0)]
+
+
+def test_route_share_sums_to_one_per_route_year(spark):
+    flights = spark.createDataFrame([
+        _flight(carrier="AA"), _flight(carrier="AA"), _flight(carrier="UA"),
+        _flight(carrier=None), _flight(year=2006, carrier="UA")], SCHEMA)
+    got = sorted(tuple(r) for r in routes.carrier_route_share_by_year(flights).collect())
+    assert got == [("AAA", "BBB", 2005, "AA", 2, 3, 2 / 3), ("AAA", "BBB", 2005, "UA", 1, 3, 1 / 3),
+                   ("AAA", "BBB", 2006, "UA", 1, 1, 1.0)]
+
+
+def test_distance_check_flags_only_far_off_routes(spark):
+    # Made-up airports one degree of latitude apart (about 69.1 miles) on the same meridian.
+    airports = spark.createDataFrame(
+        [("AAA", 40.0, -100.0), ("BBB", 41.0, -100.0), ("BBB", 10.0, -100.0)],
+        "iata string, lat double, long double")
+    flights = spark.createDataFrame(
+        [("AAA", "BBB", 69), ("AAA", "BBB", 69), ("AAA", "BBB", 150), ("AAA", "CCC", 500)],
+        "origin string, dest string, distance int")
+    got = [tuple(r) for r in quality.distance_vs_great_circle(flights, airports).collect()]
+    assert len(got) == 1
+    origin, dest, distance, n, great_circle, difference = got[0]
+    assert (origin, dest, distance, n) == ("AAA", "BBB", 150, 1)
+    assert abs(great_circle - 69.09) < 0.01 and abs(difference - (150 - great_circle)) < 1e-9
