@@ -109,17 +109,22 @@ def delay_propagation_by_tail(flights: DataFrame, planes_raw: DataFrame) -> Data
     propagated_share is the mean of min(next dep delay, inbound delay) over
     the inbound delay for late inbound legs.
 
-    The window is partitioned by (tail, date): a physical aircraft flies a
-    handful of legs a day, so no window partition can grow with the data.
+    Stored copies of a leg are collapsed first (an aircraft cannot fly the
+    same leg twice, and a copy would otherwise become its own inbound leg);
+    the distinct step combines copies map-side.  The window is then
+    partitioned by (tail, date): a physical aircraft flies a handful of legs
+    a day, so no window partition can grow with the data.
     """
     registered = ingest_planes(planes_raw).select("tail_num")
     legs = (flights.where(is_known_tail("tail_num") & (F.col("cancelled") == 0)
                           & F.col("month").isNotNull())
             .select("tail_num", "year", "month", "day_of_month", "crs_dep_time", "dep_time",
                     "dep_delay", "arr_delay")
-            .join(registered, "tail_num", "left_semi"))
+            .join(registered, "tail_num", "left_semi")
+            .distinct())
+    # Legs are distinct, so ordering by every leg column is a total order.
     w = Window.partitionBy("tail_num", "year", "month", "day_of_month").orderBy(
-        "crs_dep_time", "dep_time")
+        "crs_dep_time", "dep_time", "dep_delay", "arr_delay")
     pairs = (legs.withColumn("inbound_delay", F.lag("arr_delay").over(w))
              .where(F.col("inbound_delay").isNotNull() & F.col("dep_delay").isNotNull()))
     band = None

@@ -18,7 +18,7 @@ newer one and merging the same rows twice changes nothing.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.common import MAX_BROADCAST_ROWS, broadcast_if_bounded
@@ -87,10 +87,23 @@ def key_winners(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """
     from_source = F.col("_src_file").isNotNull()
     competitors = incoming.where(_key_known()).unionByName(existing.where(_key_known() & from_source))
-    latest = Window.partitionBy(*FLIGHT_MATCH_KEY).orderBy(
-        F.col("_src_received_at").desc(), F.col("_src_file").desc(), F.col("_src_line").desc())
-    return (competitors.withColumn("_pick", F.row_number().over(latest))
-            .where(F.col("_pick") == 1).drop("_pick"))
+    return _latest_per(competitors, FLIGHT_MATCH_KEY)
+
+
+def _latest_per(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The row with the greatest (received_at, file, line) per ``keys``.
+
+    An aggregation, not a window: partial maxima are taken map-side, so even
+    a key delivered a huge number of times reaches the shuffle as one row
+    per task.  Rows equal in (received_at, file, line) are copies of one
+    delivered line, so the remaining fields never decide.
+    """
+    rest = [c for c in rows.columns if c not in keys and c not in SOURCE_COLUMNS]
+    latest = F.max(F.struct(*SOURCE_COLUMNS, *rest)).alias("_latest")
+    carried = [c for c in SOURCE_COLUMNS + rest if c not in keys]
+    return (rows.groupBy(*keys).agg(latest)
+            .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in carried])
+            .select(*rows.columns))
 
 
 def merged_partitions(existing: DataFrame, incoming: DataFrame, winners: DataFrame | None = None,
@@ -110,10 +123,7 @@ def merged_partitions(existing: DataFrame, incoming: DataFrame, winners: DataFra
     untouched = (existing.where(_key_known() & ~from_source)
                  .join(keys, FLIGHT_MATCH_KEY, "left_anti"))
     unkeyed = existing.unionByName(incoming).where(~_key_known())
-    one_per_line = Window.partitionBy("_src_file", "_src_line").orderBy(F.col("_src_received_at").desc())
-    loose_landed = (unkeyed.where(from_source)
-                    .withColumn("_pick", F.row_number().over(one_per_line))
-                    .where(F.col("_pick") == 1).drop("_pick"))
+    loose_landed = _latest_per(unkeyed.where(from_source), ["_src_file", "_src_line"])
     # Untouched history keeps its scan partitioning (one month per task at
     # scale); only the delivered rows are regrouped by month for the write.
     replaced = unkeyed.where(~from_source).unionByName(winners).unionByName(loose_landed)
