@@ -265,6 +265,10 @@ def taxi_out_by_airport_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.taxi_out_by_airport_year(_flights(spark, data_dir))
 
 
+def late_aircraft_delay_share_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delays.late_aircraft_delay_share_by_airport(_flights(spark, data_dir))
+
+
 def diversions_by_destination_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.diversions_by_destination_year(_flights(spark, data_dir))
 

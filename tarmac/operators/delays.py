@@ -107,6 +107,32 @@ def origin_delay_by_year(flights: DataFrame) -> DataFrame:
                     (F.col("_late") / F.col("departures")).alias("late_share")))
 
 
+
+# The five stated causes of delay minutes on a flight record.
+DELAY_CAUSES = ("carrier", "weather", "nas", "security", "late_aircraft")
+
+
+def late_aircraft_delay_share_by_airport(flights: DataFrame) -> DataFrame:
+    """(origin, year, delayed_departures, cause_minutes, late_aircraft_minutes, late_aircraft_share).
+
+    Over departures whose cause minutes are all stated and add up to more
+    than zero, the share of those minutes stated as late-aircraft delay: the
+    part of an airport's delay that arrived with the aircraft rather than
+    being made there.
+    """
+    stated = F.lit(True)
+    for cause in DELAY_CAUSES:
+        stated = stated & F.col(f"{cause}_delay").isNotNull()
+    total = sum((F.col(f"{cause}_delay") for cause in DELAY_CAUSES[1:]), F.col(f"{DELAY_CAUSES[0]}_delay"))
+    return (flights.where(F.col("origin").isNotNull() & stated)
+            .select("origin", "year", total.cast("bigint").alias("minutes"),
+                    F.col("late_aircraft_delay").cast("bigint").alias("late"))
+            .where(F.col("minutes") > 0)
+            .groupBy("origin", "year")
+            .agg(F.count(F.lit(1)).alias("delayed_departures"), F.sum("minutes").alias("cause_minutes"),
+                 F.sum("late").alias("late_aircraft_minutes"))
+            .withColumn("late_aircraft_share", F.col("late_aircraft_minutes") / F.col("cause_minutes")))
+
 # DuckDB statements over a view named flights that state each result independently.
 _HOUR = "CAST(((dep_time // 100) % 24 + 24) % 24 AS INTEGER)"
 
@@ -166,3 +192,14 @@ ORIGIN_DELAY_BY_YEAR_SQL = """SELECT origin, year, count(*)::BIGINT AS departure
        sum(dep_delay) / count(*) AS avg_dep_delay,
        count(*) FILTER (WHERE dep_delay >= 15) / count(*) AS late_share
 FROM flights WHERE origin IS NOT NULL AND dep_delay IS NOT NULL GROUP BY 1, 2"""
+
+LATE_AIRCRAFT_DELAY_SHARE_BY_AIRPORT_SQL = """WITH d AS (
+  SELECT origin, year,
+         (carrier_delay + weather_delay + nas_delay + security_delay + late_aircraft_delay)::BIGINT AS minutes,
+         late_aircraft_delay::BIGINT AS late
+  FROM flights
+  WHERE origin IS NOT NULL AND carrier_delay IS NOT NULL AND weather_delay IS NOT NULL
+    AND nas_delay IS NOT NULL AND security_delay IS NOT NULL AND late_aircraft_delay IS NOT NULL)
+SELECT origin, year, count(*)::BIGINT AS delayed_departures, sum(minutes)::BIGINT AS cause_minutes,
+       sum(late)::BIGINT AS late_aircraft_minutes, sum(late) / sum(minutes) AS late_aircraft_share
+FROM d WHERE minutes > 0 GROUP BY 1, 2"""

@@ -1,11 +1,11 @@
-"""Small hand-built rows for the diversion, padding, manufacturer, route-share and distance queries.
+"""Small hand-built rows for the diversion, padding, manufacturer, route-share, distance and late-aircraft queries.
 
 Every row is made up for the test; tails, makers and airports are invented.
 """
 
 from pyspark.sql import Row
 
-from tarmac.operators import fleet, quality, routes
+from tarmac.operators import delays, fleet, quality, routes
 
 
 def _flight(**kw):
@@ -76,3 +76,15 @@ def test_distance_check_flags_only_far_off_routes(spark):
     origin, dest, distance, n, great_circle, difference = got[0]
     assert (origin, dest, distance, n) == ("AAA", "BBB", 150, 1)
     assert abs(great_circle - 69.09) < 0.01 and abs(difference - (150 - great_circle)) < 1e-9
+
+
+def test_late_aircraft_share_uses_fully_stated_delays(spark):
+    schema = ("origin string, year int, carrier_delay int, weather_delay int, nas_delay int, "
+              "security_delay int, late_aircraft_delay int")
+    flights = spark.createDataFrame([
+        ("AAA", 2005, 10, 0, 0, 0, 30), ("AAA", 2005, 0, 0, 20, 0, 0),
+        ("AAA", 2005, 0, 0, 0, 0, 0),            # no delay minutes: left out
+        ("AAA", 2005, None, 0, 0, 0, 99),        # a cause unstated: left out
+        ("AAA", 2006, 0, 0, 0, 0, 15)], schema)
+    got = sorted(tuple(r) for r in delays.late_aircraft_delay_share_by_airport(flights).collect())
+    assert got == [("AAA", 2005, 2, 60, 30, 0.5), ("AAA", 2006, 1, 15, 15, 1.0)]
