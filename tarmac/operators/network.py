@@ -4,12 +4,13 @@ The flight history is first reduced to weighted route edges, which is the
 only pass over the facts.  The graph algorithms then iterate over the edge
 and node DataFrames; each iteration is a join plus an aggregation, and the
 lineage is cut with reliable checkpoints in the shared checkpoint folder so
-that a lost executor only costs the current iteration.  The driver only sees
+that a lost executor only costs the iterations since the last checkpoint.  The driver only sees
 one scalar per round (a change or a frontier size) to decide when to stop.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,9 @@ DAMPING = 0.85
 # 0.85 the remaining error is then below about six times that fraction.
 PAGERANK_TOLERANCE = 1e-7
 PAGERANK_MAX_ROUNDS = 500
+# Rounds are cached and checkpointed every this many rounds (and at the end), so a lost
+# executor recomputes at most this many rounds from the last checkpoint.
+CHECKPOINT_EVERY = 5
 
 
 def route_edges(flights: DataFrame) -> DataFrame:
@@ -55,9 +59,11 @@ def airport_hub_pagerank(flights: DataFrame, tolerance: float = PAGERANK_TOLERAN
 
     Edge weights are flight counts; airports without outgoing routes spread
     their score evenly over all airports.  Scores sum to 1.  Each round is
-    one join and aggregation over the route edges, materialised in the
-    shared checkpoint folder; one small aggregation over the new scores
-    returns the largest relative change and the dangling mass to the driver.
+    one join and aggregation over the route edges, cached; one small
+    aggregation over the new scores returns the largest relative change and
+    the dangling mass to the driver.  Every ``CHECKPOINT_EVERY`` rounds the
+    scores are stored in the shared checkpoint folder, which cuts the
+    lineage.
     """
     spark = flights.sparkSession
     edges = materialize(route_edges(flights))
@@ -75,13 +81,20 @@ def airport_hub_pagerank(flights: DataFrame, tolerance: float = PAGERANK_TOLERAN
         return spark.createDataFrame([], "airport string, score double, rank int")
     scores = scores.select("node", (F.col("score") / n_nodes).alias("score"), "has_out")
     dangling = n_dangling / n_nodes
-    for _ in range(max_rounds):
-        step = materialize(_pagerank_round(scores, links, n_nodes, dangling))
+    cached = None
+    for round_no in range(1, max_rounds + 1):
+        step = _pagerank_round(scores, links, n_nodes, dangling).persist(StorageLevel.MEMORY_AND_DISK)
         change, dangling = step.agg(
             F.max(F.abs(F.col("score") - F.col("prev")) / F.col("score")),
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0))).first()
+        done = change is None or change < tolerance
+        if done or round_no % CHECKPOINT_EVERY == 0:
+            step = materialize(step)
+        if cached is not None:
+            cached.unpersist()
+        cached = step
         scores = step.select("node", "score", "has_out")
-        if change is None or change < tolerance:
+        if done:
             break
     return (scores.select(F.col("node").alias("airport"), "score")
             .withColumn("rank", F.row_number().over(Window.orderBy(*order_desc("score", "airport"))))
