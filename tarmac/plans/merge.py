@@ -43,9 +43,10 @@ def _rebalanced(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *PARTITION_COLUMNS)
 
 
-def _write_partitions(rows: DataFrame, history_path: str) -> None:
+def _write_partitions(rows: DataFrame, history_path: str, replace: str) -> None:
+    """Write ``rows`` by (year, month); ``replace`` is ``static`` (the whole table) or ``dynamic``."""
     (rows.select(*_table_layout(rows))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", replace)
      .partitionBy(*PARTITION_COLUMNS).parquet(history_path))
 
 
@@ -55,7 +56,7 @@ def init_history(flights: DataFrame, history_path: str) -> None:
                           F.lit(None).cast("timestamp").alias("_src_received_at"),
                           F.lit(None).cast("string").alias("_src_file"),
                           F.lit(None).cast("bigint").alias("_src_line"))
-    _write_partitions(_rebalanced(rows), history_path)
+    _write_partitions(_rebalanced(rows), history_path, "static")
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
@@ -149,7 +150,7 @@ def merge_into_history(history_path: str, landed: DataFrame) -> None:
     merged = materialize(merged_partitions(existing, incoming, winners))
     incoming.unpersist()
     winners.unpersist()
-    _write_partitions(merged, history_path)
+    _write_partitions(merged, history_path, "dynamic")
 
 
 def _touched_partitions(history: DataFrame, incoming: DataFrame,
