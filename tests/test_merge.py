@@ -1,5 +1,7 @@
 """Merging corrections into the flight history, on made-up rows."""
 
+import glob
+import os
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -45,3 +47,23 @@ def test_merge_rules(spark, scratch):
     again = sorted((r.day_of_month, r.flight_num, r.arr_delay) for r in read_history(spark, scratch).collect())
     assert again == first
     assert read_history(spark, scratch).where(F.col("origin").isNull()).count() == 2
+
+
+def test_init_replaces_whole_table(spark, scratch):
+    rows = [flight(1, 10, 5), dict(flight(1, 11, 6), month=8)]
+    init_history(as_df(spark, rows, FLIGHT_SCHEMA), scratch)
+    init_history(as_df(spark, rows[:1], FLIGHT_SCHEMA), scratch)
+    assert [(r.month, r.flight_num) for r in read_history(spark, scratch).collect()] == [(7, 10)]
+
+
+def test_merge_leaves_untouched_months_and_collapses_copies(spark, scratch):
+    rows = [flight(1, 10, 5), dict(flight(1, 11, 6), month=8)]
+    init_history(as_df(spark, rows, FLIGHT_SCHEMA), scratch)
+    august = {p: os.path.getmtime(p) for p in glob.glob(f"{scratch}/year=2008/month=8/*.parquet")}
+    t1 = datetime(2008, 8, 1)
+    copies = [landed(t1, "a", 1, day=1, flight_num=10, arr_delay=70) for _ in range(50)]
+    loose = [landed(t1, "a", 2, day=2, flight_num=12, arr_delay=3, origin=None) for _ in range(20)]
+    merge_into_history(scratch, as_df(spark, copies + loose, LANDED_FLIGHT_SCHEMA))
+    got = sorted((r.month, r.flight_num, r.arr_delay) for r in read_history(spark, scratch).collect())
+    assert got == [(7, 10, 70), (7, 12, 3), (8, 11, 6)]
+    assert {p: os.path.getmtime(p) for p in glob.glob(f"{scratch}/year=2008/month=8/*.parquet")} == august
