@@ -143,7 +143,6 @@ def min_hops_from_top_hub(flights: DataFrame, max_rounds: int = 100_000) -> Data
                                       & (F.col("cancelled") == 0))
                         .select(F.col("origin").alias("src"), F.col("dest").alias("dst")).distinct())
     frontier = materialize(top_airports(flights, 1).select("airport", F.lit(0).alias("hops")))
-    levels = [frontier]
     reached = frontier
     for depth in range(1, max_rounds + 1):
         frontier = materialize(
@@ -153,7 +152,6 @@ def min_hops_from_top_hub(flights: DataFrame, max_rounds: int = 100_000) -> Data
             .select("airport", F.lit(depth).alias("hops")))
         if frontier.limit(1).count() == 0:
             break
-        levels.append(frontier)
         reached = reached.unionByName(frontier)
     return reached.select("airport", F.col("hops").cast("int").alias("hops"))
 
