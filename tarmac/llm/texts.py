@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Rows handed to a text function at a time, so that Python holds few texts at once.
 ROWS_AT_ONCE = 1000
@@ -26,14 +28,14 @@ def map_texts(docs: DataFrame, columns: Callable[[list[str]], dict], schema: str
     ``schema``.  A null text is passed on as an empty one.  Other columns of
     ``docs`` are not read.
     """
-    kept = docs.select(*keep).schema
-    names = [part.split()[0] for part in schema.split(", ")]
-    head = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in kept)
+    result = StructType([*docs.select(*keep).schema.fields, *StructType.fromDDL(schema).fields])
+    arrow = to_arrow_schema(result)
 
     def run(batches):
         for batch in slices(batches):
             made = columns([text or "" for text in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_pydict(
-                {name: batch.column(name) for name in keep} | {name: made[name] for name in names})
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(field.name) if field.name in keep else pa.array(made[field.name], field.type)
+                 for field in arrow], names=arrow.names)
 
-    return docs.select(*keep, "text").mapInArrow(run, f"{head}, {schema}")
+    return docs.select(*keep, "text").mapInArrow(run, result)
