@@ -208,7 +208,7 @@ class Finder:
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, items): for every document the benchmark items in it, as an array of (item_id, share).
+    """``docs`` with ``items``: the benchmark items in each document, as an array of (item_id, share).
 
     ``share`` is the part of the item's words that the document has in order.
     Items and texts that are null or have no words match nothing; so the array
@@ -231,7 +231,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         found = [finder.find(texts) for finder in finders]
         return {"items": [[item for each in found for item in each[number]] for number in range(len(texts))]}
 
-    return map_texts(docs, columns, schema, tuple(name for name in docs.columns if name != "text") or ("doc_id",))
+    return map_texts(docs, columns, schema, tuple(docs.columns))
 
 
 def document_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ A word is coded as its bytes and an end mark, bit by bit.  Several contexts (the
 bytes before, and the word so far) each predict the next bit from how often it
 was set after them in the training texts.  A gated set of weights, learned bit
 by bit on a stream of words, mixes the predictions; a last table corrects the
-mix by how it has fared.  Bits of the same word always get the same
+mix by how it has fared.  Words seen in training are also predicted whole, by
+their frequency; the share of words seen only once says how far to trust that.  Bits of the same word always get the same
 probability, so every different word is scored once and texts add up their words.
 """
 
@@ -31,6 +32,7 @@ STREAM_WORDS = 40_000
 STREAM_BATCH = 200
 # The most frequent words go to every task; the counts of the others are joined.
 FREQUENT_WORDS = 300_000
+LOG_10 = np.log(10)
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -146,12 +148,16 @@ def score_texts(docs: DataFrame) -> DataFrame:
     count_words(docs).write.parquet(f"{folder}/counts")
     counted = spark.read.parquet(f"{folder}/counts")
     model = fit_model(counted)
-    tokens, distinct = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
+    tokens, distinct, single = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0),
+                                           F.count_if(F.col("count") == 1)).first()
+    spelled = (single + 1) / (tokens + 2)
 
     def score(batches):
         for batch in slices(batches, 20_000):
             words = [text.encode() for text in batch.column("word").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.log10(words))], names=["word", "count", "log10"])
+            whole = (1 - spelled) * batch.column("count").to_numpy(zero_copy_only=False) / max(tokens, 1)
+            mixed = np.logaddexp(np.log(whole + 1e-300), (model.log10(words) + np.log10(spelled)) * LOG_10) / LOG_10
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(mixed)], names=["word", "count", "log10"])
 
     counted.mapInArrow(score, "word string, count bigint, log10 double").write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")

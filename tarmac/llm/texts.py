@@ -38,4 +38,4 @@ def map_texts(docs: DataFrame, columns: Callable[[list[str]], dict], schema: str
                 [batch.column(field.name) if field.name in keep else pa.array(made[field.name], field.type)
                  for field in arrow], names=arrow.names)
 
-    return docs.select(*keep, "text").mapInArrow(run, result)
+    return docs.select(*keep, *(["text"] if "text" not in keep else [])).mapInArrow(run, result)
