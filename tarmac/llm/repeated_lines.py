@@ -18,7 +18,11 @@ from tarmac.sources.tables import read_table
 
 # A run of lines counts as a repeated passage from this number of words on.
 MIN_WORDS = 25
-ROW = Window.partitionBy("key", "run").orderBy("at")
+
+
+def in_run():
+    """The lines of a run in order."""
+    return Window.partitionBy("key", "run").orderBy("at")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -58,7 +62,7 @@ def shortest(words: Column, min_words: int) -> Column:
 
 def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(key, cut): for each document with later copies, its cut lines as an array of (first, last) line numbers."""
-    ahead, back = ROW.rowsBetween(0, min_words - 1), ROW.rowsBetween(1 - min_words, 0)
+    ahead, back = in_run().rowsBetween(0, min_words - 1), in_run().rowsBetween(1 - min_words, 0)
     rows = repeated_lines(docs)
     # The shortest passage that starts with a line and the shortest that ends with it.
     rows = materialize(rows.select("*", shortest(F.collect_list("words").over(ahead), min_words).alias("from_size"),
@@ -69,7 +73,7 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         later = union(later, later_of_size(rows, size, ahead, back))
         size *= 2
         if size <= longest:
-            pairs = rows.withColumnRenamed("rank", "left").withColumn("right", F.lead("left", size // 2).over(ROW))
+            pairs = rows.withColumnRenamed("rank", "left").withColumn("right", F.lead("left", size // 2).over(in_run()))
             pairs = pairs.withColumn("right", F.coalesce("right", F.lit(-1)))
             # A pair with a part that occurs once occurs once itself; its own place keeps it apart.
             alone = (F.col("left") < 0) | (F.col("right") < 0)
@@ -78,8 +82,8 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     if later is None:
         return rows.select("key", F.array(F.struct(F.col("line").alias("first"), F.col("line").alias("last"))).alias("cut")).limit(0)
     marks = later.groupBy("key", "at").agg(F.max("reach").alias("reach"), F.min("since").alias("since"))
-    covered = ((F.max("reach").over(ROW.rowsBetween(Window.unboundedPreceding, 0)) >= F.col("at"))
-               | (F.min("since").over(ROW.rowsBetween(0, Window.unboundedFollowing)) <= F.col("at")))
+    covered = ((F.max("reach").over(in_run().rowsBetween(Window.unboundedPreceding, 0)) >= F.col("at"))
+               | (F.min("since").over(in_run().rowsBetween(0, Window.unboundedFollowing)) <= F.col("at")))
     cut = (rows.select("key", "run", "at", "line").join(marks, ["key", "at"], "left")
            .withColumn("covered", F.coalesce(covered, F.lit(False))).where("covered"))
     island = F.col("at") - F.row_number().over(Window.partitionBy("key").orderBy("at"))
