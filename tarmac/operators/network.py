@@ -10,6 +10,8 @@ one scalar per round (a change or a frontier size) to decide when to stop.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +24,6 @@ DAMPING = 0.85
 # PageRank stops when no score moves by more than this fraction in a round; with damping
 # 0.85 the remaining error is then below about six times that fraction.
 PAGERANK_TOLERANCE = 1e-7
-PAGERANK_MAX_ROUNDS = 500
 # Rounds are cached and checkpointed every this many rounds (and at the end), so a lost
 # executor recomputes at most this many rounds from the last checkpoint.
 CHECKPOINT_EVERY = 5
@@ -53,8 +54,7 @@ def _pagerank_round(scores: DataFrame, links: DataFrame, n_nodes: int, dangling:
                     F.col("score").alias("prev")))
 
 
-def airport_hub_pagerank(flights: DataFrame, tolerance: float = PAGERANK_TOLERANCE,
-                         max_rounds: int = PAGERANK_MAX_ROUNDS) -> DataFrame:
+def airport_hub_pagerank(flights: DataFrame, tolerance: float = PAGERANK_TOLERANCE) -> DataFrame:
     """(airport, score, rank): traffic-weighted PageRank of the route network.
 
     Edge weights are flight counts; airports without outgoing routes spread
@@ -82,7 +82,7 @@ def airport_hub_pagerank(flights: DataFrame, tolerance: float = PAGERANK_TOLERAN
     scores = scores.select("node", (F.col("score") / n_nodes).alias("score"), "has_out")
     dangling = n_dangling / n_nodes
     cached = None
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         step = _pagerank_round(scores, links, n_nodes, dangling).persist(StorageLevel.MEMORY_AND_DISK)
         change, dangling = step.agg(
             F.max(F.abs(F.col("score") - F.col("prev")) / F.col("score")),
@@ -101,7 +101,7 @@ def airport_hub_pagerank(flights: DataFrame, tolerance: float = PAGERANK_TOLERAN
             .select("airport", "score", "rank"))
 
 
-def route_network_components(flights: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def route_network_components(flights: DataFrame) -> DataFrame:
     """(airport, component, size): connected parts of the undirected route network.
 
     A component is named by its smallest code.  Labels spread by min-label
@@ -113,7 +113,7 @@ def route_network_components(flights: DataFrame, max_rounds: int = 1000) -> Data
         edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
     labels = materialize(both.groupBy(F.col("src").alias("node"))
                          .agg(F.least(F.min("dst"), F.first("src")).alias("label")))
-    for _ in range(max_rounds):
+    while True:
         neighbour_min = (both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), "dst")
                          .groupBy(F.col("src").alias("node")).agg(F.min("nl").alias("nl")))
         spread = (labels.join(neighbour_min, "node")
@@ -132,7 +132,7 @@ def route_network_components(flights: DataFrame, max_rounds: int = 1000) -> Data
             .select(F.col("node").alias("airport"), F.col("label").alias("component"), "size"))
 
 
-def min_hops_from_top_hub(flights: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def min_hops_from_top_hub(flights: DataFrame) -> DataFrame:
     """(airport, hops): fewest flown legs from the busiest airport to every reachable airport.
 
     Edges are flights that were not cancelled.  Breadth-first search: each
@@ -144,7 +144,7 @@ def min_hops_from_top_hub(flights: DataFrame, max_rounds: int = 100_000) -> Data
                         .select(F.col("origin").alias("src"), F.col("dest").alias("dst")).distinct())
     frontier = materialize(top_airports(flights, 1).select("airport", F.lit(0).alias("hops")))
     reached = frontier
-    for depth in range(1, max_rounds + 1):
+    for depth in count(1):
         frontier = materialize(
             frontier.select(F.col("airport").alias("src")).join(edges, "src")
             .select(F.col("dst").alias("airport")).distinct()

@@ -22,18 +22,21 @@ def write_monthly_csv(ranked: DataFrame, path: str) -> None:
     Each month's file has the header ``month,airport,count`` and its rows in
     rank order.  Rows are routed by month (at most k per month) and sorted
     within each task; the partition column is a copy of the month so that
-    the files keep it.  The folder is replaced on every run.
+    the files keep it.  The folder is replaced as a whole on every run, also
+    months that this run lacks; blanks in codes are kept.
     """
     (ranked.withColumn("m", F.col("month"))
      .repartition("m")
      .sortWithinPartitions("m", "rank")
      .select("month", "airport", F.col("visits").alias("count"), "m")
-     .write.mode("overwrite").partitionBy("m").csv(path, header=True))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("m")
+     .csv(path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False))
 
 
 def read_monthly_csv(spark, path: str) -> DataFrame:
     """The exported rows as (month, rank, airport, visits), rank restated from the file order rule."""
-    rows = spark.read.csv(path, header=True, schema=_FILE_SCHEMA.add("m", T.IntegerType()))
+    schema = T.StructType([*_FILE_SCHEMA.fields, T.StructField("m", T.IntegerType())])
+    rows = spark.read.csv(path, header=True, schema=schema, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     rank = F.row_number().over(Window.partitionBy("month").orderBy(*order_desc("count", "airport")))
     return rows.select("month", rank.alias("rank"), "airport", F.col("count").alias("visits"))
 

@@ -71,8 +71,17 @@ def overwrite_partitions(df: DataFrame, path: str, by: list[str]) -> None:
      .partitionBy(*by).parquet(path))
 
 
+# Up to this many file names are written into the filter of a state table, which then reads only their partitions.
+MAX_NAMED_FILES = 2000
+
+
 def _touched(spark: SparkSession, path: str, schema: T.StructType, files: DataFrame) -> DataFrame:
-    return read_or_empty(spark, path, schema).join(files, "file_name", "left_semi")
+    """Rows of the state table for the files of a batch."""
+    state = read_or_empty(spark, path, schema)
+    names = [row["file_name"] for row in files.limit(MAX_NAMED_FILES + 1).collect()]
+    if len(names) > MAX_NAMED_FILES:
+        return state.join(files, "file_name", "left_semi")
+    return state.where(F.col("file_name").isin(names))
 
 
 @dataclass(frozen=True)
@@ -266,8 +275,9 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
     return query
 
 
-# Windows of the daily flight count stay open this long after the latest flight date seen.
-DAILY_WATERMARK = "35 days"
+# Windows of the daily flight count stay open this long after the latest flight date seen.  Files
+# come up to two months after the month they report.
+DAILY_WATERMARK = "100 days"
 
 
 def daily_flights_by_flight_date(stream: DataFrame, watermark: str = DAILY_WATERMARK) -> DataFrame:
@@ -275,7 +285,7 @@ def daily_flights_by_flight_date(stream: DataFrame, watermark: str = DAILY_WATER
 
     Event time is the flight date.  The watermark closes a day once flights
     more than ``watermark`` later have been seen; corrections to flights of
-    closed days are dropped as late.  Exact repeated rows are counted once.
+    closed days are dropped as late.  A line of a file counts once, however often it is delivered.
     Output rows: (flight_date, window_start, window_end, flights).
     """
     accepted = parse_flight_lines(stream)
@@ -284,7 +294,7 @@ def daily_flights_by_flight_date(stream: DataFrame, watermark: str = DAILY_WATER
         F.try_to_timestamp(F.concat_ws("-", "year", "month", "day_of_month"), F.lit("y-M-d")))
     return (dated.where(F.col("flight_ts").isNotNull())
             .withWatermark("flight_ts", watermark)
-            .dropDuplicatesWithinWatermark(["file_name", "line_no", "received_at"])
+            .dropDuplicatesWithinWatermark(["file_name", "line_no"])
             .groupBy(F.window("flight_ts", "1 day"))
             .agg(F.count(F.lit(1)).alias("flights"))
             .select(F.to_date(F.col("window.start")).alias("flight_date"),
@@ -301,3 +311,21 @@ def start_daily_flights(stream: DataFrame, output_path: str, checkpoint_path: st
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return query
+
+
+def daily_flights_so_far(spark: SparkSession, landing_path: str, output_path: str) -> DataFrame:
+    """Closed days from the stream's output, and the days still open counted from the landed files.
+
+    Columns: flight_date, window_start, window_end, flights.
+    """
+    schema = "flight_date date, window_start timestamp, window_end timestamp, flights bigint"
+    closed = read_or_empty(spark, output_path, T.StructType.fromDDL(schema))
+    last = closed.agg(F.max("flight_date")).first()[0]
+    date = F.try_to_timestamp(F.concat_ws("-", "year", "month", "day_of_month"), F.lit("y-M-d"))
+    landed = parse_flight_lines(latest_deliveries(spark.read.schema(LANDING_SCHEMA).parquet(landing_path)))
+    still_open = (landed.select(date.alias("flight_ts")).where(F.col("flight_ts").isNotNull())
+                  .where(F.lit(True) if last is None else F.to_date("flight_ts") > F.lit(last))
+                  .groupBy(F.window("flight_ts", "1 day").alias("day")).agg(F.count(F.lit(1)).alias("flights"))
+                  .select(F.to_date("day.start").alias("flight_date"), F.col("day.start").alias("window_start"),
+                          F.col("day.end").alias("window_end"), "flights"))
+    return closed.select("flight_date", "window_start", "window_end", "flights").unionByName(still_open)

@@ -2,11 +2,13 @@
 
 import glob
 import math
+import os
 
 import pytest
 
 from tarmac.operators import carriers, delays, fleet, traffic, weather
 from tarmac.plans import batch, reports
+from tarmac.plans.exports import read_monthly_csv, write_monthly_csv
 from tarmac.sources.tables import read_table
 from tests.oracle import duck_frame
 
@@ -64,3 +66,19 @@ def test_batch_writes_every_output(spark, data_root, scratch):
                              "state_traffic_by_month"}
     assert all(r.rows > 0 for r in manifest.values())
     assert len(glob.glob(f"{scratch}/monthly_top_airports/**/*.csv", recursive=True)) == 12
+
+
+def test_monthly_export_replaces_months_and_keeps_blanks(spark, scratch):
+    """A rerun with fewer months leaves none behind; files have a header and come busiest first."""
+    path = f"{scratch}/monthly"
+    columns = "month int, rank int, airport string, visits bigint"
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        write_monthly_csv(spark.createDataFrame([(1, 1, "AA", 5), (2, 1, "BB", 4)], columns), path)
+        write_monthly_csv(spark.createDataFrame([(1, 2, " CC", 3), (1, 1, "BB", 9)], columns), path)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert sorted(name for name in os.listdir(path) if name.startswith("m=")) == ["m=1"]
+    lines = [row.value for row in spark.read.text(f"{path}/m=1").collect()]
+    assert lines == ["month,airport,count", "1,BB,9", "1, CC,3"]
+    assert [row.airport for row in read_monthly_csv(spark, path).orderBy("rank").collect()] == ["BB", " CC"]
