@@ -87,7 +87,7 @@ def count_passages(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
             seen[-1] += (-(-lengths // PASSAGE_WORDS)).sum()
         yield pa.RecordBatch.from_pydict({"term": np.arange(len(seen)), "n": seen})
 
-    found = docs.select("text").mapInArrow(run, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    found = docs.select("text").mapInArrow(run, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     counts = np.zeros(len(vocabulary.terms) + 1)
     counts[found["term"]] = found["n"]
     passages, counts = counts[-1], counts[:-1]
@@ -119,7 +119,7 @@ def latent_space(docs: DataFrame, vocabulary: Vocabulary, weight: np.ndarray) ->
 
     schema = "term bigint, " + ", ".join(f"{name} double" for name in names)
     found: pd.DataFrame = (docs.select("text").mapInArrow(run, schema).groupBy("term")
-                           .agg(*(F.sum(name).alias(name) for name in names)).toPandas())
+                           .agg(*(F.sum(name).alias(name) for name in names)).toArrow().to_pandas())
     product = np.zeros((len(vocabulary.terms), DIMENSIONS))
     product[found["term"]] = found[names]
     for terms in vocabulary.own:

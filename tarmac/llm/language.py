@@ -178,7 +178,7 @@ def fit_language_model(labelled: DataFrame, documents: int = FIT_DOCUMENTS) -> L
                         {"lang": pa.array([lang] * len(bucket), pa.string()), "bucket": bucket, "n": found[bucket]})
 
     return LanguageModel(picked.mapInArrow(features, "lang string, bucket bigint, n bigint")
-                         .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
+                         .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas())
 
 
 def label_languages(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

@@ -124,14 +124,14 @@ def fit_model(counted: DataFrame) -> MixedModel:
 
     counted = counted.where("count > 0")
     found = (counted.mapInArrow(tables, "slot bigint, zeros double, ones double")
-             .groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toPandas())
+             .groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toArrow().to_pandas())
     counts = np.zeros((SLOTS.sum(), 2), np.float32)
     counts[found["slot"]] = found[["zeros", "ones"]]
     # Words come into the stream about as often as in the texts: each with a chance of its count.
     total = counted.agg(F.sum("count")).first()[0] or 1
     drawn = F.pmod(F.xxhash64("word"), F.lit(1_000_000)) / 1_000_000
     times = F.floor(F.col("count") * min(1.0, STREAM_WORDS / total) + drawn).cast("int")
-    stream = counted.select("word", times.alias("times")).where("times > 0").toPandas()
+    stream = counted.select("word", times.alias("times")).where("times > 0").toArrow().to_pandas()
     words = [word.encode() for word, times in zip(stream["word"], stream["times"]) for _ in range(times)]
     return MixedModel(counts, [words[at] for at in np.random.default_rng(5).permutation(len(words))])
 
@@ -163,10 +163,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     scored = spark.read.parquet(f"{folder}/scored")
     # Classes of words by count, most frequent first, for as long as they fit.
     size = F.floor(F.log2("count") * 4).cast("int")
-    classes = scored.where("count > 0").groupBy(size.alias("size")).count().orderBy(F.desc("size")).toPandas()
+    classes = scored.where("count > 0").groupBy(size.alias("size")).count().orderBy(F.desc("size")).toArrow().to_pandas()
     fits = classes[classes["count"].cumsum() <= FREQUENT_WORDS]["size"]
     is_frequent = (F.col("count") > 0) & (size >= int(fits.min())) if len(fits) else F.lit(False)
-    frequent: pd.DataFrame = scored.where(is_frequent | (F.col("word") == END)).toPandas()
+    frequent: pd.DataFrame = scored.where(is_frequent | (F.col("word") == END)).toArrow().to_pandas()
     base = lambda count: np.log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))
     values = np.stack([np.ones(len(frequent)), frequent["count"] > 0, base(frequent["count"]), frequent["log10"]], 1)
     shared = spark.sparkContext.broadcast(([word.encode() for word in frequent["word"]], values))

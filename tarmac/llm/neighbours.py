@@ -120,9 +120,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     if not total:
         return vectors.sparkSession.createDataFrame([], schema)
     share = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < 1_000_000 * min(1.0, SAMPLE / total)
-    sample = vectors.where(share).toPandas()
+    sample = vectors.where(share).toArrow().to_pandas()
     if not len(sample):
-        sample = vectors.limit(SAMPLE).toPandas()
+        sample = vectors.limit(SAMPLE).toArrow().to_pandas()
     index = MultiIndex(sample["vec_id"].to_numpy(), matrix(sample["embedding"]),
                        int(np.clip(round((total / CELL_VECTORS) ** 0.5), 1, MOST_CODES)))
 
@@ -135,7 +135,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     placed = (vectors.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
               .mapInArrow(place, "vec_id bigint, embedding array<double>, cell bigint"))
-    sizes = placed.groupBy("cell").count().where(F.col("count") > PART_VECTORS).toPandas()
+    sizes = placed.groupBy("cell").count().where(F.col("count") > PART_VECTORS).toArrow().to_pandas()
     parts = {int(cell): -(-int(size) // PART_VECTORS) for cell, size in zip(sizes["cell"], sizes["count"])}
 
     def visit(batches):

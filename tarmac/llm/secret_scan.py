@@ -242,7 +242,7 @@ def fit_tagger(docs: DataFrame, documents: int = FIT_DOCUMENTS) -> Tagger:
             yield pa.RecordBatch.from_pylist(rows, pa.schema(
                 [("shapes", pa.list_(pa.int64())), ("tags", pa.list_(pa.int64())), ("file", pa.int64())]))
 
-    found = picked.mapInArrow(windows, "shapes array<bigint>, tags array<bigint>, file bigint").toPandas()
+    found = picked.mapInArrow(windows, "shapes array<bigint>, tags array<bigint>, file bigint").toArrow().to_pandas()
     if not len(found):
         return Tagger(np.zeros((0, width, 4), np.int64), np.zeros((0, width), np.int64))
     return Tagger(features(np.stack(found["shapes"]), found["file"].to_numpy()[:, None]), np.stack(found["tags"]))
