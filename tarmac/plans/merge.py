@@ -1,75 +1,71 @@
 """Merging landed and corrected flights into the flight history.
 
-The history is a Parquet table partitioned by (year, month) of the flight
-date.  A merge rewrites only the partitions that the incoming rows touch,
-through dynamic partition overwrite, so its cost follows the corrections,
-not the size of the history.
-
-Rules: the match key is (year, month, day_of_month, carrier, flight_num,
-origin, dest), compared exactly; a row with a null in the key matches
-nothing.  Per key, the incoming row with the greatest (received_at,
-file_name, line_no) replaces every history row with that key, or is
-inserted.  Incoming rows with a null key are inserted once each.  Rows that
-came in through a merge remember their (received_at, file_name, line_no) in
-hidden columns, so a later merge of an older delivery cannot displace a
-newer one and merging the same rows twice changes nothing.
+A history folder holds two Parquet tables: ``flights``, the history as first
+stored, and ``deliveries``, every landed line merged since.  A merge only
+appends its own lines, so its cost follows the landed lines and not the
+history, and a merge that stops midway leaves the history as it was: Spark
+publishes the appended files when the whole write is done.
+:func:`read_history` applies the deliveries to the history.
+
+Rules: per (file_name, line_no) the latest delivery counts; if that one is no
+flight any more, the line counts as withdrawn.  The match key is (year, month,
+day_of_month, carrier, flight_num, origin, dest), compared exactly; a row with
+a null in the key matches nothing.  Per key, the row with the greatest
+(received_at, file_name, line_no) replaces every history row with that key, or
+is inserted.  Rows with a null in the key are inserted once each.  The order
+of merges doesn't matter, and merging the same rows twice changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tarmac.operators.common import MAX_BROADCAST_ROWS, broadcast_if_bounded
-from tarmac.schemas import FLIGHT_COLUMNS, FLIGHT_MATCH_KEY, FLIGHT_SCHEMA
-from tarmac.session import materialize
+from tarmac.operators.common import broadcast_if_bounded
+from tarmac.schemas import FLIGHT_COLUMNS, FLIGHT_MATCH_KEY, FLIGHT_SCHEMA, LANDED_FLIGHT_SCHEMA
 
-PARTITION_COLUMNS = ["year", "month"]
-# Most touched (year, month) partitions turned into a literal partition filter.
-MAX_TOUCHED_PARTITIONS = 10_000
-SOURCE_COLUMNS = ["_src_received_at", "_src_file", "_src_line"]
+DELIVERY_ORDER = ["received_at", "file_name", "line_no"]
+DELIVERY_SCHEMA = T.StructType([*LANDED_FLIGHT_SCHEMA.fields, T.StructField("withdrawn", T.BooleanType())])
 
 
-def _table_layout(df: DataFrame) -> list:
-    body = [c for c in FLIGHT_COLUMNS if c not in PARTITION_COLUMNS]
-    return [*body, *SOURCE_COLUMNS, *PARTITION_COLUMNS]
-
-
-def _rebalanced(rows: DataFrame) -> DataFrame:
-    # Rebalance by (year, month): adaptive execution splits a month larger
-    # than the advisory partition size over several tasks and packs small
-    # months together, so no task writes a whole busy month alone.
-    return rows.hint("rebalance", *PARTITION_COLUMNS)
-
+def init_history(flights: DataFrame, history_path: str) -> None:
+    """Store the flight history, replacing any at that path together with its deliveries.
 
-def _write_partitions(rows: DataFrame, history_path: str, replace: str) -> None:
-    """Write ``rows`` by (year, month); ``replace`` is ``static`` (the whole table) or ``dynamic``."""
-    (rows.select(*_table_layout(rows))
-     .write.mode("overwrite").option("partitionOverwriteMode", replace)
-     .partitionBy(*PARTITION_COLUMNS).parquet(history_path))
+    Files are laid out by year; the rebalance hint lets adaptive execution
+    split a busy year over several tasks.
+    """
+    (flights.sparkSession.createDataFrame([], DELIVERY_SCHEMA)
+     .write.mode("overwrite").parquet(f"{history_path}/deliveries"))
+    (flights.select(*FLIGHT_COLUMNS).hint("rebalance", "year")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("year").parquet(f"{history_path}/flights"))
 
 
-def init_history(flights: DataFrame, history_path: str) -> None:
-    """Store the flight history in the mergeable layout."""
-    rows = flights.select(*FLIGHT_COLUMNS,
-                          F.lit(None).cast("timestamp").alias("_src_received_at"),
-                          F.lit(None).cast("string").alias("_src_file"),
-                          F.lit(None).cast("bigint").alias("_src_line"))
-    _write_partitions(_rebalanced(rows), history_path, "static")
+def merge_into_history(history_path: str, landed: DataFrame, withdrawn: DataFrame | None = None) -> None:
+    """Merge typed landed rows (file_name, line_no, received_at + 29 flight columns) into the history.
 
+    ``withdrawn`` may name deliveries (file_name, line_no, received_at) whose
+    line is no flight; they end what earlier deliveries of that line said.
+    """
+    rows = landed.withColumn("withdrawn", F.lit(False))
+    if withdrawn is not None:
+        rows = rows.unionByName(withdrawn.select(*DELIVERY_ORDER, F.lit(True).alias("withdrawn")),
+                                allowMissingColumns=True)
+    rows.select(*DELIVERY_SCHEMA.names).write.mode("append").parquet(f"{history_path}/deliveries")
 
-def read_history(spark: SparkSession, history_path: str) -> DataFrame:
-    """The history as the 29 flight columns."""
-    df = spark.read.parquet(history_path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FLIGHT_SCHEMA.fields])
 
+def _latest_per(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The row with the greatest (received_at, file_name, line_no) per ``keys``.
 
-def _incoming(landed: DataFrame) -> DataFrame:
-    return landed.select(*FLIGHT_COLUMNS,
-                         F.col("received_at").alias("_src_received_at"),
-                         F.col("file_name").alias("_src_file"),
-                         F.col("line_no").alias("_src_line"))
+    An aggregation, not a window: partial maxima are taken map-side, so even
+    a key delivered a huge number of times reaches the shuffle as one row
+    per task.
+    """
+    order = [c for c in DELIVERY_ORDER if c not in keys]
+    rest = [c for c in rows.columns if c not in keys and c not in order]
+    return (rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_latest"))
+            .select(*keys, "_latest.*").select(*rows.columns))
 
 
 def _key_known() -> Column:
@@ -79,107 +75,22 @@ def _key_known() -> Column:
     return known
 
 
-def key_winners(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """One row per match key that any delivered row carries: the latest delivery.
-
-    Competitors are the incoming rows with a full key and the history rows
-    that an earlier merge brought in; plain history rows never compete, so
-    only delivered rows are shuffled, never the bulk of the history.
-    """
-    from_source = F.col("_src_file").isNotNull()
-    competitors = incoming.where(_key_known()).unionByName(existing.where(_key_known() & from_source))
-    return _latest_per(competitors, FLIGHT_MATCH_KEY)
-
-
-def _latest_per(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The row with the greatest (received_at, file, line) per ``keys``.
-
-    An aggregation, not a window: partial maxima are taken map-side, so even
-    a key delivered a huge number of times reaches the shuffle as one row
-    per task.  Rows equal in (received_at, file, line) are copies of one
-    delivered line, so the remaining fields never decide.
-    """
-    rest = [c for c in rows.columns if c not in keys and c not in SOURCE_COLUMNS]
-    latest = F.max(F.struct(*SOURCE_COLUMNS, *rest)).alias("_latest")
-    carried = [c for c in SOURCE_COLUMNS + rest if c not in keys]
-    return (rows.groupBy(*keys).agg(latest)
-            .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in carried])
-            .select(*rows.columns))
-
-
-def merged_partitions(existing: DataFrame, incoming: DataFrame, winners: DataFrame | None = None,
-                      max_broadcast_keys: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The new content of the partitions that ``incoming`` touches.
-
-    ``existing`` holds the current rows of those partitions.  History rows
-    whose key has a winner are removed with an anti-join on the key; the
-    winners' keys are broadcast when their count is within
-    ``max_broadcast_keys``, so the history streams through its scan tasks
-    without a shuffle, and otherwise both sides shuffle on the key.
-    """
-    from_source = F.col("_src_file").isNotNull()
-    if winners is None:
-        winners = key_winners(existing, incoming)
-    keys = broadcast_if_bounded(winners.select(*FLIGHT_MATCH_KEY), max_rows=max_broadcast_keys)
-    untouched = (existing.where(_key_known() & ~from_source)
-                 .join(keys, FLIGHT_MATCH_KEY, "left_anti"))
-    unkeyed = existing.unionByName(incoming).where(~_key_known())
-    loose_landed = _latest_per(unkeyed.where(from_source), ["_src_file", "_src_line"])
-    # Untouched history keeps its scan partitioning (one month per task at
-    # scale); only the delivered rows are regrouped by month for the write.
-    replaced = unkeyed.where(~from_source).unionByName(winners).unionByName(loose_landed)
-    return untouched.unionByName(_rebalanced(replaced))
-
-
-def merge_into_history(history_path: str, landed: DataFrame) -> None:
-    """Merge typed landed rows (file_name, line_no, received_at + 29 flight columns) into the history.
+def read_history(spark: SparkSession, history_path: str) -> DataFrame:
+    """The history with all deliveries applied, as the 29 flight columns.
 
-    Only the (year, month) partitions present in ``landed`` are read and
-    rewritten; the others are not touched.  The new content is stored in
-    the shared checkpoint folder before the overwrite, so the write never
-    reads the files it replaces and a lost executor recomputes from the
-    stored copy.
-    """
-    spark = landed.sparkSession
-    # Incoming rows and winners are reused by several steps within this job;
-    # caching suffices for them, since a lost block is recomputed from lineage.
-    incoming = _incoming(landed).persist(StorageLevel.MEMORY_AND_DISK)
-    history = spark.read.parquet(history_path)
-    existing = _touched_partitions(history, incoming).select(*incoming.columns)
-    winners = key_winners(existing, incoming).persist(StorageLevel.MEMORY_AND_DISK)
-    merged = materialize(merged_partitions(existing, incoming, winners))
-    incoming.unpersist()
-    winners.unpersist()
-    _write_partitions(merged, history_path, "dynamic")
-
-
-def _touched_partitions(history: DataFrame, incoming: DataFrame,
-                        max_partitions: int = MAX_TOUCHED_PARTITIONS) -> DataFrame:
-    """History rows in the (year, month) partitions that ``incoming`` touches.
-
-    The touched months are partition values, at most one per calendar month
-    of the history; when they number at most ``max_partitions`` they become
-    a literal filter that the scan uses for partition pruning, so untouched
-    months are never listed or read.  Beyond that bound a semi-join on the
-    partition columns selects them instead.
+    Only delivered rows are shuffled.  The keys they replace are broadcast
+    when few enough, so the history streams through its scan; beyond that
+    bound both sides shuffle on the key.
     """
-    touched = incoming.select(*PARTITION_COLUMNS).distinct()
-    values = touched.limit(max_partitions + 1).collect()
-    if len(values) > max_partitions:
-        return history.join(touched, [history[c].eqNullSafe(touched[c]) for c in PARTITION_COLUMNS],
-                            "left_semi")
-    months_by_year: dict = {}
-    for row in values:
-        months_by_year.setdefault(row.year, set()).add(row.month)
-    wanted = F.lit(False)
-    for year, months in months_by_year.items():
-        year_match = F.col("year").isNull() if year is None else F.col("year") == year
-        known = sorted(m for m in months if m is not None)
-        month_match = F.col("month").isin(known) if known else F.lit(False)
-        if None in months:
-            month_match = month_match | F.col("month").isNull()
-        wanted = wanted | (year_match & month_match)
-    return history.where(wanted)
+    history = (spark.read.parquet(f"{history_path}/flights")
+               .select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FLIGHT_SCHEMA.fields]))
+    delivered = spark.read.schema(DELIVERY_SCHEMA).parquet(f"{history_path}/deliveries")
+    current = _latest_per(delivered, ["file_name", "line_no"]).where(~F.col("withdrawn"))
+    winners = _latest_per(current.where(_key_known()), FLIGHT_MATCH_KEY)
+    replaced = broadcast_if_bounded(winners.select(*FLIGHT_MATCH_KEY))
+    return (history.join(replaced, FLIGHT_MATCH_KEY, "left_anti").select(*FLIGHT_COLUMNS)
+            .unionByName(winners.select(*FLIGHT_COLUMNS))
+            .unionByName(current.where(~_key_known()).select(*FLIGHT_COLUMNS)))
 
 
 def upsert_flight_corrections(flights: DataFrame, landed: DataFrame, history_path: str) -> DataFrame:

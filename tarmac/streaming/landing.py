@@ -246,7 +246,8 @@ class HistoryMerge:
     The history must already be stored in the mergeable layout
     (:func:`tarmac.plans.merge.init_history`).  Only the latest delivery of
     each file line in the batch takes part; the merge rule itself makes a
-    later delivery win over an earlier batch and a replay change nothing.
+    later delivery win over an earlier batch, also one that is no flight any
+    more, and a replay change nothing.
     """
 
     def __init__(self, history_path: str):
@@ -254,8 +255,9 @@ class HistoryMerge:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         from tarmac.plans.merge import merge_into_history
-        landed = parse_flight_lines(latest_deliveries(batch.select(*LANDING_SCHEMA.names)))
-        merge_into_history(self.history_path, landed)
+        latest = latest_deliveries(batch.select(*LANDING_SCHEMA.names))
+        merge_into_history(self.history_path, parse_flight_lines(latest),
+                           withdrawn=latest.where(line_kind(F.col("line")) != "accepted"))
 
 
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None],

@@ -4,6 +4,7 @@ import glob
 import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tarmac.plans.merge import init_history, merge_into_history, read_history
@@ -56,14 +57,48 @@ def test_init_replaces_whole_table(spark, scratch):
     assert [(r.month, r.flight_num) for r in read_history(spark, scratch).collect()] == [(7, 10)]
 
 
-def test_merge_leaves_untouched_months_and_collapses_copies(spark, scratch):
+def test_merge_leaves_stored_history_alone_and_collapses_copies(spark, scratch):
     rows = [flight(1, 10, 5), dict(flight(1, 11, 6), month=8)]
     init_history(as_df(spark, rows, FLIGHT_SCHEMA), scratch)
-    august = {p: os.path.getmtime(p) for p in glob.glob(f"{scratch}/year=2008/month=8/*.parquet")}
+    stored = {p: os.path.getmtime(p) for p in glob.glob(f"{scratch}/flights/year=2008/*.parquet")}
+    assert stored
     t1 = datetime(2008, 8, 1)
     copies = [landed(t1, "a", 1, day=1, flight_num=10, arr_delay=70) for _ in range(50)]
     loose = [landed(t1, "a", 2, day=2, flight_num=12, arr_delay=3, origin=None) for _ in range(20)]
     merge_into_history(scratch, as_df(spark, copies + loose, LANDED_FLIGHT_SCHEMA))
     got = sorted((r.month, r.flight_num, r.arr_delay) for r in read_history(spark, scratch).collect())
     assert got == [(7, 10, 70), (7, 12, 3), (8, 11, 6)]
-    assert {p: os.path.getmtime(p) for p in glob.glob(f"{scratch}/year=2008/month=8/*.parquet")} == august
+    assert {p: os.path.getmtime(p) for p in glob.glob(f"{scratch}/flights/year=2008/*.parquet")} == stored
+
+
+def _numbers(spark, path):
+    return sorted((r.flight_num, r.arr_delay) for r in read_history(spark, path).collect())
+
+
+def test_merge_that_stops_midway_changes_nothing(spark, scratch):
+    init_history(as_df(spark, [flight(1, 10, 5)], FLIGHT_SCHEMA), scratch)
+    rows = as_df(spark, [landed(datetime(2008, 8, 1), "a", i, day=1, flight_num=i, arr_delay=i)
+                         for i in range(1, 21)], LANDED_FLIGHT_SCHEMA).repartition(4, "line_no")
+    broken = rows.withColumn("arr_delay", F.when(F.col("line_no") == 20, F.raise_error(F.lit("stopped")).cast("int"))
+                             .otherwise(F.col("arr_delay")))
+    with pytest.raises(Exception, match="stopped"):
+        merge_into_history(scratch, broken)
+    assert _numbers(spark, scratch) == [(10, 5)]
+    merge_into_history(scratch, rows)
+    assert _numbers(spark, scratch) == [(i, i) for i in range(1, 21)]
+
+
+def test_redelivered_line_leaves_no_older_version(spark, scratch):
+    """A line that names another flight later, or none, takes back what it said before."""
+    init_history(as_df(spark, [flight(1, 10, 5)], FLIGHT_SCHEMA), scratch)
+    t1, t2, t3 = datetime(2008, 8, 1), datetime(2008, 9, 1), datetime(2008, 10, 1)
+    merge_into_history(scratch, as_df(spark, [landed(t1, "a", 1, day=1, flight_num=10, arr_delay=50),
+                                              landed(t1, "a", 2, day=1, flight_num=20, arr_delay=1)],
+                                      LANDED_FLIGHT_SCHEMA))
+    assert _numbers(spark, scratch) == [(10, 50), (20, 1)]
+    merge_into_history(scratch, as_df(spark, [landed(t2, "a", 1, day=1, flight_num=11, arr_delay=60)],
+                                      LANDED_FLIGHT_SCHEMA))
+    assert _numbers(spark, scratch) == [(10, 5), (11, 60), (20, 1)]
+    withdrawn = spark.createDataFrame([("a", 2, t3)], "file_name string, line_no bigint, received_at timestamp")
+    merge_into_history(scratch, as_df(spark, [], LANDED_FLIGHT_SCHEMA), withdrawn)
+    assert _numbers(spark, scratch) == [(10, 5), (11, 60)]
