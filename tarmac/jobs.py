@@ -343,15 +343,21 @@ def airport_delay_profile_clusters(spark: SparkSession, data_dir: str) -> DataFr
 # Reports, stored summaries, exports, merges and batch entry points
 
 def delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delay report, written as one tab-separated file."""
-    report = reports.delay_report(_flights(spark, data_dir), _planes(spark, data_dir))
-    return reports.write_report(report, new_work_path(spark, "delay-report"))
+    """The delay report from freshly stored summaries, written as one tab-separated file."""
+    base = new_work_path(spark, "delay-report")
+    summaries.store_summaries(_flights(spark, data_dir), _planes(spark, data_dir), None, f"{base}/summaries",
+                              reports.DELAY_SUMMARIES)
+    stored = summaries.read_summaries(spark, f"{base}/summaries", reports.DELAY_SUMMARIES)
+    return reports.write_report(reports.delay_report(stored), f"{base}/report")
 
 
 def airport_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airport report, written as one tab-separated file."""
-    report = reports.airport_report(_flights(spark, data_dir), _airports(spark, data_dir))
-    return reports.write_report(report, new_work_path(spark, "airport-report"))
+    """The airport report from freshly stored summaries, written as one tab-separated file."""
+    base = new_work_path(spark, "airport-report")
+    summaries.store_summaries(_flights(spark, data_dir), None, _airports(spark, data_dir), f"{base}/summaries",
+                              reports.AIRPORT_SUMMARIES)
+    stored = summaries.read_summaries(spark, f"{base}/summaries", reports.AIRPORT_SUMMARIES)
+    return reports.write_report(reports.airport_report(stored), f"{base}/report")
 
 
 def store_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

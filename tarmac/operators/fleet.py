@@ -103,29 +103,28 @@ def delay_propagation_by_tail(flights: DataFrame, planes_raw: DataFrame) -> Data
 
     Legs are ordered per aircraft and day by scheduled departure.  Only
     registered aircraft count, which keeps placeholder tail numbers (such as
-    ``0``) that stand for many aircraft out of the chains.  Returns one row
-    per inbound-delay band: (inbound_band, legs, avg_inbound_delay,
-    avg_next_dep_delay, next_late_share, propagated_share), where
-    propagated_share is the mean of min(next dep delay, inbound delay) over
-    the inbound delay for late inbound legs.
-
-    Stored copies of a leg are collapsed first (an aircraft cannot fly the
-    same leg twice, and a copy would otherwise become its own inbound leg);
-    the distinct step combines copies map-side.  The window is then
-    partitioned by (tail, date): a physical aircraft flies a handful of legs
-    a day, so no window partition can grow with the data.
+    ``0``) that stand for many aircraft out of the result.  Returns one row
+    per inbound-delay band and ``connected``, which says whether the inbound
+    leg ended where the next one starts: (inbound_band, connected, legs,
+    avg_inbound_delay, avg_next_dep_delay, next_late_share, propagated_share),
+    where propagated_share is the mean of min(next dep delay, inbound delay)
+    over the inbound delay for late inbound legs.  A leg without a known
+    airport isn't connected.
+
+    Stored copies of a leg are collapsed first (a copy would otherwise become
+    its own inbound leg).  Legs are shuffled by aircraft and day, summed per
+    aircraft, and only those sums meet the registry.
     """
-    registered = ingest_planes(planes_raw).select("tail_num")
     legs = (flights.where(is_known_tail("tail_num") & (F.col("cancelled") == 0)
                           & F.col("month").isNotNull())
             .select("tail_num", "year", "month", "day_of_month", "crs_dep_time", "dep_time",
-                    "dep_delay", "arr_delay")
-            .join(registered, "tail_num", "left_semi")
+                    "dep_delay", "arr_delay", "origin", "dest")
             .distinct())
     # Legs are distinct, so ordering by every leg column is a total order.
     w = Window.partitionBy("tail_num", "year", "month", "day_of_month").orderBy(
-        "crs_dep_time", "dep_time", "dep_delay", "arr_delay")
+        "crs_dep_time", "dep_time", "dep_delay", "arr_delay", "origin", "dest")
     pairs = (legs.withColumn("inbound_delay", F.lag("arr_delay").over(w))
+             .withColumn("connected", F.coalesce(F.lag("dest").over(w) == F.col("origin"), F.lit(False)))
              .where(F.col("inbound_delay").isNotNull() & F.col("dep_delay").isNotNull()))
     band = None
     for name, lo, hi in INBOUND_BANDS:
@@ -138,13 +137,18 @@ def delay_propagation_by_tail(flights: DataFrame, planes_raw: DataFrame) -> Data
     carried = F.when(F.col("inbound_delay") >= 15,
                      F.least(F.greatest(F.col("dep_delay"), F.lit(0)), F.col("inbound_delay"))
                      / F.col("inbound_delay"))
-    return (pairs.withColumn("inbound_band", band)
-            .groupBy("inbound_band")
-            .agg(F.count(F.lit(1)).alias("legs"),
-                 F.avg("inbound_delay").alias("avg_inbound_delay"),
-                 F.avg("dep_delay").alias("avg_next_dep_delay"),
-                 F.avg((F.col("dep_delay") >= 15).cast("double")).alias("next_late_share"),
-                 F.avg(carried).alias("propagated_share")))
+    per_tail = (pairs.groupBy("tail_num", band.alias("inbound_band"), "connected")
+                .agg(F.count(F.lit(1)).alias("legs"), F.sum("inbound_delay").alias("inbound"),
+                     F.sum("dep_delay").alias("next"), F.count_if(F.col("dep_delay") >= 15).alias("late"),
+                     F.sum(carried).alias("carried"), F.count(carried).alias("carriers")))
+    legs_total = F.sum("legs")
+    return (per_tail.join(ingest_planes(planes_raw).select("tail_num"), "tail_num", "left_semi")
+            .groupBy("inbound_band", "connected")
+            .agg(legs_total.alias("legs"),
+                 (F.sum("inbound") / legs_total).alias("avg_inbound_delay"),
+                 (F.sum("next") / legs_total).alias("avg_next_dep_delay"),
+                 (F.sum("late") / legs_total).alias("next_late_share"),
+                 F.try_divide(F.sum("carried"), F.sum("carriers")).alias("propagated_share")))
 
 
 # Text the registry uses for an unknown manufacturer or engine type.

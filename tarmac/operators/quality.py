@@ -48,19 +48,21 @@ def landing_quality_report(lines: DataFrame) -> DataFrame:
     """One row per landed delivery (file_name, received_at) with line counts by outcome.
 
     (file_name, received_at, total_lines, header_lines, rejected_lines,
-    accepted_lines, bad_number_lines); exact repeated rows count once.
+    accepted_lines, bad_number_lines); exact repeated rows count once.  Each
+    line is reduced to flags first, so no text is shuffled.
     """
-    distinct_lines = lines.dropDuplicates(["file_name", "line_no", "received_at"])
     line = F.col("line")
-    header = is_header(line)
-    rejected = ~header & (field_count(line) < FLIGHT_FIELD_COUNT)
-    accepted = ~header & ~rejected
-    return (distinct_lines.groupBy("file_name", "received_at")
+    flags = lines.select("file_name", "line_no", "received_at", is_header(line).alias("header"),
+                         (field_count(line) < FLIGHT_FIELD_COUNT).alias("short"), bad_number(line).alias("bad"))
+    header = F.col("header")
+    rejected = ~header & F.col("short")
+    accepted = ~header & ~F.col("short")
+    return (flags.distinct().groupBy("file_name", "received_at")
             .agg(F.count(F.lit(1)).alias("total_lines"),
                  F.count_if(header).alias("header_lines"),
                  F.count_if(rejected).alias("rejected_lines"),
                  F.count_if(accepted).alias("accepted_lines"),
-                 F.count_if(accepted & bad_number(line)).alias("bad_number_lines")))
+                 F.count_if(accepted & F.col("bad")).alias("bad_number_lines")))
 
 
 def write_quality_report(report: DataFrame, path: str) -> DataFrame:

@@ -150,20 +150,21 @@ def _airport_states(airports_raw: DataFrame) -> DataFrame:
     return broadcast_if_bounded(states, probe=airports_raw)
 
 
-def monthly_top_airports_with_state(flights: DataFrame, airports_raw: DataFrame,
-                                    k: int = 100) -> DataFrame:
+def monthly_top_airports_with_state(flights: DataFrame | None, airports_raw: DataFrame, k: int = 100,
+                                    by_month: DataFrame | None = None) -> DataFrame:
     """(month, rank, airport, state, visits): each month's top k with the airport's state.
 
     An airport missing from the list keeps a null state.
     """
-    return (top_airports_by_month(flights, k)
+    return (top_airports_by_month(flights, k, by_month)
             .join(_airport_states(airports_raw), "airport", "left")
             .select("month", "rank", "airport", "state", "visits"))
 
 
-def state_traffic_by_month(flights: DataFrame, airports_raw: DataFrame, k: int = 100) -> DataFrame:
+def state_traffic_by_month(flights: DataFrame | None, airports_raw: DataFrame, k: int = 100,
+                           by_month: DataFrame | None = None) -> DataFrame:
     """(month, state, visits): visits summed per state over each month's top k airports."""
-    return (monthly_top_airports_with_state(flights, airports_raw, k)
+    return (monthly_top_airports_with_state(flights, airports_raw, k, by_month)
             .where(F.col("state").isNotNull())
             .groupBy("month", "state").agg(F.sum("visits").alias("visits")))
 

@@ -5,8 +5,10 @@
 * :func:`busiest_airports_from_landing` – the standalone busiest-airports job.
 * :func:`seven_questions_batch` – everything at once: ingest the landing
   lines, write the delay report, the airport report, the monthly top-airport
-  files and the monthly state traffic, and return a manifest.  Any failure
-  raises; nothing is swallowed.
+  files and the monthly state traffic, and return a manifest.
+* :func:`answers_from_csv` – the same answers from three raw text inputs.
+
+Any failure raises.
 
 Run from the command line with ``python -m tarmac.plans.batch``.
 """
@@ -16,10 +18,12 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.operators import delays, traffic
-from tarmac.plans import exports, reports
-from tarmac.sources import landing
+from tarmac.plans import exports, reports, summaries
+from tarmac.session import build_session
+from tarmac.sources import landing, registry
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -37,52 +41,74 @@ def busiest_airports_from_landing(lines: DataFrame, output_path: str, k: int = 1
     return _write(traffic.top_airports(landing.ingest_flight_lines(lines), k), output_path)
 
 
+def write_answers(flights: DataFrame, planes_raw: DataFrame, airports_raw: DataFrame,
+                  output_dir: str) -> dict[str, DataFrame]:
+    """Answer all seven questions from typed flights; return the written outputs by name.
+
+    The flights are scanned once, for the ``summaries``; everything else
+    reads those: ``delay_report`` and ``airport_report`` (tab-separated),
+    ``monthly_top_airports`` (one CSV per month) and ``state_traffic_by_month``.
+    """
+    spark = flights.sparkSession
+    summaries.store_summaries(flights, planes_raw, airports_raw, f"{output_dir}/summaries")
+    stored = summaries.read_summaries(spark, f"{output_dir}/summaries")
+    by_month = stored["airport_traffic_by_month"]
+    exports.write_monthly_csv(traffic.top_airports_by_month(None, by_month=by_month),
+                              f"{output_dir}/monthly_top_airports")
+    return {
+        "delay_report": reports.write_report(reports.delay_report(stored), f"{output_dir}/delay_report"),
+        "airport_report": reports.write_report(reports.airport_report(stored), f"{output_dir}/airport_report"),
+        "monthly_top_airports": exports.read_monthly_csv(spark, f"{output_dir}/monthly_top_airports"),
+        "state_traffic_by_month": _write(traffic.state_traffic_by_month(None, airports_raw, by_month=by_month),
+                                         f"{output_dir}/state_traffic_by_month"),
+    }
+
+
 def seven_questions_batch(lines: DataFrame, planes_raw: DataFrame, airports_raw: DataFrame,
                           output_dir: str) -> DataFrame:
-    """Answer all seven questions from raw inputs and write the outputs below ``output_dir``.
+    """Ingest landing lines and answer all seven questions below ``output_dir``.
 
-    Outputs: ``flights`` (typed rows) and ``quarantine``; ``delay_report``
-    (tab-separated: plane age, best and worst times, carriers);
-    ``airport_report`` (tab-separated: hubs per era, weather cities);
-    ``monthly_top_airports`` (one CSV per month); ``state_traffic_by_month``.
-    Returns one row per output: (output, path, rows).
+    Besides the outputs of :func:`write_answers` there are ``flights`` (typed
+    rows) and ``quarantine``.  Returns one row per output: (output, path, rows).
     """
-    spark = lines.sparkSession
     flights = landing.ingest_flight_lines(lines, f"{output_dir}/flights", f"{output_dir}/quarantine")
-    written = {
-        "flights": flights,
-        "delay_report": reports.write_report(reports.delay_report(flights, planes_raw),
-                                             f"{output_dir}/delay_report"),
-        "airport_report": reports.write_report(reports.airport_report(flights, airports_raw),
-                                               f"{output_dir}/airport_report"),
-        "monthly_top_airports": exports.monthly_top_airports_export(
-            flights, f"{output_dir}/monthly_top_airports"),
-        "state_traffic_by_month": _write(traffic.state_traffic_by_month(flights, airports_raw),
-                                         f"{output_dir}/state_traffic_by_month"),
-    }
+    written = {"flights": flights, **write_answers(flights, planes_raw, airports_raw, output_dir)}
     manifest = [(name, f"{output_dir}/{name}", df.count()) for name, df in written.items()]
-    return spark.createDataFrame(manifest, "output string, path string, rows bigint")
+    return lines.sparkSession.createDataFrame(manifest, "output string, path string, rows bigint")
 
 
-def _read(spark: SparkSession, path: str, fmt: str) -> DataFrame:
-    return spark.read.format(fmt).load(path)
+def answers_from_csv(spark: SparkSession, flights_path: str, planes_path: str, airports_path: str,
+                     output_dir: str) -> DataFrame:
+    """Answer all seven questions from three raw text inputs.
+
+    Flight lines have 29 fields, the registry and the airport list a header.
+    Writes the outputs of :func:`write_answers` and returns their rows as
+    (report, section, position, label, value): report ``delay``, ``airport``
+    or ``month`` (section = month, position = rank).
+    """
+    written = write_answers(landing.read_flight_csv(spark, flights_path),
+                            registry.read_planes_csv(spark, planes_path),
+                            registry.read_airports_csv(spark, airports_path), output_dir)
+    value = F.col("value").cast("double").alias("value")
+    delay, airport = [written[f"{name}_report"].select(F.lit(name).alias("report"), "section", "position", "label", value)
+                      for name in ("delay", "airport")]
+    month = written["monthly_top_airports"].select(
+        F.lit("month").alias("report"), F.col("month").cast("string").alias("section"),
+        F.col("rank").alias("position"), F.col("airport").alias("label"), F.col("visits").cast("double").alias("value"))
+    return delay.unionByName(airport).unionByName(month)
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(description="Answer the seven on-time questions from raw inputs.")
-    parser.add_argument("--lines", required=True, help="landing lines table (file_name, line_no, line, received_at)")
-    parser.add_argument("--planes", required=True, help="aircraft registry table")
-    parser.add_argument("--airports", required=True, help="airport list table")
-    parser.add_argument("--format", default="parquet", help="format of the three inputs")
-    parser.add_argument("--out", required=True, help="output folder (replaced)")
+    parser = argparse.ArgumentParser(description="Answer the seven on-time questions from raw text files.")
+    parser.add_argument("--flights", required=True, help="flight lines: text files of 29 comma-separated fields")
+    parser.add_argument("--planes", required=True, help="aircraft registry: CSV with a header")
+    parser.add_argument("--airports", required=True, help="airport list: CSV with a header")
+    parser.add_argument("--out", required=True, help="output folder (its outputs are replaced)")
     args = parser.parse_args(argv)
-    from tarmac.session import build_session
-    spark = build_session("tarmac-seven-questions")
-    manifest = seven_questions_batch(_read(spark, args.lines, args.format),
-                                     _read(spark, args.planes, args.format),
-                                     _read(spark, args.airports, args.format), args.out)
-    for row in manifest.orderBy("output").collect():
-        print(f"{row.output}\t{row.rows}\t{row.path}")
+    answers = answers_from_csv(build_session("tarmac-seven-questions"), args.flights, args.planes, args.airports,
+                               args.out)
+    for row in answers.where("report <> 'month'").orderBy("report", "section", "position").collect():
+        print(f"{row.section}\t{row.position}\t{row.label}\t{row.value}")
 
 
 if __name__ == "__main__":

@@ -19,23 +19,26 @@ from tarmac.functions.columns import departure_hour, era, is_known_tail
 from tarmac.operators import carriers, delays, fleet, traffic, weather
 from tarmac.sources.registry import ingest_airports, ingest_planes
 
-SUMMARIES = ("delay_profile", "airport_traffic_by_era", "carrier_delay_stats", "plane_age_delay",
-             "airport_weather_cities", "airport_traffic_by_month")
+# Each summary and the tag of the partial rows it is finished from.
+SUMMARY_TAGS = {"delay_profile": "profile", "airport_traffic_by_era": "era", "carrier_delay_stats": "carrier",
+                "plane_age_delay": "tail", "airport_weather_cities": "weather", "airport_traffic_by_month": "month"}
+SUMMARIES = tuple(SUMMARY_TAGS)
 
 
 def _part(when: Column, tag: str, k1: Column | None = None, k2: Column | None = None,
-          k3: Column | None = None, value: Column | None = None) -> Column:
+          k3: Column | None = None, value: Column | None = None) -> tuple[str, Column]:
     body = F.struct(
         F.lit(tag).alias("tag"),
         (k1 if k1 is not None else F.lit(None)).cast("string").alias("k1"),
         (k2 if k2 is not None else F.lit(None)).cast("string").alias("k2"),
         (k3 if k3 is not None else F.lit(None)).cast("int").alias("k3"),
         (value if value is not None else F.lit(0)).cast("bigint").alias("value"))
-    return F.when(when, body)
+    return tag, F.when(when, body)
 
 
-def tagged_partials(flights: DataFrame) -> DataFrame:
-    """(tag, k1, k2, k3, total, n): partial sums for all six summaries in one aggregation."""
+def tagged_partials(flights: DataFrame, names: tuple[str, ...] = SUMMARIES) -> DataFrame:
+    """(tag, k1, k2, k3, total, n): partial sums for the named summaries in one aggregation."""
+    tags = {SUMMARY_TAGS[name] for name in names}
     delay = F.col("dep_delay").isNotNull()
     hour = departure_hour("dep_time")
     period = era("year")
@@ -57,83 +60,90 @@ def tagged_partials(flights: DataFrame) -> DataFrame:
         parts.append(_part(end.isNotNull() & weather_hit, "weather", None, end))
         parts.append(_part(end.isNotNull() & F.col("month").isNotNull(), "month", None, end,
                            F.col("month")))
-    return (flights.select(F.explode(F.array(*parts)).alias("p"))
+    return (flights.select(F.explode(F.array(*[part for tag, part in parts if tag in tags])).alias("p"))
             .where(F.col("p").isNotNull())
             .select("p.*")
             .groupBy("tag", "k1", "k2", "k3")
             .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n")))
 
 
-def _finish(partials: DataFrame, planes_raw: DataFrame, airports_raw: DataFrame) -> dict[str, DataFrame]:
-    def tag(name: str) -> DataFrame:
-        return partials.where(F.col("tag") == name)
-
-    profile = (tag("profile")
-               .select(F.col("k1").alias("dimension"), F.col("k3").alias("bucket"),
-                       F.col("total").alias("total_delay"), F.col("n").alias("flights"))
-               .withColumn("avg_delay", F.col("total_delay") / F.col("flights")))
-    by_era = tag("era").select(F.col("k1").alias("era"), F.col("k2").alias("airport"),
-                               F.col("n").alias("visits"))
-    stats = (tag("carrier")
-             .select(F.col("k1").alias("carrier"), F.col("n").alias("delayed_flights"),
-                     F.col("total").alias("total_minutes"))
-             .withColumn("avg_delay", F.col("total_minutes") / F.col("delayed_flights")))
-    tail_years = tag("tail").select(F.col("k1").alias("tail_num"), F.col("k3").alias("year"),
-                                    F.col("total").alias("total_delay"), F.col("n").alias("flights"))
-    ages = (fleet.with_age_class(fleet.join_planes(tail_years, ingest_planes(planes_raw)))
+def _plane_ages(tails: DataFrame, planes_raw: DataFrame) -> DataFrame:
+    tail_years = tails.select(F.col("k1").alias("tail_num"), F.col("k3").alias("year"),
+                              F.col("total").alias("total_delay"), F.col("n").alias("flights"))
+    return (fleet.with_age_class(fleet.join_planes(tail_years, ingest_planes(planes_raw)))
             .groupBy("age_class")
             .agg(F.sum("flights").alias("flights"), F.sum("total_delay").alias("total_delay"))
             .withColumn("avg_delay", F.col("total_delay") / F.col("flights")))
-    weather_counts = tag("weather").select(F.col("k2").alias("airport"), F.col("n").alias("n"))
-    cities = (ingest_airports(airports_raw).where(F.col("city").isNotNull())
-              .select(F.col("iata").alias("airport"), "city", "state"))
-    weather_cities = (cities.join(weather_counts, "airport", "left")
-                      .select("airport", "city", "state",
-                              F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("weather_delays")))
-    by_month = tag("month").select(F.col("k3").alias("month"), F.col("k2").alias("airport"),
-                                   F.col("n").alias("visits"))
-    return {"delay_profile": profile, "airport_traffic_by_era": by_era,
-            "carrier_delay_stats": stats, "plane_age_delay": ages,
-            "airport_weather_cities": weather_cities, "airport_traffic_by_month": by_month}
 
 
-def store_summaries(flights: DataFrame, planes_raw: DataFrame, airports_raw: DataFrame,
-                    path: str) -> DataFrame:
-    """Compute and store the six summaries below ``path``; return (summary, rows).
-
-    ``path/<summary>`` holds each table.  The flights are scanned once.
+def _weather_cities(counts: DataFrame, airports_raw: DataFrame) -> DataFrame:
+    cities = (ingest_airports(airports_raw).where(F.col("city").isNotNull())
+              .select(F.col("iata").alias("airport"), "city", "state"))
+    return (cities.join(counts.select(F.col("k2").alias("airport"), "n"), "airport", "left")
+            .select("airport", "city", "state",
+                    F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("weather_delays")))
+
+
+def _finish(name: str, partials: DataFrame, planes_raw: DataFrame | None,
+            airports_raw: DataFrame | None) -> DataFrame:
+    """One summary from its partial sums."""
+    rows = partials.where(F.col("tag") == SUMMARY_TAGS[name])
+    if name == "delay_profile":
+        return (rows.select(F.col("k1").alias("dimension"), F.col("k3").alias("bucket"),
+                            F.col("total").alias("total_delay"), F.col("n").alias("flights"))
+                .withColumn("avg_delay", F.col("total_delay") / F.col("flights")))
+    if name == "airport_traffic_by_era":
+        return rows.select(F.col("k1").alias("era"), F.col("k2").alias("airport"), F.col("n").alias("visits"))
+    if name == "carrier_delay_stats":
+        return (rows.select(F.col("k1").alias("carrier"), F.col("n").alias("delayed_flights"),
+                            F.col("total").alias("total_minutes"))
+                .withColumn("avg_delay", F.col("total_minutes") / F.col("delayed_flights")))
+    if name == "plane_age_delay":
+        return _plane_ages(rows, planes_raw)
+    if name == "airport_weather_cities":
+        return _weather_cities(rows, airports_raw)
+    return rows.select(F.col("k3").alias("month"), F.col("k2").alias("airport"), F.col("n").alias("visits"))
+
+
+def store_summaries(flights: DataFrame, planes_raw: DataFrame | None, airports_raw: DataFrame | None,
+                    path: str, names: tuple[str, ...] = SUMMARIES) -> DataFrame:
+    """Compute and store the named summaries below ``path``; return (summary, rows).
+
+    ``path/<summary>`` holds each table.  The flights are scanned once.  The
+    registry is needed for ``plane_age_delay`` only, the airport list for
+    ``airport_weather_cities`` only.
     """
     spark = flights.sparkSession
-    tagged_partials(flights).write.mode("overwrite").parquet(f"{path}/_partials")
+    tagged_partials(flights, names).write.mode("overwrite").parquet(f"{path}/_partials")
     partials = spark.read.parquet(f"{path}/_partials")
     counts = []
-    for name, df in _finish(partials, planes_raw, airports_raw).items():
-        df.write.mode("overwrite").parquet(f"{path}/{name}")
+    for name in names:
+        _finish(name, partials, planes_raw, airports_raw).write.mode("overwrite").parquet(f"{path}/{name}")
         counts.append((name, spark.read.parquet(f"{path}/{name}").count()))
     return spark.createDataFrame(counts, "summary string, rows bigint")
 
 
-def read_summaries(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+def read_summaries(spark: SparkSession, path: str, names: tuple[str, ...] = SUMMARIES) -> dict[str, DataFrame]:
     """The stored summaries by name."""
-    return {name: spark.read.parquet(f"{path}/{name}") for name in SUMMARIES}
-
-
-def rankings_from_summaries(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    """The rankings of the reports, computed from stored summaries without touching the flights."""
-    s = read_summaries(spark, path)
-    return {
-        "best_time_to_fly": delays.best_time_to_fly(None, profile=s["delay_profile"]),
-        "worst_time_to_fly": delays.worst_time_to_fly(None, profile=s["delay_profile"]),
-        "top_airports_by_era": traffic.top_airports_by_era(None, by_era=s["airport_traffic_by_era"]),
-        "top_delayed_carriers": carriers.top_delayed_carriers(None, stats=s["carrier_delay_stats"]),
-        "worst_average_carrier": carriers.worst_average_carrier(None, stats=s["carrier_delay_stats"]),
-        "top_weather_airports": weather.top_weather_airports(None, None,
-                                                             cities=s["airport_weather_cities"]),
-        "top_airports_by_month": traffic.top_airports_by_month(
-            None, by_month=s["airport_traffic_by_month"]),
-    }
+    return {name: spark.read.parquet(f"{path}/{name}") for name in names}
+
+
+# Each ranking: the summary it reads and how it is taken from that summary.
+_RANKINGS = {
+    "best_time_to_fly": ("delay_profile", lambda s: delays.best_time_to_fly(None, profile=s)),
+    "worst_time_to_fly": ("delay_profile", lambda s: delays.worst_time_to_fly(None, profile=s)),
+    "top_airports_by_era": ("airport_traffic_by_era", lambda s: traffic.top_airports_by_era(None, by_era=s)),
+    "top_delayed_carriers": ("carrier_delay_stats", lambda s: carriers.top_delayed_carriers(None, stats=s)),
+    "worst_average_carrier": ("carrier_delay_stats", lambda s: carriers.worst_average_carrier(None, stats=s)),
+    "top_weather_airports": ("airport_weather_cities",
+                             lambda s: weather.top_weather_airports(None, None, cities=s)),
+    "top_airports_by_month": ("airport_traffic_by_month", lambda s: traffic.top_airports_by_month(None, by_month=s)),
+}
 
 
+def rankings_from_summaries(stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Every ranking that the stored summaries allow, computed without touching the flights."""
+    return {name: rank(stored[source]) for name, (source, rank) in _RANKINGS.items() if source in stored}
 
 
 def _summary_counts_sql() -> str:

@@ -18,6 +18,7 @@ When a file line is delivered more than once, the delivery with the latest
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,9 +118,14 @@ def ingest_flight_lines(lines: DataFrame, table_path: str | None = None,
         return typed
     spark = lines.sparkSession
     if quarantine_path is not None:
+        # Both writes read these rows; a lost block is computed again.
+        latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
+        typed = parse_flight_lines(latest)
         (rejected_lines(latest).select("file_name", "line_no", "received_at", "line")
          .write.mode("overwrite").parquet(quarantine_path))
     typed.write.mode("overwrite").parquet(table_path)
+    if quarantine_path is not None:
+        latest.unpersist()
     return spark.read.parquet(table_path)
 
 

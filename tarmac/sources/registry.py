@@ -47,20 +47,19 @@ def ingest_airports(airports: DataFrame) -> DataFrame:
             .select("iata", F.col("_w.city").alias("city"), F.col("_w.state").alias("state")))
 
 
+def _read_quoted(spark: SparkSession, path: str, schema) -> DataFrame:
+    # Columns go by position, whatever the header calls them; a doubled quote inside quotes is a quote.
+    return spark.read.csv(path, schema=schema, header=True, enforceSchema=True, quote='"', escape='"')
+
+
 def read_planes_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Registry CSV (``tailnum,...,year`` with a header) through :func:`ingest_planes`."""
-    raw = spark.read.csv(path, schema=PLANES_RAW_SCHEMA, header=False)
-    return ingest_planes(raw.where(F.col("tail_num") != "tailnum"))
+    """The raw registry columns from CSV files with a header, as :func:`ingest_planes` takes them."""
+    return _read_quoted(spark, path, PLANES_RAW_SCHEMA)
 
 
 def read_airports_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Quoted airport CSV (``"iata",...`` with a header) through :func:`ingest_airports`.
-
-    Quotes are parsed properly, so a comma inside a quoted name stays in it.
-    """
-    raw = spark.read.csv(path, schema=AIRPORTS_RAW_SCHEMA, header=False,
-                         quote='"', escape='"', mode="PERMISSIVE")
-    return ingest_airports(raw.where(F.col("iata") != "iata"))
+    """The raw airport columns from CSV files with a header, as :func:`ingest_airports` takes them."""
+    return _read_quoted(spark, path, AIRPORTS_RAW_SCHEMA)
 
 
 # DuckDB statements over views named planes and airports that state the ingest rules independently.

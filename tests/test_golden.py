@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import carriers, delays, fleet, traffic, weather
 from tarmac.operators.common import airport_visits
-from tarmac.sources import read_airports_csv, read_flight_csv, read_planes_csv
+from tarmac.sources import ingest_airports, ingest_planes, read_airports_csv, read_flight_csv, read_planes_csv
 from tests.fixture_rows import write_fixture
 
 
@@ -28,9 +28,9 @@ def rows(df, *cols):
 
 def test_sources(spark, fixture):
     assert fixture["flights"].count() == 8
-    planes = read_planes_csv(spark, fixture["planes_csv"])
+    planes = ingest_planes(read_planes_csv(spark, fixture["planes_csv"]))
     assert rows(planes, "tail_num", "manufacture_year") == [("N1", 1977), ("N2", 2000), ("N4", 0)]
-    airports = read_airports_csv(spark, fixture["airports_csv"])
+    airports = ingest_airports(read_airports_csv(spark, fixture["airports_csv"]))
     assert airports.count() == 6
     assert rows(airports.where("iata = 'BTR'"), "city") == [("Baton Rouge",)]
     assert rows(airports.where("iata = 'DEN'"), "city") == [(None,)]

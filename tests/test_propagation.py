@@ -13,20 +13,22 @@ from tarmac.sources.tables import read_table
 def _brute_force(flights: pd.DataFrame, registered: set) -> dict:
     legs = flights[flights.tail_num.notna() & (flights.tail_num != "") & (flights.cancelled == 0)
                    & flights.month.notna() & flights.tail_num.isin(registered)]
-    cols = ["tail_num", "year", "month", "day_of_month", "crs_dep_time", "dep_time", "dep_delay", "arr_delay"]
+    cols = ["tail_num", "year", "month", "day_of_month", "crs_dep_time", "dep_time", "dep_delay", "arr_delay",
+            "origin", "dest"]
     legs = legs[cols].drop_duplicates()
     legs = legs.sort_values(cols, na_position="first")
     out = {}
     for _, day in legs.groupby(["tail_num", "year", "month", "day_of_month"], sort=False):
-        prev = None
+        prev = None, None
         for leg in day.itertuples(index=False):
-            inbound = prev
-            prev = leg.arr_delay
+            inbound, landed_at = prev
+            prev = leg.arr_delay, leg.dest
             if inbound is None or pd.isna(inbound) or pd.isna(leg.dep_delay):
                 continue
             band = next(name for name, lo, hi in fleet.INBOUND_BANDS
                         if (lo is None or inbound >= lo) and (hi is None or inbound < hi))
-            acc = out.setdefault(band, {"legs": 0, "inb": 0.0, "dep": 0.0, "late": 0, "carried": []})
+            connected = pd.notna(landed_at) and landed_at == leg.origin
+            acc = out.setdefault((band, connected), {"legs": 0, "inb": 0.0, "dep": 0.0, "late": 0, "carried": []})
             acc["legs"] += 1
             acc["inb"] += inbound
             acc["dep"] += leg.dep_delay
@@ -43,7 +45,7 @@ def test_matches_brute_force(spark, data_root, folder):
     planes = read_table(spark, data_dir, "planes")
     registered = {r.tail_num for r in ingest_planes(planes).collect()}
     want = _brute_force(flights.toPandas(), registered)
-    got = {r.inbound_band: r for r in fleet.delay_propagation_by_tail(flights, planes).collect()}
+    got = {(r.inbound_band, r.connected): r for r in fleet.delay_propagation_by_tail(flights, planes).collect()}
     assert set(got) == set(want)
     for band, acc in want.items():
         row = got[band]
