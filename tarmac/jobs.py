@@ -19,6 +19,7 @@ from tarmac.operators import (
     quality,
     routes,
     sketches,
+    timeline,
     traffic,
     weather,
 )
@@ -289,6 +290,10 @@ def arrival_delay_by_manufacturer(spark: SparkSession, data_dir: str) -> DataFra
     return fleet.arrival_delay_by_manufacturer(_flights(spark, data_dir), _planes(spark, data_dir))
 
 
+def flight_timeline_utc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.flight_timeline_utc(_flights(spark, data_dir), read_table(spark, data_dir, "airport_time_zones"))
+
+
 # Quality and sketches
 
 def duplicate_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
