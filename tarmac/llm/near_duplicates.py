@@ -8,8 +8,10 @@ agree in a band of registers become candidates; their shingles are then compared
 in full, and the links that hold are joined into groups.
 
 Groups of copies can be huge.  Equal texts are reduced to one before anything is
-paired, and within a band texts are compared with two of their number only, which
-differ from band to band, never all with each other.
+paired, and within a band texts are first compared with two of their number only,
+which differ from band to band.  That joins most groups.  Texts that still share a
+band with texts of other groups are then compared with all that have one of their
+rarest shingles in common, as any two similar texts do.
 """
 
 from __future__ import annotations
@@ -131,6 +133,44 @@ def with_labels(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     return pairs.where(F.coalesce("a_label", "a") != F.coalesce("b_label", "b")).select("a", "b")
 
 
+def texts_apart(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """(text_id, label): the texts that share a band with a text of another label."""
+    keys = (texts.join(labels.withColumnRenamed("node", "text_id"), "text_id", "left")
+            .select("text_id", F.coalesce("label", "text_id").alias("label"), F.posexplode("bands").alias("band", "key")))
+    mixed = keys.groupBy("band", "key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    return keys.join(mixed, ["band", "key"], "left_semi").select("text_id", "label").distinct()
+
+
+def sharing_rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): every pair of texts with different labels that may reach the similarity, from (text_id, label, shingles).
+
+    With all shingles in one order, rarest first, the first that two similar
+    texts share stands early in both; how early follows from their sizes.
+    """
+    def early(size, share):
+        # Taking off a little keeps rounding errors from asking for one shingle too many.
+        return size - F.ceil(size * share - 1e-6) + 1
+
+    rows = sets.select("text_id", F.explode("shingles").alias("shingle"))
+    shared = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    ordered = (rows.join(shared, "shingle").groupBy("text_id")
+               .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("order")))
+    # Shingles of one text only come first; they take up places but lead to no other text.
+    places = (sets.select("text_id", "label", F.size("shingles").alias("size")).join(ordered, "text_id")
+              .withColumn("own", F.col("size") - F.size("order"))
+              .withColumn("order", F.slice("order", F.lit(1), F.greatest(F.lit(0), early(F.col("size"), similarity) - F.col("own")).cast("int")))
+              .select("text_id", "label", "size", "own", F.posexplode("order").alias("place", "one"))
+              .select("text_id", "label", "size", (F.col("own") + F.col("place") + 1).alias("place"), "one.shingle"))
+    places = materialize(places)
+    both = similarity / (1 + similarity)
+    short = places.where(F.col("place") <= early(F.col("size"), 2 * both)).alias("short")
+    left = lambda side: F.col(f"{side}.size") - F.col(f"{side}.place") + 1
+    return (short.join(places.alias("long"), "shingle")
+            .where("short.label != long.label AND struct(short.size, short.text_id) < struct(long.size, long.text_id)")
+            .where(F.least(left("short"), left("long")) >= (F.col("short.size") + F.col("long.size")) * both - 1e-6)
+            .select(F.least("short.text_id", "long.text_id").alias("a"), F.greatest("short.text_id", "long.text_id").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id): the group of every document, named by its smallest doc_id.
 
@@ -147,8 +187,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     sets = materialize(shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()))
     # One comparison for each text joins most groups; the rest is for texts still apart.
     links = materialize(similar(pairs.groupBy("b").agg(F.min("a").alias("a")), sets, similarity))
-    more = similar(with_labels(pairs, connected(links)), sets, similarity)
-    labels = connected(links.unionByName(more))
+    links = materialize(links.unionByName(similar(with_labels(pairs, connected(links)), sets, similarity)))
+    labels = connected(links)
+    apart = texts_apart(texts.join(sets.select("text_id"), "text_id", "left_semi"), labels).join(sets, "text_id")
+    last = materialize(similar(sharing_rare_shingles(materialize(apart), similarity), sets, similarity))
+    if not last.isEmpty():
+        labels = connected(links.unionByName(last))
     grouped = (bands.select("doc_id", "text_id", (F.size("bands") > 0).alias("full"))
                .join(labels.withColumnRenamed("node", "text_id"), "text_id", "left")
                .withColumn("label", F.coalesce("label", "text_id")))

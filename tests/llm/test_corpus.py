@@ -88,6 +88,17 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {row["doc_id"]: row["class_id"] for row in found} == group
 
 
+def test_near_duplicates_within_a_family_of_one_template(spark):
+    draw = random.Random(4)
+    template, docs = prose(draw, 240, "t"), []
+    for pair in range(150):
+        own = prose(draw, 4, f"p{pair}w")
+        # Two texts of a pair have a similarity of 0.81, those of different pairs one of 0.79.
+        docs += [(2 * pair + copy, " ".join(template + own + prose(draw, 28, f"c{copy}w"))) for copy in (0, 1)]
+    found = near_duplicates(spark.createDataFrame(docs, TEXTS)).collect()
+    assert {row["doc_id"]: row["class_id"] for row in found} == {number: number // 2 * 2 for number, _ in docs}
+
+
 def test_benchmark_items_copied_and_reworded(spark):
     draw = random.Random(5)
     items = [(number, " ".join(prose(draw, 30, "q")) + ". The answer is " + " ".join(prose(draw, 4, "a")) + ".") for number in range(20)]
