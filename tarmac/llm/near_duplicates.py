@@ -1,9 +1,10 @@
 """Groups of near-duplicate texts.
 
-ProbMinHash draws a signature for each text: every shingle sends arrivals at a
-rate of its count, each to a random register, and a register keeps the earliest.
+ProbMinHash draws a signature for each text: every different shingle sends arrivals at
+the same rate, each to a random register, and a register keeps the earliest.
 A shingle stops once its next arrival comes after all registers are taken.  Two
-texts agree in a register with the probability of their similarity.  Texts that
+texts agree in a register with the probability of their similarity, however often
+a shingle repeats in one of them.  Texts that
 agree in a band of registers become candidates; their shingles are then compared
 in full, and the links that hold are joined into groups.
 
@@ -31,23 +32,23 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 4
 
 
-def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts: int,
+def signatures(text: np.ndarray, shingle: np.ndarray, texts: int,
                registers: int = BANDS * BAND_ROWS) -> np.ndarray:
-    """A row of registers for each text, from its shingles and their weights."""
+    """A row of registers for each text, from its different shingles."""
     first = np.full(texts * registers, np.inf)
     kept = np.zeros(texts * registers, np.uint64)
     arrival, step = np.zeros(len(text)), 0
     while len(text):
         step += 1
         draw = mix(shingle + np.uint64(step * 0x9E3779B97F4A7C15 % (1 << 64)))
-        arrival = arrival - np.log(((draw >> np.uint64(12)) + np.uint64(1)) * 2.0 ** -52) / weight
+        arrival = arrival - np.log(((draw >> np.uint64(12)) + np.uint64(1)) * 2.0 ** -52)
         # The low bits, which the arrival doesn't use, choose the register.
         place = text * registers + (mix(draw) % np.uint64(registers)).astype(np.int64)
         np.minimum.at(first, place, arrival)
         won = first[place] == arrival
         kept[place[won]] = shingle[won]
         going = arrival < first.reshape(texts, registers).max(1)[text]
-        text, shingle, weight, arrival = text[going], shingle[going], weight[going], arrival[going]
+        text, shingle, arrival = text[going], shingle[going], arrival[going]
     return kept.reshape(texts, registers)
 
 
@@ -55,8 +56,8 @@ def text_bands(docs: DataFrame) -> DataFrame:
     """(doc_id, text_id, bands): a hash of each text and one of each band of its signature; none without words."""
     def run(batches):
         for batch in slices(batches):
-            text, shingle, count = shingles([text or "" for text in batch.column("text").to_pylist()])
-            signature = signatures(text, shingle, count, batch.num_rows).reshape(batch.num_rows, BANDS, BAND_ROWS)
+            text, shingle, _ = shingles([text or "" for text in batch.column("text").to_pylist()])
+            signature = signatures(text, shingle, batch.num_rows).reshape(batch.num_rows, BANDS, BAND_ROWS)
             bands = np.zeros(signature.shape[:2], np.uint64)
             for row in range(BAND_ROWS):
                 bands = mix(bands + signature[:, :, row])

@@ -99,6 +99,14 @@ def test_near_duplicates_within_a_family_of_one_template(spark):
     assert {row["doc_id"]: row["class_id"] for row in found} == {number: number // 2 * 2 for number, _ in docs}
 
 
+def test_near_duplicates_that_differ_in_repetitions(spark):
+    draw = random.Random(9)
+    articles = [" ".join(prose(draw, 204)) for _ in range(10)]
+    docs = [*enumerate(articles), *((10 + number, text + " again" * 1000) for number, text in enumerate(articles))]
+    found = near_duplicates(spark.createDataFrame(docs, TEXTS)).collect()
+    assert {row["doc_id"]: row["class_id"] for row in found} == {number: number % 10 for number in range(20)}
+
+
 def test_benchmark_items_copied_and_reworded(spark):
     draw = random.Random(5)
     items = [(number, " ".join(prose(draw, 30, "q")) + ". The answer is " + " ".join(prose(draw, 4, "a")) + ".") for number in range(20)]
