@@ -45,9 +45,11 @@ DIGIT_WORD = rf"(?:{'|'.join(sorted(SPELLED, key=len, reverse=True))})"
 # A run of three or more spelled digits.
 DIGIT_RUN = rf"(?<!\w){DIGIT_WORD}(?:[\s,-]+{DIGIT_WORD}){{2,}}(?!\w)"
 BRACKETED = r"[\[({<]\s*(?:at|dot|@|\.)\s*[\])}>]"
-DISGUISE = re.compile(rf"{BRACKETED}|\bdot\b|{DIGIT_RUN}|[{''.join(map(re.escape, LOOKALIKES))}]", re.IGNORECASE)
+# The word "at" before a domain, whose dot may be in disguise too.
+SPACED_AT = r"at\s+(?=[\w-]+(?:\.[\w-]|\s*[\[({<]\s*(?:dot|\.)|\s+dot\s))"
+DISGUISE = re.compile(rf"{BRACKETED}|\s{SPACED_AT}|\bdot\b|{DIGIT_RUN}|[{''.join(map(re.escape, LOOKALIKES))}]", re.IGNORECASE)
 REWRITE = re.compile(
-    rf"(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|\s+at\s+(?=[\w-]+\s*(?:\.|[\[({{<]\s*(?:dot|\.)|\sdot\s)))"
+    rf"(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|\s+{SPACED_AT})"
     rf"|(?P<dot>\s*[\[({{<]\s*(?:dot|\.)\s*[\])}}>]\s*|(?<=\w)\s+dot\s+(?=\w))"
     rf"|(?P<digits>{DIGIT_RUN})", re.IGNORECASE)
 WORD = re.compile(r"\w+")
