@@ -1,12 +1,11 @@
 """Score texts by logistic mixing of bit predictors.
 
-A word is coded as its bytes and an end mark, bit by bit.  Several contexts (the
-bytes before, and the word so far) each predict the next bit from how often it
-was set after them in the training texts.  A gated set of weights, learned bit
-by bit on a stream of words, mixes the predictions; a last table corrects the
-mix by how it has fared.  Words seen in training are also predicted whole, by
-their frequency; the share of words seen only once says how far to trust that.  Bits of the same word always get the same
-probability, so every different word is scored once and texts add up their words.
+A text is coded bit by bit, its words lower-cased and one blank apart.  Several
+contexts (the bytes before, across words, the word so far, and that with the word before
+it) each predict the next bit from how often it was set after them in the
+training texts.  A set of weights, chosen by how many contexts are known, mixes
+the predictions.  The weights are learned on training texts that the counts leave
+out, and go on learning within each text that is scored.
 """
 
 from __future__ import annotations
@@ -22,84 +21,109 @@ from tarmac.llm.texts import map_texts, slices
 from tarmac.session import new_work_path
 from tarmac.sources.tables import read_table
 
-# Table slots for no context, the one, two and three bytes before, and the word so far.
-SLOTS = np.array([1 << bits for bits in (8, 16, 17, 19, 21)])
-FIRST_SLOT, CONTEXTS = np.cumsum(SLOTS) - SLOTS, len(SLOTS)
+# The one, two, three and five bytes before, the word so far, and the word so far after the last word.
+CONTEXTS = 6
+# Each context has a table of 2**bits slots, by the size of the training texts.
+LEAST_BITS, MOST_BITS = 16, 21
+# Slots whose counts travel together.
+PART_SLOTS = 4096
+# Texts are worked on together up to about this many bytes; their weights learn after so many bytes of each.
+GROUP_BYTES, STEP_BYTES = 1 << 19, 64
+# One in so many training texts teaches the weights and isn't counted.
+TUNING = 50
+# Predictions are stored as log odds in steps of a sixteenth.
+SCALE = 16
 # Stands for the end of a text among the words; no word holds a blank.
 END = " "
-# Words of the training texts that the mixing weights learn from, about this many.
-STREAM_WORDS = 40_000
-STREAM_BATCH = 200
 # The most frequent words go to every task; the counts of the others are joined.
 FREQUENT_WORDS = 300_000
-LOG_10 = np.log(10)
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def word_bits(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(word, slots, bit): for every bit of every word its word's number, a table slot for each context, and the bit."""
-    sizes = np.array([len(word) + 1 for word in words])
-    data = np.frombuffer(b" ".join([*words, b""]), np.uint8).astype(np.uint64)
-    word = np.repeat(np.arange(len(words)), sizes)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    before = [np.where(place >= back, np.roll(data, back), np.uint64(0)) for back in (1, 2, 3)]
+def coded(text: str) -> bytes:
+    """The bytes that stand for a text, with an end mark."""
+    return b" ".join(text.encode().lower().split()) + b"\n"
+
+
+def groups(texts: list[bytes]):
+    """Lists of texts of about GROUP_BYTES."""
+    start, size = 0, 0
+    for number, text in enumerate(texts):
+        size += len(text)
+        if size >= GROUP_BYTES or number + 1 == len(texts):
+            yield texts[start:number + 1]
+            start, size = number + 1, 0
+
+
+def blocks(texts: list[bytes], bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, place, data, first slots): for every byte its text, its place there, its value, and by context
+    where the slots of its upper and of its lower four bits begin."""
+    sizes = np.array([len(text) for text in texts])
+    data = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64)
+    number = np.arange(len(data))
+    place = number - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    before = [np.where(place >= back, np.roll(data, back), np.uint64(0)) for back in range(1, 6)]
+    start = np.maximum.accumulate(np.where((place == 0) | (before[0] == ord(" ")), number, 0))
     # A running sum tells apart the words so far; subtracting its value at the start makes it the word's own.
-    running = np.cumsum(mix(data + (place.astype(np.uint64) << np.uint64(8))), dtype=np.uint64)
+    running = np.cumsum(mix(data + ((number - start).astype(np.uint64) << np.uint64(8))), dtype=np.uint64)
     running = np.append(np.uint64(0), running[:-1])
-    so_far = running - running[np.arange(len(data)) - place]
-    pair, triple = before[0] + (before[1] << np.uint64(8)), (before[2] << np.uint64(16))
-    seen = [np.zeros_like(data), before[0], pair, pair + triple, so_far]
-    slots, bits = [], []
+    word = running - running[start]
+    last = np.where(place[start] > 0, word[start - 1], np.uint64(0))
+    seen = [before[0]]
+    for back in (1, 2):
+        seen.append(seen[-1] + (before[back] << np.uint64(8 * back)))
+    seen += [seen[-1] + (before[3] << np.uint64(24)) + (before[4] << np.uint64(32)), word, word + mix(last + np.uint64(1))]
+    first = np.empty((2, len(data), CONTEXTS), np.int32)
+    for context, value in enumerate(seen):
+        value = mix(value + np.uint64((context + 1) * 0x9E3779B97F4A7C1))
+        for half in (0, 1):
+            first[half, :, context] = (value >> np.uint64(64 - bits + 4)).astype(np.int32) * 16 + (context << bits)
+            value = mix(value + (data >> np.uint64(4)) + np.uint64(1))
+    return np.repeat(np.arange(len(texts)), sizes), place, data.astype(np.int32), first
+
+
+def bit_slots(data: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(slots, bits): for the eight bits of every byte a slot for each context, and the bit."""
+    slots, bits = np.empty((8, len(data), CONTEXTS), np.int32), np.empty((8, len(data)), np.int32)
     for step in range(8):
-        part = (data >> np.uint64(8 - step)) + np.uint64(1 << step)
-        slots.append(np.stack([mix(context * np.uint64(2048) + part + np.uint64(number * 0x9E3779B97F4A7C1)) % np.uint64(SLOTS[number])
-                               + np.uint64(FIRST_SLOT[number]) for number, context in enumerate(seen)], 1))
-        bits.append(data >> np.uint64(7 - step) & np.uint64(1))
-    return np.tile(word, 8), np.concatenate(slots).astype(np.int64), np.concatenate(bits).astype(np.int64)
+        half, done = divmod(step, 4)
+        value = data & 15 if half else data >> 4
+        np.add(first[half], ((1 << done) + (value >> (4 - done)))[:, None], out=slots[step])
+        bits[step] = value >> (3 - done) & 1
+    return slots, bits
 
 
 class MixedModel:
-    """Counts of zeros and ones for every slot, the mixing weights and the correction table."""
-
-    def __init__(self, counts: np.ndarray, stream: list[bytes]) -> None:
-        self.counts = counts
-        # To begin with, the longest context that is known decides.
-        self.weights = np.tile(np.eye(CONTEXTS + 1, CONTEXTS, -1), (8, 1))
-        self.correction = np.ones((len(self.weights), 33, 2)) * 0.5
-        for start in range(0, len(stream), STREAM_BATCH):
-            words, slots, bits = word_bits(stream[start:start + STREAM_BATCH])
-            # A word must not predict itself, so its own occurrence is taken out.
-            inputs, gate = self.inputs(slots, len(words), bits)
-            mixed = (inputs * self.weights[gate]).sum(1)
-            miss = bits - 1 / (1 + np.exp(-mixed))
-            steps = np.bincount(gate, minlength=len(self.weights))
+    """The prediction of every slot, and the weights to begin a text with, by number of known contexts."""
+
+    def __init__(self, table: np.ndarray, bits: int) -> None:
+        self.table, self.bits = table, bits
+        self.weights = np.full((CONTEXTS + 1, CONTEXTS), 0.3, np.float32)
+
+    def mixed(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The logarithm of each text's probability, and the weights at its end."""
+        text, place, data, first = blocks(texts, self.bits)
+        weights = np.tile(self.weights, (len(texts), 1))
+        total = np.zeros(len(texts))
+        step = place // STEP_BYTES
+        order = np.argsort(step, kind="stable")
+        for now in np.split(order, np.cumsum(np.bincount(step))[:-1]):
+            slots, bits = bit_slots(data[now], first[:, now])
+            inputs = self.table.take(slots.reshape(-1, CONTEXTS)).astype(np.float32)
+            inputs *= np.float32(1 / SCALE)
+            own, bits = np.tile(text[now], 8), bits.ravel().astype(np.float32)
+            gate = own * (CONTEXTS + 1) + sum((inputs[:, context] != 0).astype(np.int64) for context in range(CONTEXTS))
+            odds = np.clip(np.einsum("ij,ij->i", inputs, weights.take(gate, 0)), -12, 12)
+            one = 1 / (1 + np.exp(-odds))
+            total += np.bincount(own, np.log10(1 - np.abs(bits - one)), len(texts))
+            miss, often = bits - one, np.sqrt(np.maximum(np.bincount(gate, minlength=len(weights)), 1))
             for context in range(CONTEXTS):
-                slope = np.bincount(gate, miss * inputs[:, context], len(self.weights))
-                self.weights[:, context] += 0.02 * slope / np.sqrt(np.maximum(steps, 1))
-            np.add.at(self.correction, (gate, self.level(mixed), bits), 1)
-
-    def inputs(self, slots: np.ndarray, bits_count: int, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Each context's prediction as log odds, and the weights to mix them with: by bit and by contexts known."""
-        zeros, ones = self.counts[slots, 0], self.counts[slots, 1]
-        if own is not None:
-            ones = np.maximum(ones - own[:, None], 0)
-            zeros = np.maximum(zeros - (1 - own[:, None]), 0)
-        known = (zeros + ones > 0).sum(1)
-        bit = np.repeat(np.arange(8), bits_count // 8)
-        return np.log((ones + 0.02) / (zeros + 0.02)), bit * (CONTEXTS + 1) + known
-
-    @staticmethod
-    def level(mixed: np.ndarray) -> np.ndarray:
-        return np.clip(np.rint(mixed * 2) + 16, 0, 32).astype(np.int64)
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """The logarithm of each word's probability."""
-        word, slots, bits = word_bits(words)
-        inputs, gate = self.inputs(slots, len(word))
-        mixed = np.clip((inputs * self.weights[gate]).sum(1), -16, 16)
-        table = self.correction[gate, self.level(mixed)]
-        one = 0.9 / (1 + np.exp(-mixed)) + 0.1 * table[:, 1] / table.sum(1)
-        return np.bincount(word, np.log10(np.where(bits == 1, one, 1 - one)), len(words))
+                weights[:, context] += 0.02 * np.bincount(gate, miss * inputs[:, context], len(weights)) / often
+        return total, weights.reshape(len(texts), CONTEXTS + 1, CONTEXTS)
+
+    def log10(self, texts: list[bytes]) -> np.ndarray:
+        """The logarithm of each text's probability."""
+        return np.concatenate([self.mixed(group)[0] for group in groups(texts)])
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -110,30 +134,64 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("training").alias("count")))
 
 
-def fit_model(counted: DataFrame) -> MixedModel:
-    """A model from (word, count); all words count, as often as they occur."""
-    def tables(batches):
-        total = np.zeros((SLOTS.sum(), 2))
-        for batch in slices(batches, 20_000):
-            word, slots, bits = word_bits([text.encode() for text in batch.column("word").to_pylist()])
-            often = batch.column("count").to_numpy(zero_copy_only=False)[word]
-            place = (slots * 2 + bits[:, None]).ravel()
-            total += np.bincount(place, np.repeat(often, CONTEXTS), total.size).reshape(total.shape)
-        slot = np.flatnonzero(total.any(1))
-        yield pa.RecordBatch.from_pydict({"slot": slot, "zeros": total[slot, 0], "ones": total[slot, 1]})
-
-    counted = counted.where("count > 0")
-    found = (counted.mapInArrow(tables, "slot bigint, zeros double, ones double")
-             .groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toArrow().to_pandas())
-    counts = np.zeros((SLOTS.sum(), 2), np.float32)
-    counts[found["slot"]] = found[["zeros", "ones"]]
-    # Words come into the stream about as often as in the texts: each with a chance of its count.
-    total = counted.agg(F.sum("count")).first()[0] or 1
-    drawn = F.pmod(F.xxhash64("word"), F.lit(1_000_000)) / 1_000_000
-    times = F.floor(F.col("count") * min(1.0, STREAM_WORDS / total) + drawn).cast("int")
-    stream = counted.select("word", times.alias("times")).where("times > 0").toArrow().to_pandas()
-    words = [word.encode() for word, times in zip(stream["word"], stream["times"]) for _ in range(times)]
-    return MixedModel(counts, [words[at] for at in np.random.default_rng(5).permutation(len(words))])
+def fit_model(docs: DataFrame) -> MixedModel:
+    """A model of the texts where ``training`` holds."""
+    docs = docs.where("training").select(F.coalesce("text", F.lit("")).alias("text"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = int(np.clip(size.bit_length(), LEAST_BITS, MOST_BITS))
+    tuning = F.pmod(F.xxhash64("text"), F.lit(TUNING)) == 0
+
+    def count(batches):
+        total = np.zeros(CONTEXTS << bits + 1, np.uint32)
+        for batch in slices(batches):
+            for group in groups([coded(text) for text in batch.column("text").to_pylist()]):
+                _, _, data, first = blocks(group, bits)
+                slots, ones = bit_slots(data, first)
+                np.add.at(total, (slots * 2 + ones[:, :, None]).ravel(), np.uint32(1))
+        for part, counts in enumerate(total.reshape(-1, PART_SLOTS * 2)):
+            place = np.flatnonzero(counts)
+            if len(place):
+                yield pa.RecordBatch.from_pydict({"part": [part], "place": [place.astype(np.uint16).tobytes()],
+                                                  "counts": [counts[place].tobytes()]})
+
+    def predict(batches):
+        part, total = None, np.zeros(PART_SLOTS * 2)
+
+        def made():
+            odds = np.log((total[1::2] + 0.2) / (total[::2] + 0.2)) * SCALE
+            return pa.RecordBatch.from_pydict({"part": [part], "odds": [np.clip(np.rint(odds), -127, 127).astype(np.int8).tobytes()]})
+
+        for batch in batches:
+            for own, place, counts in zip(*(batch.column(name) for name in ("part", "place", "counts"))):
+                if own.as_py() != part:
+                    if part is not None:
+                        yield made()
+                    part, total = own.as_py(), np.zeros(PART_SLOTS * 2)
+                total[np.frombuffer(place.as_py(), np.uint16)] += np.frombuffer(counts.as_py(), np.uint32)
+        if part is not None:
+            yield made()
+
+    found = (docs.where(~tuning).mapInArrow(count, "part bigint, place binary, counts binary")
+             .repartition("part").sortWithinPartitions("part").mapInArrow(predict, "part bigint, odds binary").toArrow())
+    table = np.zeros((CONTEXTS << bits) // PART_SLOTS * PART_SLOTS, np.int8)
+    for part, odds in zip(found["part"].to_pylist(), found["odds"]):
+        table[part * PART_SLOTS:(part + 1) * PART_SLOTS] = np.frombuffer(odds.as_py(), np.int8)
+    model = MixedModel(table, bits)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def tune(batches):
+        own, size = MixedModel(shared.value.table, bits), 0
+        for batch in slices(batches):
+            for group in groups([coded(text) for text in batch.column("text").to_pylist()]):
+                own.weights = own.mixed(group)[1].mean(0).astype(np.float32)
+                size += sum(map(len, group))
+        if size:
+            yield pa.RecordBatch.from_pydict({"size": [size], "weights": [own.weights.astype(float).ravel()]})
+
+    tuned = docs.where(tuning).mapInArrow(tune, "size bigint, weights array<double>").toArrow().to_pandas()
+    if len(tuned):
+        model.weights = np.average(np.stack(tuned["weights"]), 0, tuned["size"]).reshape(model.weights.shape).astype(np.float32)
+    return model
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -141,60 +199,47 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id, text and ``training``, which says what to learn from.
     Words are lower-cased (A-Z only) and end at ASCII white space; the end of a text is a token
-    too.  ``base_score`` adds up logarithms of word frequencies, ``score`` is the mixed
-    model's.  A null text counts as empty.  Repeated rows are learned from and scored each for itself.
+    too.  ``base_score`` adds up logarithms of word frequencies, ``score`` is the
+    logarithm of the whole text's probability in the mixed model.  A null text counts as empty.  Repeated rows are learned from and scored each for itself.
     """
     spark, folder = docs.sparkSession, new_work_path(docs.sparkSession, "words")
     count_words(docs).write.parquet(f"{folder}/counts")
     counted = spark.read.parquet(f"{folder}/counts")
-    model = fit_model(counted)
-    tokens, distinct, single = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0),
-                                           F.count_if(F.col("count") == 1)).first()
-    spelled = (single + 1) / (tokens + 2)
-
-    def score(batches):
-        for batch in slices(batches, 20_000):
-            words = [text.encode() for text in batch.column("word").to_pylist()]
-            whole = (1 - spelled) * batch.column("count").to_numpy(zero_copy_only=False) / max(tokens, 1)
-            mixed = np.logaddexp(np.log(whole + 1e-300), (model.log10(words) + np.log10(spelled)) * LOG_10) / LOG_10
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(mixed)], names=["word", "count", "log10"])
-
-    counted.mapInArrow(score, "word string, count bigint, log10 double").write.parquet(f"{folder}/scored")
-    scored = spark.read.parquet(f"{folder}/scored")
+    model = fit_model(docs)
+    tokens, distinct = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
     # Classes of words by count, most frequent first, for as long as they fit.
     size = F.floor(F.log2("count") * 4).cast("int")
-    classes = scored.where("count > 0").groupBy(size.alias("size")).count().orderBy(F.desc("size")).toArrow().to_pandas()
+    classes = counted.where("count > 0").groupBy(size.alias("size")).count().orderBy(F.desc("size")).toArrow().to_pandas()
     fits = classes[classes["count"].cumsum() <= FREQUENT_WORDS]["size"]
     is_frequent = (F.col("count") > 0) & (size >= int(fits.min())) if len(fits) else F.lit(False)
-    frequent: pd.DataFrame = scored.where(is_frequent | (F.col("word") == END)).toArrow().to_pandas()
+    frequent: pd.DataFrame = counted.where(is_frequent | (F.col("word") == END)).toArrow().to_pandas()
     base = lambda count: np.log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))
-    values = np.stack([np.ones(len(frequent)), frequent["count"] > 0, base(frequent["count"]), frequent["log10"]], 1)
-    shared = spark.sparkContext.broadcast(([word.encode() for word in frequent["word"]], values))
+    values = np.stack([np.ones(len(frequent)), frequent["count"] > 0, base(frequent["count"])], 1)
+    shared = spark.sparkContext.broadcast(([word.encode() for word in frequent["word"]], values, model))
     rows: dict[bytes, int] = {}
 
     def sums(texts: list[str]) -> dict:
-        words, own = shared.value
+        words, own, model = shared.value
         if not rows:
             rows.update(zip(words, range(len(words))))
-        total, rest = np.zeros((len(texts), 4)), []
+        total, rest = np.zeros((len(texts), 3)), []
         for number, text in enumerate(texts):
             tokens = [*text.encode().lower().split(), END.encode()]
             found = np.fromiter((rows.get(token, -1) for token in tokens), np.int64, len(tokens))
             total[number] = own[found[found >= 0]].sum(0)
             rest.append([tokens[at].decode() for at in np.flatnonzero(found < 0)])
-        return {"sums": total, "rest": rest}
+        return {"sums": total, "rest": rest, "score": model.log10([coded(text) for text in texts])}
 
     (map_texts(docs, lambda texts: {name: list(column) for name, column in sums(texts).items()},
-               "sums array<double>, rest array<string>").write.parquet(f"{folder}/texts"))
+               "sums array<double>, rest array<string>, score double").write.parquet(f"{folder}/texts"))
     texts = spark.read.parquet(f"{folder}/texts").withColumn("row", F.monotonically_increasing_id())
-    rare = (texts.select("row", F.explode("rest").alias("word")).join(scored.where(~is_frequent), "word")
+    rare = (texts.select("row", F.explode("rest").alias("word")).join(counted.where(~is_frequent), "word")
             .groupBy("row").agg(F.count(F.lit(1)).alias("tokens"), F.count_if(F.col("count") > 0).alias("known"),
-                                F.sum(F.log10((F.col("count") + 0.5) / F.lit(tokens + 0.5 * (distinct + 1)))).alias("base"),
-                                F.sum("log10").alias("model")))
+                                F.sum(F.log10((F.col("count") + 0.5) / F.lit(tokens + 0.5 * (distinct + 1)))).alias("base")))
     add = lambda number, name: F.col("sums")[number] + F.coalesce(F.col(name), F.lit(0))
     return (texts.drop("rest").join(rare, "row", "left").select(
         "doc_id", add(0, "tokens").cast("bigint").alias("n_tokens"), add(1, "known").cast("bigint").alias("n_known"),
-        F.lit(tokens).cast("bigint").alias("train_tokens"), add(2, "base").alias("base_score"), add(3, "model").alias("score")))
+        F.lit(tokens).cast("bigint").alias("train_tokens"), add(2, "base").alias("base_score"), "score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

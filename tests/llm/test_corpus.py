@@ -148,3 +148,15 @@ def test_text_scores_add_up_word_frequencies(spark):
     assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (4, 2, total)
     expected = sum(math.log10((counts[word] + 0.5) / (total + 0.5 * (len(counts) + 1))) for word in ("the", "bird", "É", "end"))
     assert abs(row["base_score"] - expected) < 1e-9 and row["score"] < 0
+
+
+def test_text_scores_depend_on_the_order_of_words(spark):
+    draw = random.Random(2)
+    names, verbs, things = (prose(draw, 12, start) for start in "nvt")
+    sentence = lambda: [draw.choice(names), draw.choice(verbs), draw.choice(things)]
+    rows = [(number, " ".join(word for _ in range(20) for word in sentence()), True) for number in range(200)]
+    asked = [word for _ in range(20) for word in sentence()]
+    rows += [(500, " ".join(asked), False), (501, " ".join(draw.sample(asked, len(asked))), False)]
+    found = {row["doc_id"]: row for row in score_texts(spark.createDataFrame(rows, "doc_id bigint, text string, training boolean")).collect()}
+    assert abs(found[500]["base_score"] - found[501]["base_score"]) < 1e-9
+    assert found[500]["score"] > found[501]["score"] + 5
