@@ -106,23 +106,24 @@ class MultiIndex:
         return sorted({*cells, *self.sample_cells[best].tolist()}), float(least)
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, sample_size: int = SAMPLE) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` vectors of largest cosine to each query, nearest first.
 
     Both inputs have vec_id and embedding.  A query isn't its own neighbour;
     ties go to the smaller vec_id.  Vectors that are null, zero, not of the usual length or that hold
     null or non-finite components take no part, nor do rows without vec_id.  The
     search is approximate: a neighbour is missed if its cell looks too far away.
+    The index is fitted on about ``sample_size`` of the vectors.
     """
     vectors, queries = usable(vectors), usable(queries)
     total = vectors.count()
     schema = "query_id bigint, rank int, vec_id bigint, score double"
     if not total:
         return vectors.sparkSession.createDataFrame([], schema)
-    share = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < 1_000_000 * min(1.0, SAMPLE / total)
+    share = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < 1_000_000 * min(1.0, sample_size / total)
     sample = vectors.where(share).toArrow().to_pandas()
     if not len(sample):
-        sample = vectors.limit(SAMPLE).toArrow().to_pandas()
+        sample = vectors.limit(sample_size).toArrow().to_pandas()
     index = MultiIndex(sample["vec_id"].to_numpy(), matrix(sample["embedding"]),
                        int(np.clip(round((total / CELL_VECTORS) ** 0.5), 1, MOST_CODES)))
 

@@ -138,6 +138,16 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert hits >= 0.9 * 40
 
 
+def test_nearest_vectors_outside_the_sample(spark):
+    vectors = np.random.default_rng(7).normal(size=(6000, 16))
+    frame = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<double>")
+    found = {(row["query_id"], row["vec_id"]) for row in nearest(frame, frame.where("vec_id % 100 = 0"), sample_size=300).collect()}
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    best = {(query, int(near)) for query in range(0, 6000, 100) for near in np.argsort(-(units @ units[query]))[1:6]}
+    recall = len(found & best) / len(best)
+    assert recall >= 0.9, recall
+
+
 def test_text_scores_add_up_word_frequencies(spark):
     rows = [(1, "The cat\nsat", True), (2, "the dog", True), (3, "THE bird É", False), (4, None, True), (4, None, True)]
     found = score_texts(spark.createDataFrame(rows, "doc_id bigint, text string, training boolean")).collect()
