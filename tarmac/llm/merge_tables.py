@@ -32,8 +32,8 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Sp
 # A space between two words: what stands before it and what begins with it can be split separately.
 SEAM = regex.compile(r"(?<=\P{White_Space}) (?=\P{White_Space})")
 # Characters of text, bytes of words and tokens that are worked on at a time.
-SECTION_CHARS = 1_000_000
-QUERY_BYTES = 1_000_000
+SECTION_CHARS = 4_000_000
+QUERY_BYTES = 2_000_000
 QUERY_TOKENS = 1_000_000
 # Characters of remembered words, each counted with 20 more; a worker starts anew beyond that.
 REMEMBERED_CHARS = 24_000_000
@@ -51,7 +51,7 @@ CONTRACT = """WITH RECURSIVE steps AS (
   SELECT 0 AS round, word, place, token FROM spelled
   UNION ALL
   (WITH pairs AS MATERIALIZED (
-     SELECT round, word, token, row_number() OVER line AS place,
+     SELECT round, word, token, (row_number() OVER line)::INT AS place,
             CASE WHEN lead(word) OVER line = word THEN lead(token) OVER line END AS follower
      FROM steps WINDOW line AS (ORDER BY place)),
    ranked AS MATERIALIZED (SELECT word, place, made FROM pairs JOIN merges USING (token, follower)),
@@ -114,7 +114,8 @@ class MergeTables:
         begins[1:] = ~self.adjacent[codes[:-1], codes[1:]]
         begins[ends[:-1]] = True
         parts = np.cumsum(begins) - 1
-        table = pa.table({"word": parts, "place": np.arange(1, len(codes) + 1), "token": self.byte_tokens[codes]})
+        table = pa.table({"word": parts.astype(np.int32), "place": np.arange(1, len(codes) + 1, dtype=np.int32),
+                          "token": self.byte_tokens[codes]})
         self.tables.register("spelled", table)
         found = self.tables.sql(CONTRACT).to_arrow_table()
         ids = found.column("token").to_numpy().astype("<u4").tobytes()
@@ -167,7 +168,8 @@ class MergeTables:
         for start in range(0, len(tokens), QUERY_TOKENS):
             place = np.arange(start, min(start + QUERY_TOKENS, len(tokens)))
             owner = np.searchsorted(ends, place, side="right") - 1
-            self.tables.register("encoded", pa.table({"part": owner, "place": place, "token": tokens[place]}))
+            self.tables.register("encoded", pa.table({"part": owner.astype(np.int32), "place": (place - start).astype(np.int32),
+                                                      "token": tokens[place]}))
             found = self.tables.sql(DECODE).to_arrow_table()
             for part, text in zip(found.column("part").to_pylist(), found.column("bytes").to_pylist()):
                 decoded[part].append(text.encode("latin-1"))
