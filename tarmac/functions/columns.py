@@ -13,8 +13,8 @@ ERA_SPLIT_YEAR = 1998
 ERA_BEFORE = "before"
 ERA_AFTER = "on_or_after"
 
-# An optional sign and decimal digits, with blanks around them.
-_INT_PATTERN = r"^ *[+-]?[0-9]+ *$"
+# An optional sign and decimal digits, with blanks around them; a carriage return at the end is no blank.
+_INT_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 
 def _col(c: Column | str) -> Column:

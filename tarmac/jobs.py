@@ -382,6 +382,17 @@ def upsert_flight_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
                                            new_work_path(spark, "flight-history"))
 
 
+def refresh_rankings_after_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores summaries of the history, merges the landed lines, and refreshes the summaries by the difference."""
+    base = new_work_path(spark, "ranking-refresh")
+    merge.init_history(_flights(spark, data_dir), f"{base}/history")
+    summaries.store_summaries(merge.read_history(spark, f"{base}/history"), _planes(spark, data_dir), _airports(spark, data_dir),
+                              f"{base}/summaries")
+    merge.merge_into_history(f"{base}/history", landing.ingest_flight_lines(_lines(spark, data_dir)))
+    return summaries.refresh_rankings(merge.changes_since_stored(spark, f"{base}/history"), _planes(spark, data_dir),
+                                      _airports(spark, data_dir), f"{base}/summaries")
+
+
 def delay_buckets_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.delay_buckets_from_landing(_lines(spark, data_dir),
                                             new_work_path(spark, "delay-buckets"))

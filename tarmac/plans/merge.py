@@ -1,11 +1,14 @@
 """Merging landed and corrected flights into the flight history.
 
-A history folder holds two Parquet tables: ``flights``, the history as first
-stored, and ``deliveries``, every landed line merged since.  A merge only
+A history folder holds two Parquet tables: ``flights``, the stored history, and
+``deliveries``, every landed line merged since.  A merge only
 appends its own lines, so its cost follows the landed lines and not the
 history, and a merge that stops midway leaves the history as it was: Spark
 publishes the appended files when the whole write is done.
-:func:`read_history` applies the deliveries to the history.
+:func:`read_history` applies the deliveries to the history, and
+:func:`fold_deliveries` stores the outcome as the new history.  Its tables go to
+a folder of their own; ``versions`` lists those folders, and a row appended
+there switches all readers to the new one at once.
 
 Rules: per (file_name, line_no) the latest delivery counts; if that one is no
 flight any more, the line counts as withdrawn.  The match key is (year, month,
@@ -18,6 +21,8 @@ of merges doesn't matter, and merging the same rows twice changes nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +32,7 @@ from tarmac.schemas import FLIGHT_COLUMNS, FLIGHT_MATCH_KEY, FLIGHT_SCHEMA, LAND
 
 DELIVERY_ORDER = ["received_at", "file_name", "line_no"]
 DELIVERY_SCHEMA = T.StructType([*LANDED_FLIGHT_SCHEMA.fields, T.StructField("withdrawn", T.BooleanType())])
+VERSIONS = "version int, folder string"
 
 
 def init_history(flights: DataFrame, history_path: str) -> None:
@@ -35,11 +41,35 @@ def init_history(flights: DataFrame, history_path: str) -> None:
     Files are laid out by year; the rebalance hint lets adaptive execution
     split a busy year over several tasks.
     """
+    _store(flights, history_path)
+    flights.sparkSession.createDataFrame([(0, "")], VERSIONS).write.mode("overwrite").parquet(f"{history_path}/versions")
+
+
+def _store(flights: DataFrame, folder: str) -> None:
     (flights.sparkSession.createDataFrame([], DELIVERY_SCHEMA)
-     .write.mode("overwrite").parquet(f"{history_path}/deliveries"))
+     .write.mode("overwrite").parquet(f"{folder}/deliveries"))
     (flights.select(*FLIGHT_COLUMNS).hint("rebalance", "year")
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("year").parquet(f"{history_path}/flights"))
+     .partitionBy("year").parquet(f"{folder}/flights"))
+
+
+def _latest_version(spark: SparkSession, history_path: str) -> tuple[int, str]:
+    """Number and folder of the version that readers see."""
+    version, folder = spark.read.parquet(f"{history_path}/versions").agg(F.max(F.struct("version", "folder"))).first()[0]
+    return version, f"{history_path}/{folder}".rstrip("/")
+
+
+def fold_deliveries(spark: SparkSession, history_path: str) -> None:
+    """Apply all deliveries to the stored history for good, so that readers needn't any more.
+
+    Nothing merges into the history meanwhile.  A line that is delivered
+    again later counts as a new line, so fold files once they are final.
+    """
+    version, _ = _latest_version(spark, history_path)
+    folder = f"version-{uuid.uuid4().hex[:12]}"
+    _store(read_history(spark, history_path), f"{history_path}/{folder}")
+    (spark.createDataFrame([(version + 1, folder)], VERSIONS).coalesce(1)
+     .write.mode("append").parquet(f"{history_path}/versions"))
 
 
 def merge_into_history(history_path: str, landed: DataFrame, withdrawn: DataFrame | None = None) -> None:
@@ -52,7 +82,8 @@ def merge_into_history(history_path: str, landed: DataFrame, withdrawn: DataFram
     if withdrawn is not None:
         rows = rows.unionByName(withdrawn.select(*DELIVERY_ORDER, F.lit(True).alias("withdrawn")),
                                 allowMissingColumns=True)
-    rows.select(*DELIVERY_SCHEMA.names).write.mode("append").parquet(f"{history_path}/deliveries")
+    _, folder = _latest_version(landed.sparkSession, history_path)
+    rows.select(*DELIVERY_SCHEMA.names).write.mode("append").parquet(f"{folder}/deliveries")
 
 
 def _latest_per(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -75,6 +106,18 @@ def _key_known() -> Column:
     return known
 
 
+def _apply(spark: SparkSession, history_path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored flights, the keys that deliveries replace, and the flights that they add."""
+    _, folder = _latest_version(spark, history_path)
+    stored = (spark.read.parquet(f"{folder}/flights")
+              .select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FLIGHT_SCHEMA.fields]))
+    delivered = spark.read.schema(DELIVERY_SCHEMA).parquet(f"{folder}/deliveries")
+    current = _latest_per(delivered, ["file_name", "line_no"]).where(~F.col("withdrawn"))
+    winners = _latest_per(current.where(_key_known()), FLIGHT_MATCH_KEY)
+    added = winners.select(*FLIGHT_COLUMNS).unionByName(current.where(~_key_known()).select(*FLIGHT_COLUMNS))
+    return stored, broadcast_if_bounded(winners.select(*FLIGHT_MATCH_KEY)), added
+
+
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     """The history with all deliveries applied, as the 29 flight columns.
 
@@ -82,21 +125,22 @@ def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     when few enough, so the history streams through its scan; beyond that
     bound both sides shuffle on the key.
     """
-    history = (spark.read.parquet(f"{history_path}/flights")
-               .select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FLIGHT_SCHEMA.fields]))
-    delivered = spark.read.schema(DELIVERY_SCHEMA).parquet(f"{history_path}/deliveries")
-    current = _latest_per(delivered, ["file_name", "line_no"]).where(~F.col("withdrawn"))
-    winners = _latest_per(current.where(_key_known()), FLIGHT_MATCH_KEY)
-    replaced = broadcast_if_bounded(winners.select(*FLIGHT_MATCH_KEY))
-    return (history.join(replaced, FLIGHT_MATCH_KEY, "left_anti").select(*FLIGHT_COLUMNS)
-            .unionByName(winners.select(*FLIGHT_COLUMNS))
-            .unionByName(current.where(~_key_known()).select(*FLIGHT_COLUMNS)))
+    stored, replaced, added = _apply(spark, history_path)
+    return stored.join(replaced, FLIGHT_MATCH_KEY, "left_anti").select(*FLIGHT_COLUMNS).unionByName(added)
+
+
+def changes_since_stored(spark: SparkSession, history_path: str) -> DataFrame:
+    """What deliveries change about the stored history: flights with ``sign`` 1 if added, -1 if replaced."""
+    stored, replaced, added = _apply(spark, history_path)
+    return (stored.join(replaced, FLIGHT_MATCH_KEY, "left_semi").select(*FLIGHT_COLUMNS, F.lit(-1).alias("sign"))
+            .unionByName(added.withColumn("sign", F.lit(1))))
 
 
 def upsert_flight_corrections(flights: DataFrame, landed: DataFrame, history_path: str) -> DataFrame:
-    """Store ``flights`` as the history at ``history_path``, merge ``landed`` into it, return it."""
+    """Store ``flights`` as the history at ``history_path``, merge ``landed`` into it for good, return it."""
     init_history(flights, history_path)
     merge_into_history(history_path, landed)
+    fold_deliveries(flights.sparkSession, history_path)
     return read_history(flights.sparkSession, history_path)
 
 

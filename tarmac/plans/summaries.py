@@ -12,11 +12,16 @@ written as its own table.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import departure_hour, era, is_known_tail
 from tarmac.operators import carriers, delays, fleet, traffic, weather
+from tarmac.plans.merge import UPSERT_FLIGHT_CORRECTIONS_SQL
+from tarmac.session import materialize
 from tarmac.sources.registry import ingest_airports, ingest_planes
 
 # Each summary and the tag of the partial rows it is finished from.
@@ -36,8 +41,12 @@ def _part(when: Column, tag: str, k1: Column | None = None, k2: Column | None =
     return tag, F.when(when, body)
 
 
-def tagged_partials(flights: DataFrame, names: tuple[str, ...] = SUMMARIES) -> DataFrame:
-    """(tag, k1, k2, k3, total, n): partial sums for the named summaries in one aggregation."""
+def tagged_partials(flights: DataFrame, names: tuple[str, ...] = SUMMARIES, sign: str | None = None) -> DataFrame:
+    """(tag, k1, k2, k3, total, n): partial sums for the named summaries in one aggregation.
+
+    ``sign`` may name a column that says how often a flight counts, -1 to take one away.
+    """
+    times = F.lit(1) if sign is None else F.col(sign)
     tags = {SUMMARY_TAGS[name] for name in names}
     delay = F.col("dep_delay").isNotNull()
     hour = departure_hour("dep_time")
@@ -60,11 +69,11 @@ def tagged_partials(flights: DataFrame, names: tuple[str, ...] = SUMMARIES) -> D
         parts.append(_part(end.isNotNull() & weather_hit, "weather", None, end))
         parts.append(_part(end.isNotNull() & F.col("month").isNotNull(), "month", None, end,
                            F.col("month")))
-    return (flights.select(F.explode(F.array(*[part for tag, part in parts if tag in tags])).alias("p"))
+    return (flights.select(times.alias("times"), F.explode(F.array(*[part for tag, part in parts if tag in tags])).alias("p"))
             .where(F.col("p").isNotNull())
-            .select("p.*")
+            .select("times", "p.*")
             .groupBy("tag", "k1", "k2", "k3")
-            .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n")))
+            .agg(F.sum(F.col("value") * F.col("times")).alias("total"), F.sum("times").alias("n")))
 
 
 def _plane_ages(tails: DataFrame, planes_raw: DataFrame) -> DataFrame:
@@ -113,10 +122,29 @@ def store_summaries(flights: DataFrame, planes_raw: DataFrame | None, airports_r
     registry is needed for ``plane_age_delay`` only, the airport list for
     ``airport_weather_cities`` only.
     """
-    spark = flights.sparkSession
     tagged_partials(flights, names).write.mode("overwrite").parquet(f"{path}/_partials")
-    partials = spark.read.parquet(f"{path}/_partials")
-    counts = []
+    return _store_finished(flights.sparkSession.read.parquet(f"{path}/_partials"), planes_raw, airports_raw, path, names)
+
+
+def refresh_summaries(changes: DataFrame, planes_raw: DataFrame | None, airports_raw: DataFrame | None,
+                      path: str, names: tuple[str, ...] = SUMMARIES) -> DataFrame:
+    """Bring summaries stored at ``path`` up to date without reading the flights again; return (summary, rows).
+
+    ``changes`` are all flights added (``sign`` 1) and replaced (-1) since
+    :func:`store_summaries` ran.  They are added to the partial sums stored
+    then, which stay as they are: running this twice, or again after it
+    stopped midway, gives the same tables.
+    """
+    keys = ["tag", "k1", "k2", "k3"]
+    stored = changes.sparkSession.read.parquet(f"{path}/_partials")
+    partials = (stored.unionByName(tagged_partials(changes, names, "sign")).groupBy(*keys)
+                .agg(F.sum("total").alias("total"), F.sum("n").alias("n")).where("n <> 0"))
+    return _store_finished(materialize(partials), planes_raw, airports_raw, path, names)
+
+
+def _store_finished(partials: DataFrame, planes_raw: DataFrame | None, airports_raw: DataFrame | None,
+                    path: str, names: tuple[str, ...]) -> DataFrame:
+    spark, counts = partials.sparkSession, []
     for name in names:
         _finish(name, partials, planes_raw, airports_raw).write.mode("overwrite").parquet(f"{path}/{name}")
         counts.append((name, spark.read.parquet(f"{path}/{name}").count()))
@@ -146,6 +174,40 @@ def rankings_from_summaries(stored: dict[str, DataFrame]) -> dict[str, DataFrame
     return {name: rank(stored[source]) for name, (source, rank) in _RANKINGS.items() if source in stored}
 
 
+# Rankings whose moves are reported: the section, label and value columns of each.
+_MOVES = {
+    "top_airports_by_era": ("era", "airport", "visits"),
+    "top_airports_by_month": ("month", "airport", "visits"),
+    "top_delayed_carriers": (None, "carrier", "delayed_flights"),
+    "top_weather_airports": (None, "airport", "weather_delays"),
+}
+
+
+def _positions(stored: dict[str, DataFrame]) -> DataFrame:
+    """(ranking, section, position, label, value) of all rankings in ``_MOVES``."""
+    rankings, rows = rankings_from_summaries(stored), []
+    for name, (section, label, value) in _MOVES.items():
+        rows.append(rankings[name].select(
+            F.lit(name).alias("ranking"), (F.col(section).cast("string") if section else F.lit("")).alias("section"),
+            F.col("rank").alias("position"), F.col(label).alias("label"), F.col(value).alias("value")))
+    return reduce(DataFrame.unionByName, rows)
+
+
+def refresh_rankings(changes: DataFrame, planes_raw: DataFrame, airports_raw: DataFrame, path: str) -> DataFrame:
+    """Refresh the summaries stored at ``path`` and show how every ranking moved.
+
+    One row per ranked label: (ranking, section, position, label, value,
+    previous_position), the last one null for labels that weren't ranked
+    before.  The rankings read stored summaries only.
+    """
+    spark = changes.sparkSession
+    before = materialize(_positions(read_summaries(spark, path)))
+    refresh_summaries(changes, planes_raw, airports_raw, path)
+    previous = before.select("ranking", "section", "label", F.col("position").alias("previous_position"))
+    return (_positions(read_summaries(spark, path)).join(previous, ["ranking", "section", "label"], "left")
+            .select("ranking", "section", "position", "label", "value", "previous_position"))
+
+
 def _summary_counts_sql() -> str:
     statements = {
         "delay_profile": delays.DELAY_PROFILE_SQL,
@@ -161,3 +223,21 @@ def _summary_counts_sql() -> str:
 
 # DuckDB statement over views named flights, planes and airports: the size of each summary.
 STORE_SUMMARIES_SQL = _summary_counts_sql()
+
+
+def _ranking_moves_sql() -> str:
+    statements = {"top_airports_by_era": traffic.TOP_AIRPORTS_BY_ERA_SQL, "top_airports_by_month": traffic.TOP_AIRPORTS_BY_MONTH_SQL,
+                  "top_delayed_carriers": carriers.TOP_DELAYED_CARRIERS_SQL, "top_weather_airports": weather.TOP_WEATHER_AIRPORTS_SQL}
+    def positions(table: str) -> str:
+        return " UNION ALL ".join(
+            f"SELECT '{name}' AS ranking, {section + '::VARCHAR' if section else repr('')} AS section, \"rank\" AS position, "
+            f"{label} AS label, {value} AS value FROM ({re.sub('FROM flights', 'FROM ' + table, statements[name])})"
+            for name, (section, label, value) in _MOVES.items())
+    return f"""WITH merged AS MATERIALIZED ({UPSERT_FLIGHT_CORRECTIONS_SQL}),
+earlier AS ({positions('flights')}), later AS ({positions('merged')})
+SELECT ranking, section, l.position, label, l.value, e.position AS previous_position
+FROM later l LEFT JOIN earlier e USING (ranking, section, label)"""
+
+
+# DuckDB statement over views named flights, planes, airports and ontime_lines: rankings before and after the merge.
+REFRESH_RANKINGS_AFTER_LANDING_SQL = _ranking_moves_sql()

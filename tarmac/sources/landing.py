@@ -31,7 +31,7 @@ HEADER_FIRST_FIELD = "Year"
 
 def field_count(line: Column) -> Column:
     """Number of comma-separated fields, trailing empty fields not counted."""
-    return F.size(F.split(F.regexp_replace(line, ",+$", ""), ",", -1))
+    return F.size(F.split(F.regexp_replace(line, r",+\z", ""), ",", -1))
 
 
 def is_header(line: Column) -> Column:
@@ -66,7 +66,7 @@ def bad_number(line: Column) -> Column:
     for i, (_, dtype) in enumerate(FLIGHT_FIELDS):
         if isinstance(dtype, T.IntegerType):
             raw = F.get(parts, i)
-            checks.append(~raw.isin("NA", "") & ~raw.rlike(r"^ *[+-]?[0-9]+ *$"))
+            checks.append(~raw.isin("NA", "") & ~raw.rlike(r"^ *[+-]?[0-9]+ *\z"))
     out = checks[0]
     for c in checks[1:]:
         out = out | c

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("flights", "planes", "airports", "ontime_lines")
+TABLES = ("flights", "planes", "airports", "ontime_lines", "airport_time_zones", "flight_legs")
 
 
 def duck_frame(sql: str, data_dir: str) -> pd.DataFrame:

@@ -62,3 +62,10 @@ def test_ingest_writes_table_and_quarantine(spark, scratch):
     assert typed.count() == 1
     quarantine = spark.read.parquet(f"{scratch}/quarantine").collect()
     assert [(q.file_name, q.line_no, q.line) for q in quarantine] == [("f1", 3, "2008,7")]
+
+
+def test_carriage_return_at_the_end_is_text(spark):
+    cut = ",".join(line().split(",")[:28])
+    rows = [("f1", 1, line(f28="7\r"), T1), ("f1", 2, cut + ",\r", T1), ("f1", 3, cut + ",", T1)]
+    out = {r.line_no: r for r in ingest_flight_lines(spark.createDataFrame(rows, LANDING_SCHEMA)).collect()}
+    assert sorted(out) == [1, 2] and out[1].late_aircraft_delay is None and out[2].late_aircraft_delay is None

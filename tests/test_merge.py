@@ -7,8 +7,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.plans.merge import init_history, merge_into_history, read_history
+from tarmac.plans.merge import changes_since_stored, fold_deliveries, init_history, merge_into_history, read_history
+from tarmac.plans.summaries import read_summaries, refresh_summaries, store_summaries
 from tarmac.schemas import FLIGHT_COLUMNS, FLIGHT_SCHEMA, LANDED_FLIGHT_SCHEMA
+from tarmac.sources.landing import ingest_flight_lines
+from tarmac.sources.tables import read_table
 
 
 def flight(day, flight_num, arr_delay, origin="ORD"):
@@ -102,3 +105,34 @@ def test_redelivered_line_leaves_no_older_version(spark, scratch):
     withdrawn = spark.createDataFrame([("a", 2, t3)], "file_name string, line_no bigint, received_at timestamp")
     merge_into_history(scratch, as_df(spark, [], LANDED_FLIGHT_SCHEMA), withdrawn)
     assert _numbers(spark, scratch) == [(10, 5), (11, 60)]
+
+
+def test_folded_history_is_the_same_and_takes_further_deliveries(spark, scratch):
+    init_history(as_df(spark, [flight(1, 10, 5), flight(2, 20, 7), flight(3, 30, 9, origin=None)], FLIGHT_SCHEMA), scratch)
+    t1, t2 = datetime(2008, 8, 1), datetime(2008, 9, 1)
+    merge_into_history(scratch, as_df(spark, [landed(t1, "a", 1, day=1, flight_num=10, arr_delay=50),
+                                              landed(t1, "a", 2, day=4, flight_num=40, arr_delay=1, origin=None)], LANDED_FLIGHT_SCHEMA))
+    expected = [(10, 50), (20, 7), (30, 9), (40, 1)]
+    assert _numbers(spark, scratch) == expected
+    fold_deliveries(spark, scratch)
+    assert _numbers(spark, scratch) == expected and changes_since_stored(spark, scratch).count() == 0
+    merge_into_history(scratch, as_df(spark, [landed(t2, "b", 1, day=2, flight_num=20, arr_delay=70)], LANDED_FLIGHT_SCHEMA))
+    assert _numbers(spark, scratch) == [(10, 50), (20, 70), (30, 9), (40, 1)]
+    assert sorted((r.arr_delay, r.sign) for r in changes_since_stored(spark, scratch).collect()) == [(7, -1), (70, 1)]
+
+
+def test_refreshed_summaries_equal_new_ones_and_stay_when_repeated(spark, data_root, scratch):
+    data_dir = f"{data_root}/sf0.001"
+    flights, planes, airports, lines = (read_table(spark, data_dir, name) for name in ("flights", "planes", "airports", "ontime_lines"))
+    init_history(flights, f"{scratch}/history")
+    store_summaries(flights, planes, airports, f"{scratch}/summaries")
+    landed_rows = ingest_flight_lines(lines).persist()
+    tables = []
+    for _ in range(2):
+        merge_into_history(f"{scratch}/history", landed_rows)
+        refresh_summaries(changes_since_stored(spark, f"{scratch}/history"), planes, airports, f"{scratch}/summaries")
+        tables.append({name: sorted(map(tuple, table.collect()), key=str)
+                       for name, table in read_summaries(spark, f"{scratch}/summaries").items()})
+    store_summaries(read_history(spark, f"{scratch}/history"), planes, airports, f"{scratch}/anew")
+    anew = {name: sorted(map(tuple, table.collect()), key=str) for name, table in read_summaries(spark, f"{scratch}/anew").items()}
+    assert tables == [anew, anew]
