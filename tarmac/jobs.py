@@ -1,8 +1,8 @@
 """Runnable jobs: each reads the tables it needs from a data folder and returns its result.
 
 Every job takes ``(spark, data_dir)``, where ``data_dir`` holds
-``flights.parquet``, ``planes.parquet``, ``airports.parquet`` and
-``ontime_lines.parquet``.  Jobs that store output write below the shared
+``flights.parquet``, ``planes.parquet``, ``airports.parquet``,
+``ontime_lines.parquet``, ``flight_legs.parquet`` and ``airport_time_zones.parquet``.  Jobs that store output write below the shared
 folder named by ``spark.checkpoint.dir``, in a fresh folder per run.
 """
 
@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import (
     carriers,
+    connections,
     delays,
+    disruptions,
     fleet,
     models,
     network,
     quality,
+    rotations,
     routes,
     sketches,
     timeline,
@@ -41,6 +44,14 @@ def _airports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "airports")
 
 
+def _legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "flight_legs")
+
+
+def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "airport_time_zones")
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ontime_lines")
 
@@ -291,7 +302,29 @@ def arrival_delay_by_manufacturer(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def flight_timeline_utc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeline.flight_timeline_utc(_flights(spark, data_dir), read_table(spark, data_dir, "airport_time_zones"))
+    return timeline.flight_timeline_utc(_flights(spark, data_dir), _zones(spark, data_dir))
+
+
+# Aircraft legs
+
+def aircraft_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rotations.aircraft_delay_chains(_legs(spark, data_dir))
+
+
+def peak_aircraft_on_ground(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rotations.peak_aircraft_on_ground(_legs(spark, data_dir), _zones(spark, data_dir))
+
+
+def conflicting_tail_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rotations.conflicting_tail_numbers(_flights(spark, data_dir), _zones(spark, data_dir))
+
+
+def missed_connections_by_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+    return connections.missed_connections_by_hub(_legs(spark, data_dir))
+
+
+def airport_disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return disruptions.airport_disruption_episodes(_legs(spark, data_dir), _zones(spark, data_dir))
 
 
 # Quality and sketches

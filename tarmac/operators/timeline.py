@@ -2,12 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from zoneinfo import available_timezones
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.common import broadcast_if_bounded
 
 
+# Listed names that Java's time zone rules lack; the first and last stand for no place anyway.
+NAMES_WITHOUT_RULES = {"Factory", "ROC", "localtime"}
+
+
+def known_zones(time_zones: DataFrame, airport: str = "airport") -> DataFrame:
+    """(airport, time_zone) of the airports whose zone has an IANA name; offsets and other text are no names.
+
+    Broadcast when few enough.
+    """
+    named = time_zones.where(F.col("time_zone").isin(sorted(available_timezones() - NAMES_WITHOUT_RULES)))
+    return broadcast_if_bounded(named.select(F.col("iata").alias(airport), "time_zone"), probe=time_zones)
+
+
+def local_date(instant: Column, zone: Column) -> Column:
+    """The date that clocks in ``zone`` show at an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.from_utc_timestamp(instant, zone)) / 86400).cast("int"))
+
+
+def start_of_date(date: Column, zone: Column) -> Column:
+    """The instant at which a date begins in ``zone``."""
+    return F.timestamp_seconds(F.unix_timestamp(F.convert_timezone(zone, F.lit("UTC"), date.cast("timestamp_ntz"))))
+
+
 def flight_timeline_utc(flights: DataFrame, time_zones: DataFrame) -> DataFrame:
     """Each flight with its scheduled and actual departure and arrival as instants.
 
@@ -18,7 +43,7 @@ def flight_timeline_utc(flights: DataFrame, time_zones: DataFrame) -> DataFrame:
     midnight and time zones.  An instant is null when something it needs is
     missing or no valid time.  The session's time zone plays no part.
     """
-    zones = broadcast_if_bounded(time_zones.select(F.col("iata").alias("origin"), "time_zone"), probe=time_zones)
+    zones = known_zones(time_zones, "origin")
     clock = F.when(F.col("crs_dep_time") >= 0, F.col("crs_dep_time"))
     local = F.try_make_timestamp_ntz(F.col("year"), F.col("month"), F.col("day_of_month"),
                                      F.floor(clock / 100).cast("int") % 24, clock % 100, F.lit(0))

@@ -24,9 +24,10 @@ def test_instants(spark, session_zone):
             (4, 2008, 7, 1, 2400, 0, None, 0, "AAA"),     # midnight at the start of the date
             (5, 2008, 2, 30, 900, 0, 60, 0, "AAA"), (6, 2008, 2, 1, 1275, 0, 60, 0, "AAA"),
             (7, 2008, 2, 1, -5, 0, 60, 0, "AAA"), (8, 2008, 2, 1, 900, 0, 60, 0, "BBB"),
-            (9, 2008, None, 1, 900, 0, 60, 0, "AAA"), (10, 2008, 2, 1, 900, 0, 60, 0, None)]
+            (9, 2008, None, 1, 900, 0, 60, 0, "AAA"), (10, 2008, 2, 1, 900, 0, 60, 0, None),
+            (11, 2008, 2, 1, 900, 0, 60, 0, "DDD"), (12, 2008, 2, 1, 900, 0, 60, 0, "EEE"), (13, 2008, 2, 1, 900, 0, 60, 0, "FFF")]
     flights = spark.createDataFrame([(*r, "XX", "T1", "CCC") for r in rows], SCHEMA)
-    zones = spark.createDataFrame([("AAA", "America/Chicago"), ("BBB", None)], "iata string, time_zone string")
+    zones = spark.createDataFrame([("AAA", "America/Chicago"), ("BBB", None), ("DDD", "NA"), ("EEE", ""), ("FFF", "+05:00")], "iata string, time_zone string")
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", session_zone)
     try:
@@ -38,4 +39,4 @@ def test_instants(spark, session_zone):
     assert got[2][0] == _utc(2008, 3, 9, 8, 30)
     assert got[3] == (_utc(2007, 11, 4, 6, 30), None, _utc(2007, 11, 4, 7, 30), _utc(2007, 11, 4, 7, 35))
     assert got[4] == (_utc(2008, 7, 1, 5), _utc(2008, 7, 1, 5), None, None)
-    assert all(got[n] == (None,) * 4 for n in range(5, 11))
+    assert all(got[n] == (None,) * 4 for n in range(5, 14))
