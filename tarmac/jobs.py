@@ -26,7 +26,7 @@ from tarmac.operators import (
     traffic,
     weather,
 )
-from tarmac.plans import batch, exports, merge, reports, summaries
+from tarmac.plans import batch, exports, merge, reports, summaries, versions
 from tarmac.session import new_work_path
 from tarmac.sources import landing, registry
 from tarmac.sources.tables import read_table
@@ -415,6 +415,14 @@ def upsert_flight_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
                                            new_work_path(spark, "flight-history"))
 
 
+def flight_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.flight_version_history(_flights(spark, data_dir), _lines(spark, data_dir), new_work_path(spark, "flight-versions"))
+
+
+def monthly_figure_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.monthly_figure_revisions(flight_version_history(spark, data_dir), _lines(spark, data_dir))
+
+
 def refresh_rankings_after_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores summaries of the history, merges the landed lines, and refreshes the summaries by the difference."""
     base = new_work_path(spark, "ranking-refresh")

@@ -13,7 +13,7 @@ MODULES = [
     "tarmac.operators.quality", "tarmac.operators.network", "tarmac.sources.landing",
     "tarmac.sources.registry", "tarmac.plans.batch", "tarmac.plans.merge", "tarmac.plans.summaries",
     "tarmac.plans.exports", "tarmac.operators.rotations", "tarmac.operators.connections",
-    "tarmac.operators.disruptions",
+    "tarmac.operators.disruptions", "tarmac.plans.versions",
 ]
 
 
