@@ -24,6 +24,7 @@ from tarmac.operators import (
     sketches,
     timeline,
     traffic,
+    trends,
     weather,
 )
 from tarmac.plans import batch, exports, merge, reports, summaries, versions
@@ -135,6 +136,14 @@ def state_traffic_by_month_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.state_traffic_by_month_all(_flights(spark, data_dir), _airports(spark, data_dir))
 
 
+def airport_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.airport_traffic_forecast(_flights(spark, data_dir))
+
+
+def hub_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.hub_turning_points(_flights(spark, data_dir))
+
+
 # Delays
 
 def delay_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
