@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import (
     carriers,
+    comparisons,
     connections,
     delays,
     disruptions,
@@ -361,6 +362,22 @@ def approx_delay_quantiles_by_carrier(spark: SparkSession, data_dir: str) -> Dat
     return sketches.approx_delay_quantiles_by_carrier(_flights(spark, data_dir))
 
 
+def rolling_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the delay distributions per carrier and date, then reads the percentiles of rolling years from them."""
+    stored = sketches.store_delay_distributions(_flights(spark, data_dir), new_work_path(spark, "delay-distributions"))
+    return sketches.rolling_delay_percentiles(stored)
+
+
+# Comparisons
+
+def carrier_ranking_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.carrier_ranking_confidence(_flights(spark, data_dir))
+
+
+def plane_age_delay_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.plane_age_delay_adjusted(_flights(spark, data_dir), _planes(spark, data_dir))
+
+
 # Route network
 
 def airport_hub_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

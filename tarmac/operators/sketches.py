@@ -14,6 +14,10 @@ from tarmac.functions.columns import is_known_tail
 # Accuracy of the quantile sketch: rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
+# Size of a stored distribution: at 1000, ranks are off by less than half a percent in 99 of 100 cases.
+DISTRIBUTION_SIZE = 1000
+PERIOD_MONTHS = 12
+
 
 def approx_distinct_tails_by_origin_year(flights: DataFrame) -> DataFrame:
     """(origin, year, distinct_tails): distinct aircraft departing each airport each year.
@@ -43,3 +47,32 @@ def approx_delay_quantiles_by_carrier(flights: DataFrame,
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("carrier", "n", F.col("_q")[0].cast("int").alias("p50"),
                     F.col("_q")[1].cast("int").alias("p90")))
+
+
+def store_delay_distributions(flights: DataFrame, path: str) -> DataFrame:
+    """Store the departure delays of each carrier and flight date as a quantile sketch; return them.
+
+    A sketch holds a few thousand values however many flights it stands for, and
+    sketches merge, so any period's percentiles follow without the flights.
+    """
+    (flights.where("carrier IS NOT NULL AND dep_delay IS NOT NULL").where(F.col("month").between(1, 12))
+     .groupBy("carrier", "year", "month", "day_of_month")
+     .agg(F.kll_sketch_agg_bigint(F.col("dep_delay").cast("bigint"), DISTRIBUTION_SIZE).alias("delays"))
+     .write.mode("overwrite").parquet(path))
+    return flights.sparkSession.read.parquet(path)
+
+
+def rolling_delay_percentiles(distributions: DataFrame) -> DataFrame:
+    """(carrier, year, month, flights, p50, p90) over each month and the eleven before it.
+
+    Reads stored distributions only.  They are merged by month first, then a
+    month's merged sketch goes to the periods of the carrier that hold it.
+    """
+    number = F.col("year") * 12 + F.col("month") - 1
+    monthly = distributions.groupBy("carrier", number.alias("number")).agg(F.kll_merge_agg_bigint("delays").alias("delays"))
+    periods = monthly.withColumn("number", F.explode(F.sequence("number", F.col("number") + PERIOD_MONTHS - 1)))
+    whole = (periods.join(monthly.select("carrier", "number"), ["carrier", "number"], "left_semi")
+             .groupBy("carrier", "number").agg(F.kll_merge_agg_bigint("delays").alias("delays")))
+    p50, p90 = (F.kll_sketch_get_quantile_bigint("delays", F.lit(share)).cast("double") for share in (0.5, 0.9))
+    return whole.select("carrier", F.floor(F.col("number") / 12).cast("int").alias("year"), (F.col("number") % 12 + 1).alias("month"),
+                        F.kll_sketch_get_n_bigint("delays").alias("flights"), p50.alias("p50"), p90.alias("p90"))
