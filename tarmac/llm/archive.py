@@ -14,6 +14,7 @@ lost task leaves at most a bundle that no index row names.
 from __future__ import annotations
 
 import hashlib
+import re
 import struct
 import uuid
 from datetime import datetime, timezone
@@ -68,12 +69,15 @@ def record(page_id: int | None, url: str | None, html: str | None, digest: str,
     return "\r\n".join([*head, "", ""]).encode() + payload + b"\r\n\r\n"
 
 
+LINE_END = re.compile(b"\r\n")
+
+
 def parse_record(frame: memoryview, offset: int) -> tuple[dict[str, str], bytes]:
     """Head fields and payload of the record at ``offset`` of a decompressed frame."""
     end = offset
     lines = []
     while not lines or lines[-1]:
-        stop = end + bytes(frame[end:end + 65536]).index(b"\r\n")
+        stop = LINE_END.search(frame, end).start()
         lines.append(bytes(frame[end:stop]).decode())
         end = stop + 2
     fields = dict(line.split(": ", 1) for line in lines[1:-1])

@@ -30,6 +30,8 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_S
 # Words, and pieces of words, whose ids a Python worker remembers; it starts anew beyond that.
 REMEMBERED_WORDS = 600_000
 REMEMBERED_PAIRS = 2_000_000
+# Longer ones are encoded each time; text without blanks would fill the memory with words that never recur.
+REMEMBERED_LENGTH = 64
 
 
 def printable_bytes() -> dict[str, int]:
@@ -128,7 +130,8 @@ class PrefixEncoder:
         if len(self.pieces) >= REMEMBERED_WORDS:
             self.pieces.clear()
         found = np.array(self.encode_piece(piece.encode().decode("latin-1")), "<u4").tobytes()
-        self.pieces[piece] = found
+        if len(piece) <= REMEMBERED_LENGTH:
+            self.pieces[piece] = found
         return found
 
     def word(self, word: str) -> bytes | None:
@@ -138,7 +141,9 @@ class PrefixEncoder:
         if len(self.fits) >= REMEMBERED_PAIRS:
             self.fits.clear()
         odd = not word or word[0].isspace() or word[-1].isspace()
-        found = self.words[word] = None if odd else self.encode_plain(" " + word)
+        found = None if odd else self.encode_plain(" " + word)
+        if len(word) <= REMEMBERED_LENGTH:
+            self.words[word] = found
         return found
 
     def encode(self, text: str) -> bytes:

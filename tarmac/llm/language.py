@@ -22,7 +22,9 @@ from tarmac.llm.texts import map_texts, slices
 from tarmac.llm.viterbi import best_paths
 from tarmac.sources.tables import read_table
 
-WORD = re.compile(r"[^\W\d_]+")
+# Signs such as a half or a raised two count as word characters, but are no letters.
+NUMBER_SIGNS = "".join(char for char in map(chr, range(0x110000)) if char.isalnum() and not (char.isalpha() or char.isdecimal()))
+WORD = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
 # First code point of each stretch of letters of one script; "other" ends a stretch.
 SCRIPT_RANGES = [
     (0x0000, "latin"), (0x0250, "other"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530, "armenian"),
@@ -51,6 +53,11 @@ REMEMBERED_WORDS = 600_000
 NO_LANGUAGE = "und"
 
 
+def lower(text: str) -> str:
+    """The text in lower case, character by character; only a dotted capital I would become two."""
+    return text.replace("İ", "i").lower()
+
+
 def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Feature buckets of all words one after the other, and where each word's begin.
 
@@ -121,7 +128,7 @@ class Labeller:
 
     def label(self, texts: list[str]) -> dict[str, list]:
         """Language, share of the letters in it, and spans of each text."""
-        lowered = [text.lower() for text in texts]
+        lowered = [lower(text) for text in texts]
         words = [WORD.findall(text) for text in lowered]
         lengths = np.array([len(each) for each in words], np.int64)
         languages = self.model.languages
@@ -170,7 +177,7 @@ def fit_language_model(labelled: DataFrame, documents: int = FIT_DOCUMENTS) -> L
         for batch in slices(batches):
             rows = pd.DataFrame({"text": batch.column("text").to_pylist(), "lang": batch.column("lang").to_pylist()})
             for lang, texts in rows.groupby("lang")["text"]:
-                words = [word for text in texts for word in WORD.findall(text.lower())]
+                words = [word for text in texts for word in WORD.findall(lower(text))]
                 if words:
                     found = np.bincount(np.append(word_features(words)[0], BUCKETS + word_scripts(words)))
                     bucket = np.flatnonzero(found)

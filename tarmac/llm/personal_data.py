@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from bisect import bisect_left
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,8 @@ LOOKALIKES = dict(zip(
 # Full-width forms repeat the printable ASCII characters at a fixed distance.
 LOOKALIKES |= {chr(code + 0xFEE0): chr(code) for code in range(0x21, 0x7F)}
 LOOKALIKES |= {"﹫": "@", "․": ".", "。": ".", "\xa0": " ", "‐": "-", "‑": "-", "‒": "-", "–": "-", "−": "-"}
+# Digits of other scripts and of mathematical alphabets.
+LOOKALIKES |= {char: str(unicodedata.decimal(char)) for char in map(chr, range(0x80, 0x110000)) if char.isdecimal()}
 # Characters without width.
 LOOKALIKES |= dict.fromkeys("\xad​‌‍⁠﻿", "")
 # Spelled digits from nought to nine in English, German, French and Spanish.
@@ -48,9 +51,11 @@ BRACKETED = r"[\[({<]\s*(?:at|dot|@|\.)\s*[\])}>]"
 # The word "at" before a domain, whose dot may be in disguise too.
 SPACED_AT = r"at\s+(?=[\w-]+(?:\.[\w-]|\s*[\[({<]\s*(?:dot|\.)|\s+dot\s))"
 DISGUISE = re.compile(rf"{BRACKETED}|\s{SPACED_AT}|\bdot\b|{DIGIT_RUN}|[{''.join(map(re.escape, LOOKALIKES))}]", re.IGNORECASE)
+# All white space before a sign, taken from its beginning only: a long run of blanks is looked at once.
+SPACE_BEFORE = r"(?<!\s)\s*+"
 REWRITE = re.compile(
-    rf"(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|\s+{SPACED_AT})"
-    rf"|(?P<dot>\s*[\[({{<]\s*(?:dot|\.)\s*[\])}}>]\s*|(?<=\w)\s+dot\s+(?=\w))"
+    rf"(?P<at>{SPACE_BEFORE}[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|(?<!\s)\s++{SPACED_AT})"
+    rf"|(?P<dot>{SPACE_BEFORE}[\[({{<]\s*(?:dot|\.)\s*[\])}}>]\s*|(?<=\w)\s+dot\s+(?=\w))"
     rf"|(?P<digits>{DIGIT_RUN})", re.IGNORECASE)
 WORD = re.compile(r"\w+")
 
