@@ -333,6 +333,10 @@ def missed_connections_by_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     return connections.missed_connections_by_hub(_legs(spark, data_dir))
 
 
+def fastest_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return connections.fastest_itineraries(_legs(spark, data_dir))
+
+
 def airport_disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return disruptions.airport_disruption_episodes(_legs(spark, data_dir), _zones(spark, data_dir))
 

@@ -1,7 +1,11 @@
-"""Changing planes: connections that carriers offer at their hubs."""
+"""Changing planes: connections that carriers offer at their hubs, and journeys made of them."""
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +13,9 @@ from pyspark.sql import functions as F
 SHORTEST_WAIT, LONGEST_WAIT = 45, 180
 CHANGE_MINUTES = 30
 _MINUTE = 60_000_000
+_DAY = 1440 * _MINUTE
+# Low bits of an arrival that count the legs up to it.
+_LEG_BITS = 10
 
 
 def missed_connections_by_hub(legs: DataFrame) -> DataFrame:
@@ -44,6 +51,58 @@ def missed_connections_by_hub(legs: DataFrame) -> DataFrame:
     return counts.withColumn("failed_share", F.try_divide(F.col("cancelled") + F.col("missed"), F.col("connections") - F.col("unknown")))
 
 
+def _shortest_from_one_day(legs: pd.DataFrame) -> pd.DataFrame:
+    """Shortest journeys that begin on the first of two days, whose legs these are.
+
+    From the last departure to the first, each leg learns where it leads: to its
+    destination, and where later legs from there lead that can be reached in time.
+    An arrival and the legs up to it are one number, so the least is the earliest
+    and, of equal ones, that with the fewest legs.
+    """
+    number, airports = pd.factorize(pd.concat([legs["origin"], legs["dest"]]))
+    origin, dest = np.split(number, 2)
+    begin = int(legs["day"].iloc[0]) * _DAY
+    leaves, lands = (legs[c].to_numpy() - begin for c in ("leaves", "lands"))
+    never = np.full(len(airports), 1 << 62)
+    best = np.tile(never, (len(airports), 1))
+    # Per airport: its departures from late to early, as negative times, and where one can get from each on.
+    times, reached = [[] for _ in airports], [[never] for _ in airports]
+    for leg in np.argsort(-leaves, kind="stable").tolist():
+        start, goal = origin[leg], dest[leg]
+        onward = reached[goal][bisect_right(times[goal], -(lands[leg] + SHORTEST_WAIT * _MINUTE))] + 1
+        onward[goal] = min(onward[goal], (lands[leg] << _LEG_BITS) + 1)
+        if leaves[leg] < _DAY:
+            np.minimum(best[start], onward - (leaves[leg] << _LEG_BITS), out=best[start])
+        times[start].append(-leaves[leg])
+        reached[start].append(np.minimum(reached[start][-1], onward))
+    start, goal = np.nonzero(best >> _LEG_BITS <= _DAY)
+    found = best[start, goal]
+    return pd.DataFrame({"origin": airports[start], "dest": airports[goal], "micros": found >> _LEG_BITS,
+                         "legs": found & ((1 << _LEG_BITS) - 1)})[start != goal]
+
+
+def fastest_itineraries(legs: DataFrame) -> DataFrame:
+    """(origin, dest, minutes, legs, direct_minutes): the shortest scheduled journey between every two airports.
+
+    Changing takes 45 minutes, and a journey at most 24 hours; any carriers and
+    number of legs will do.  ``legs`` is the fewest among journeys of that
+    length, ``direct_minutes`` the shortest single leg.
+
+    A journey ends by the day after it begins, so the legs of each pair of days
+    are searched by a task of their own.
+    """
+    leaves, lands = F.unix_micros("sched_dep"), F.unix_micros("sched_arr")
+    day = F.floor(leaves / _DAY)
+    usable = (legs.where((F.col("origin") != F.col("dest")) & (lands > leaves) & (lands - leaves <= _DAY))
+              .select("origin", "dest", leaves.alias("leaves"), lands.alias("lands"), day.alias("day")).distinct())
+    direct = usable.groupBy("origin", "dest").agg((F.min(F.col("lands") - F.col("leaves")) / _MINUTE).alias("direct_minutes"))
+    found = (usable.withColumn("day", F.explode(F.array(F.col("day") - 1, "day"))).groupBy("day")
+             .applyInPandas(_shortest_from_one_day, "origin string, dest string, micros bigint, legs int")
+             .groupBy("origin", "dest").agg(F.min(F.struct("micros", "legs")).alias("best")))
+    return (found.join(direct, ["origin", "dest"], "left")
+            .select("origin", "dest", (F.col("best.micros") / _MINUTE).alias("minutes"), "best.legs", "direct_minutes"))
+
+
 # DuckDB statement over a view named flight_legs that states the result independently.
 MISSED_CONNECTIONS_BY_HUB_SQL = """WITH pairs AS (
   SELECT a.dest AS airport, a.carrier,
