@@ -34,7 +34,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.transform(F.split("text", "\n"), lambda line, n: F.struct(
         n.alias("line"), F.unhex(F.md5(line)).alias("id"), F.size(F.split(F.trim(line), r"\s+")).alias("words"),
         (F.trim(line) != "").alias("full"))), lambda line: line["full"])
-    lines = docs.select(document_key(), F.posexplode(lines).alias("at", "found")).select("key", "at", "found.*")
+    # Stored once, so that texts aren't split again for each use of their lines.
+    lines = materialize(docs.select(document_key(), F.posexplode(lines).alias("at", "found")).select("key", "at", "found.*").drop("full"))
     again = lines.groupBy("id").count().where("count > 1").select("id")
     lines = lines.join(again, "id", "left_semi").dropDuplicates(["key", "at"])
     run = F.col("at") - F.row_number().over(Window.partitionBy("key").orderBy("at"))
