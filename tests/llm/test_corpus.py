@@ -25,7 +25,8 @@ def prose(draw, size, start="w"):
 def test_archive_gives_back_every_payload(spark):
     long = "<p>é</p>" * 40
     rows = [(3, "u", long), (1, "http://a/b c\r\nd", long), (2, None, "short"), (4, "u", "short"), (5, "u", None), (6, "u", ""),
-            (7, "u", long), (7, "u", long), (None, "u", "lost")]
+            (7, "u", long), (7, "u", long), (None, "u", "lost"),
+            (8, "http://a/" + "x" * 80_000, "far")]
     folder = new_work_path(spark, "test-archive")
     write_archive(spark.createDataFrame(rows, "page_id bigint, url string, html string"), folder)
     found = sorted(archived_payloads(spark, folder).collect(), key=str)
@@ -119,6 +120,15 @@ def test_benchmark_items_copied_and_reworded(spark):
     assert {row["doc_id"]: [item["item_id"] for item in row["items"]] for row in found.collect() if row["items"]} == {100: [3], 101: [4]}
 
 
+def test_short_benchmark_items_match_nothing(spark):
+    docs = spark.createDataFrame([(1, "Paris is the capital of France", 7)], "doc_id bigint, text string, items int")
+    found = find_benchmark_items(docs, spark.createDataFrame([(1, "Paris"), (2, "is the capital")], "item_id bigint, text string"))
+    assert [row["items"] for row in found.collect()] == [[]]
+    found = find_benchmark_items(docs, spark.createDataFrame([(1, "Paris"), (2, "is the capital of France")], "item_id bigint, text string"))
+    assert [[item["item_id"] for item in row["items"]] for row in found.collect()] == [[2]]
+    assert find_benchmark_items(docs.limit(0), spark.createDataFrame([(2, "is the capital of France")], "item_id bigint, text string")).count() == 0
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(6)
     vectors = draw.normal(size=(400, 8))
