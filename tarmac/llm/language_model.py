@@ -5,7 +5,8 @@ contexts (the bytes before, across words, the word so far, and that with the wor
 it) each predict the next bit from how often it was set after them in the
 training texts.  A set of weights, chosen by how many contexts are known, mixes
 the predictions.  The weights are learned on training texts that the counts leave
-out, and go on learning within each text that is scored.
+out, and go on learning within each text that is scored.  A last table, learned
+there too, corrects mixed predictions that proved too bold or too timid.
 """
 
 from __future__ import annotations
@@ -24,15 +25,19 @@ from tarmac.sources.tables import read_table
 # The one, two, three and five bytes before, the word so far, and the word so far after the last word.
 CONTEXTS = 6
 # Each context has a table of 2**bits slots, by the size of the training texts.
-LEAST_BITS, MOST_BITS = 16, 21
+LEAST_BITS, MOST_BITS = 16, 22
 # Slots whose counts travel together.
 PART_SLOTS = 4096
 # Texts are worked on together up to about this many bytes; their weights learn after so many bytes of each.
-GROUP_BYTES, STEP_BYTES = 1 << 19, 64
+GROUP_BYTES, STEP_BYTES = 1 << 19, 128
+# A longer text is worked on in parts of about this size, each with some bytes before it as context.
+PART_BYTES, LEAD_BYTES = 1 << 14, 64
 # One in so many training texts teaches the weights and isn't counted.
 TUNING = 50
-# Predictions are stored as log odds in steps of a sixteenth.
-SCALE = 16
+# Predictions are stored as log odds in steps of a sixteenth, up to 12 either way once they are mixed.
+SCALE, MOST_ODDS = 16, 12
+# Bits that a correction learned from fewer of them is drawn towards the mixed prediction by.
+DOUBT = 30.0
 # Stands for the end of a text among the words; no word holds a blank.
 END = " "
 # The most frequent words go to every task; the counts of the others are joined.
@@ -45,85 +50,125 @@ def coded(text: str) -> bytes:
     return b" ".join(text.encode().lower().split()) + b"\n"
 
 
-def groups(texts: list[bytes]):
-    """Lists of texts of about GROUP_BYTES."""
-    start, size = 0, 0
+def parts(texts: list[bytes]):
+    """Lists of (text number, bytes, lead) of about GROUP_BYTES; the lead is context and belongs to the part before."""
+    group, size = [], 0
     for number, text in enumerate(texts):
-        size += len(text)
-        if size >= GROUP_BYTES or number + 1 == len(texts):
-            yield texts[start:number + 1]
-            start, size = number + 1, 0
-
-
-def blocks(texts: list[bytes], bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text, place, data, first slots): for every byte its text, its place there, its value, and by context
-    where the slots of its upper and of its lower four bits begin."""
-    sizes = np.array([len(text) for text in texts])
-    data = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64)
+        for start in range(0, len(text), PART_BYTES):
+            # Contexts begin with a word, so the lead does too, where one is near.
+            lead = text.find(b" ", max(0, start - LEAD_BYTES), start) + 1 or max(0, start - LEAD_BYTES) if start else 0
+            group.append((number, text[lead:start + PART_BYTES], start - lead))
+            size += len(group[-1][1])
+            if size >= GROUP_BYTES:
+                yield group
+                group, size = [], 0
+    if group:
+        yield group
+
+
+def blocks(group: list[tuple[int, bytes, int]], bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(part, place, data, first slots): for every byte its part, its place there, its value, and by context
+    where the slots of its upper and of its lower four bits begin.  Leads are left out."""
+    sizes, leads = (np.array(values) for values in zip(*((len(text), lead) for _, text, lead in group)))
+    data = np.frombuffer(b"".join(text for _, text, _ in group), np.uint8)
+    own = np.repeat(np.arange(len(group)), sizes)
     number = np.arange(len(data))
     place = number - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    before = [np.where(place >= back, np.roll(data, back), np.uint64(0)) for back in range(1, 6)]
+    wide = data.astype(np.uint64)
+    before = [np.where(place >= back, np.roll(wide, back), np.uint64(0)) for back in range(1, 6)]
     start = np.maximum.accumulate(np.where((place == 0) | (before[0] == ord(" ")), number, 0))
     # A running sum tells apart the words so far; subtracting its value at the start makes it the word's own.
-    running = np.cumsum(mix(data + ((number - start).astype(np.uint64) << np.uint64(8))), dtype=np.uint64)
+    running = np.cumsum(mix(wide + ((number - start).astype(np.uint64) << np.uint64(8))), dtype=np.uint64)
     running = np.append(np.uint64(0), running[:-1])
     word = running - running[start]
     last = np.where(place[start] > 0, word[start - 1], np.uint64(0))
     seen = [before[0]]
     for back in (1, 2):
         seen.append(seen[-1] + (before[back] << np.uint64(8 * back)))
-    seen += [seen[-1] + (before[3] << np.uint64(24)) + (before[4] << np.uint64(32)), word, word + mix(last + np.uint64(1))]
-    first = np.empty((2, len(data), CONTEXTS), np.int32)
+    seen += [seen[-1] + (before[3] << np.uint64(24)) + (before[4] << np.uint64(32)), word, word + last * np.uint64(0xD6E8FEB86659FD93)]
+    kept = np.flatnonzero(place >= leads[own])
+    upper = (wide >> np.uint64(4)) + np.uint64(1)
+    first = np.empty((2, CONTEXTS, len(kept)), np.int32)
     for context, value in enumerate(seen):
-        value = mix(value + np.uint64((context + 1) * 0x9E3779B97F4A7C1))
+        value = (value + np.uint64(context + 1)) * np.uint64(0x9E3779B97F4A7C15)
+        value ^= value >> np.uint64(29)
         for half in (0, 1):
-            first[half, :, context] = (value >> np.uint64(64 - bits + 4)).astype(np.int32) * 16 + (context << bits)
-            value = mix(value + (data >> np.uint64(4)) + np.uint64(1))
-    return np.repeat(np.arange(len(texts)), sizes), place, data.astype(np.int32), first
+            if half:
+                value = value + upper * np.uint64(0xBF58476D1CE4E5B9)
+            slot = (value * np.uint64(0x94D049BB133111EB)) >> np.uint64(64 - bits + 4)
+            first[half, context] = (slot.astype(np.int32) * 16 + (context << bits))[kept]
+    return own[kept], place[kept] - leads[own[kept]], data[kept].astype(np.int32), first
+
+
+# For each value of four bits: the slot of every bit among the block's sixteen, by the bits before it, and the bit.
+NODES = np.array([[(1 << done) + (value >> (4 - done)) for done in range(4)] for value in range(16)], np.int32).T.copy()
+BITS = np.array([[value >> (3 - done) & 1 for done in range(4)] for value in range(16)], np.int32).T.copy()
 
 
-def bit_slots(data: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(slots, bits): for the eight bits of every byte a slot for each context, and the bit."""
-    slots, bits = np.empty((8, len(data), CONTEXTS), np.int32), np.empty((8, len(data)), np.int32)
-    for step in range(8):
-        half, done = divmod(step, 4)
-        value = data & 15 if half else data >> 4
-        np.add(first[half], ((1 << done) + (value >> (4 - done)))[:, None], out=slots[step])
-        bits[step] = value >> (3 - done) & 1
-    return slots, bits
+def log_odds(counts: np.ndarray) -> np.ndarray:
+    """The prediction of each slot from how often each value of four bits followed its context."""
+    counts, odds = counts.reshape(-1, 16), np.zeros((counts.size // 16, 16))
+    for done in range(4):
+        zero, one = np.moveaxis(counts.reshape(len(counts), 1 << done, 2, -1).sum(-1), 2, 0)
+        odds[:, 1 << done:2 << done] = np.log((one + 0.2) / (zero + 0.2)) * SCALE
+    return np.clip(np.rint(odds), -127, 127).astype(np.int8).ravel()
 
 
 class MixedModel:
-    """The prediction of every slot, and the weights to begin a text with, by number of known contexts."""
+    """The prediction of every slot, the weights to begin a text with and the last correction, by number of known contexts."""
 
     def __init__(self, table: np.ndarray, bits: int) -> None:
         self.table, self.bits = table, bits
         self.weights = np.full((CONTEXTS + 1, CONTEXTS), 0.3, np.float32)
-
-    def mixed(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The logarithm of each text's probability, and the weights at its end."""
-        text, place, data, first = blocks(texts, self.bits)
-        weights = np.tile(self.weights, (len(texts), 1))
-        total = np.zeros(len(texts))
-        step = place // STEP_BYTES
+        odds = np.arange(-MOST_ODDS * SCALE, MOST_ODDS * SCALE + 1) / SCALE
+        self.plain = (1 / (1 + np.exp(-odds))).astype(np.float32)
+        self.correct(np.zeros((2, CONTEXTS + 1, len(odds))))
+
+    def correct(self, bits: np.ndarray) -> None:
+        """Set the last correction from how many bits were 0 and 1 at each number of known contexts and mixed prediction."""
+        one = (bits[1] + DOUBT * self.plain) / (bits.sum(0) + DOUBT)
+        self.logs = np.log10(np.stack([1 - one, one])).astype(np.float32)
+
+    def mixed(self, group: list[tuple[int, bytes, int]], seen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The logarithm of each part's probability, and the weights at its end.
+
+        ``seen`` is for counting the bits, as :meth:`correct` takes them.
+        """
+        own, place, data, first = blocks(group, self.bits)
+        # A row per context, a column per text and number of known contexts.
+        weights = np.tile(self.weights.T, (1, len(group)))
+        total, step, rows = np.zeros(len(group)), place // STEP_BYTES, self.table.reshape(-1, 16)
         order = np.argsort(step, kind="stable")
         for now in np.split(order, np.cumsum(np.bincount(step))[:-1]):
-            slots, bits = bit_slots(data[now], first[:, now])
-            inputs = self.table.take(slots.reshape(-1, CONTEXTS)).astype(np.float32)
-            inputs *= np.float32(1 / SCALE)
-            own, bits = np.tile(text[now], 8), bits.ravel().astype(np.float32)
-            gate = own * (CONTEXTS + 1) + sum((inputs[:, context] != 0).astype(np.int64) for context in range(CONTEXTS))
-            odds = np.clip(np.einsum("ij,ij->i", inputs, weights.take(gate, 0)), -12, 12)
-            one = 1 / (1 + np.exp(-odds))
-            total += np.bincount(own, np.log10(1 - np.abs(bits - one)), len(texts))
-            miss, often = bits - one, np.sqrt(np.maximum(np.bincount(gate, minlength=len(weights)), 1))
+            halves = np.stack([data[now] >> 4, data[now] & 15])
+            bits, size = BITS[:, halves].ravel(), halves.size
+            # Sixteen slots lie side by side, so one look into the table serves four bits.
+            nodes = (NODES[:, halves.ravel()] + np.arange(0, 16 * size, 16, dtype=np.int32)).ravel()
+            inputs = [rows.take(first[:, context, now].ravel() >> 4, 0).ravel().take(nodes) for context in range(CONTEXTS)]
+            known = np.zeros(len(bits), np.int8)
+            for each in inputs:
+                known += each != 0
+            text = np.tile(own[now], 8)
+            gate, odds = text * (CONTEXTS + 1) + known, np.zeros(len(bits), np.float32)
             for context in range(CONTEXTS):
-                weights[:, context] += 0.02 * np.bincount(gate, miss * inputs[:, context], len(weights)) / often
-        return total, weights.reshape(len(texts), CONTEXTS + 1, CONTEXTS)
+                odds += inputs[context] * weights[context].take(gate)
+            level = np.rint(np.clip(odds, -MOST_ODDS * SCALE, MOST_ODDS * SCALE)).astype(np.int32) + MOST_ODDS * SCALE
+            at = (bits * (CONTEXTS + 1) + known) * len(self.plain) + level
+            total += np.bincount(text, self.logs.take(at), len(group))
+            if seen is not None:
+                seen += np.bincount(at, minlength=seen.size).reshape(seen.shape)
+            miss = (bits - self.plain.take(level)) * np.float32(1 / SCALE)
+            rate = 0.02 / np.sqrt(np.maximum(np.bincount(gate, minlength=weights.shape[1]), 1))
+            for context in range(CONTEXTS):
+                weights[context] += rate * np.bincount(gate, miss * inputs[context], weights.shape[1])
+        return total, weights.T.reshape(len(group), CONTEXTS + 1, CONTEXTS)
 
     def log10(self, texts: list[bytes]) -> np.ndarray:
         """The logarithm of each text's probability."""
-        return np.concatenate([self.mixed(group)[0] for group in groups(texts)])
+        total = np.zeros(len(texts))
+        for group in parts(texts):
+            np.add.at(total, [number for number, _, _ in group], self.mixed(group)[0])
+        return total
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -142,31 +187,30 @@ def fit_model(docs: DataFrame) -> MixedModel:
     tuning = F.pmod(F.xxhash64("text"), F.lit(TUNING)) == 0
 
     def count(batches):
-        total = np.zeros(CONTEXTS << bits + 1, np.uint32)
+        total = np.zeros(CONTEXTS << bits, np.uint32)
         for batch in slices(batches):
-            for group in groups([coded(text) for text in batch.column("text").to_pylist()]):
+            for group in parts([coded(text) for text in batch.column("text").to_pylist()]):
                 _, _, data, first = blocks(group, bits)
-                slots, ones = bit_slots(data, first)
-                np.add.at(total, (slots * 2 + ones[:, :, None]).ravel(), np.uint32(1))
-        for part, counts in enumerate(total.reshape(-1, PART_SLOTS * 2)):
+                for half, value in enumerate((data >> 4, data & 15)):
+                    np.add.at(total, (first[half] + value).ravel(), np.uint32(1))
+        for part, counts in enumerate(total.reshape(-1, PART_SLOTS)):
             place = np.flatnonzero(counts)
             if len(place):
                 yield pa.RecordBatch.from_pydict({"part": [part], "place": [place.astype(np.uint16).tobytes()],
                                                   "counts": [counts[place].tobytes()]})
 
     def predict(batches):
-        part, total = None, np.zeros(PART_SLOTS * 2)
+        part, total = None, np.zeros(PART_SLOTS)
 
         def made():
-            odds = np.log((total[1::2] + 0.2) / (total[::2] + 0.2)) * SCALE
-            return pa.RecordBatch.from_pydict({"part": [part], "odds": [np.clip(np.rint(odds), -127, 127).astype(np.int8).tobytes()]})
+            return pa.RecordBatch.from_pydict({"part": [part], "odds": [log_odds(total).tobytes()]})
 
         for batch in batches:
             for own, place, counts in zip(*(batch.column(name) for name in ("part", "place", "counts"))):
                 if own.as_py() != part:
                     if part is not None:
                         yield made()
-                    part, total = own.as_py(), np.zeros(PART_SLOTS * 2)
+                    part, total = own.as_py(), np.zeros(PART_SLOTS)
                 total[np.frombuffer(place.as_py(), np.uint16)] += np.frombuffer(counts.as_py(), np.uint32)
         if part is not None:
             yield made()
@@ -181,16 +225,18 @@ def fit_model(docs: DataFrame) -> MixedModel:
 
     def tune(batches):
         own, size = MixedModel(shared.value.table, bits), 0
+        seen = np.zeros((2, CONTEXTS + 1, len(own.plain)), np.int64)
         for batch in slices(batches):
-            for group in groups([coded(text) for text in batch.column("text").to_pylist()]):
-                own.weights = own.mixed(group)[1].mean(0).astype(np.float32)
-                size += sum(map(len, group))
+            for group in parts([coded(text) for text in batch.column("text").to_pylist()]):
+                own.weights = own.mixed(group, seen)[1].mean(0).astype(np.float32)
+                size += sum(len(text) for _, text, _ in group)
         if size:
-            yield pa.RecordBatch.from_pydict({"size": [size], "weights": [own.weights.astype(float).ravel()]})
+            yield pa.RecordBatch.from_pydict({"size": [size], "weights": [own.weights.astype(float).ravel()], "seen": [seen.ravel()]})
 
-    tuned = docs.where(tuning).mapInArrow(tune, "size bigint, weights array<double>").toArrow().to_pandas()
+    tuned = docs.where(tuning).mapInArrow(tune, "size bigint, weights array<double>, seen array<bigint>").toArrow().to_pandas()
     if len(tuned):
         model.weights = np.average(np.stack(tuned["weights"]), 0, tuned["size"]).reshape(model.weights.shape).astype(np.float32)
+        model.correct(np.stack(tuned["seen"]).sum(0).reshape(2, CONTEXTS + 1, -1))
     return model
 
 
