@@ -123,8 +123,10 @@ def train_delay_risk_model(flights: DataFrame, model_path: str,
     rows = _risk_rows(flights).where(F.col("year") <= last_training_year)
     split = last_training_year - weighting_years
     _write_encodings(rows.where(F.col("year") <= split), f"{model_path}/encodings_early")
-    weighting = _apply_encodings(rows.where(F.col("year") > split), f"{model_path}/encodings_early")
+    # Read by the scaler and by the regression.
+    weighting = _apply_encodings(rows.where(F.col("year") > split), f"{model_path}/encodings_early").persist(StorageLevel.MEMORY_AND_DISK)
     model = _classifier().fit(weighting)
+    weighting.unpersist()
     model.write().overwrite().save(f"{model_path}/classifier")
     _write_encodings(rows, f"{model_path}/encodings")
     return model
