@@ -22,6 +22,8 @@ of merges doesn't matter, and merging the same rows twice changes nothing.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,24 +35,40 @@ from tarmac.schemas import FLIGHT_COLUMNS, FLIGHT_MATCH_KEY, FLIGHT_SCHEMA, LAND
 DELIVERY_ORDER = ["received_at", "file_name", "line_no"]
 DELIVERY_SCHEMA = T.StructType([*LANDED_FLIGHT_SCHEMA.fields, T.StructField("withdrawn", T.BooleanType())])
 VERSIONS = "version int, folder string"
+# Years that a task writes side by side; rows of further years are sorted first.
+YEARS_AT_ONCE = 40
 
 
 def init_history(flights: DataFrame, history_path: str) -> None:
-    """Store the flight history, replacing any at that path together with its deliveries.
-
-    Files are laid out by year; the rebalance hint lets adaptive execution
-    split a busy year over several tasks.
-    """
+    """Store the flight history, replacing any at that path together with its deliveries."""
     _store(flights, history_path)
     flights.sparkSession.createDataFrame([(0, "")], VERSIONS).write.mode("overwrite").parquet(f"{history_path}/versions")
 
 
+@contextmanager
+def _files_open_at_once(spark: SparkSession, files: int) -> Iterator[None]:
+    """Let each task write that many partitions side by side, so that it needn't sort its rows by partition first."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(files))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _store(flights: DataFrame, folder: str) -> None:
-    (flights.sparkSession.createDataFrame([], DELIVERY_SCHEMA)
-     .write.mode("overwrite").parquet(f"{folder}/deliveries"))
-    (flights.select(*FLIGHT_COLUMNS).hint("rebalance", "year")
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("year").parquet(f"{folder}/flights"))
+    """Store flights, in files by year, and no deliveries.
+
+    Every task writes its rows where they are: the history is neither
+    shuffled nor sorted.
+    """
+    spark = flights.sparkSession
+    spark.createDataFrame([], DELIVERY_SCHEMA).write.mode("overwrite").parquet(f"{folder}/deliveries")
+    with _files_open_at_once(spark, YEARS_AT_ONCE):
+        (flights.select(*FLIGHT_COLUMNS)
+         .write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("year").parquet(f"{folder}/flights"))
 
 
 def _latest_version(spark: SparkSession, history_path: str) -> tuple[int, str]:
@@ -65,9 +83,12 @@ def fold_deliveries(spark: SparkSession, history_path: str) -> None:
     Nothing merges into the history meanwhile.  A line that is delivered
     again later counts as a new line, so fold files once they are final.
     """
-    version, _ = _latest_version(spark, history_path)
+    version, current = _latest_version(spark, history_path)
     folder = f"version-{uuid.uuid4().hex[:12]}"
-    _store(read_history(spark, history_path), f"{history_path}/{folder}")
+    # Stored first, so that what the deliveries come to is worked out once.
+    _delivered(spark, current).write.parquet(f"{history_path}/{folder}/changes")
+    changes = spark.read.schema(FLIGHT_SCHEMA).parquet(f"{history_path}/{folder}/changes")
+    _store(_apply(_stored(spark, current), changes), f"{history_path}/{folder}")
     (spark.createDataFrame([(version + 1, folder)], VERSIONS).coalesce(1)
      .write.mode("append").parquet(f"{history_path}/versions"))
 
@@ -106,16 +127,28 @@ def _key_known() -> Column:
     return known
 
 
-def _apply(spark: SparkSession, history_path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The stored flights, the keys that deliveries replace, and the flights that they add."""
-    _, folder = _latest_version(spark, history_path)
-    stored = (spark.read.parquet(f"{folder}/flights")
-              .select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FLIGHT_SCHEMA.fields]))
+def _stored(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored flights, without deliveries."""
+    return (spark.read.parquet(f"{folder}/flights")
+            .select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FLIGHT_SCHEMA.fields]))
+
+
+def _delivered(spark: SparkSession, folder: str) -> DataFrame:
+    """The flights that all deliveries come to: one per match key, and those with a null in the key."""
     delivered = spark.read.schema(DELIVERY_SCHEMA).parquet(f"{folder}/deliveries")
     current = _latest_per(delivered, ["file_name", "line_no"]).where(~F.col("withdrawn"))
     winners = _latest_per(current.where(_key_known()), FLIGHT_MATCH_KEY)
-    added = winners.select(*FLIGHT_COLUMNS).unionByName(current.where(~_key_known()).select(*FLIGHT_COLUMNS))
-    return stored, broadcast_if_bounded(winners.select(*FLIGHT_MATCH_KEY)), added
+    return winners.select(*FLIGHT_COLUMNS).unionByName(current.where(~_key_known()).select(*FLIGHT_COLUMNS))
+
+
+def _replaced_keys(delivered: DataFrame) -> DataFrame:
+    return broadcast_if_bounded(delivered.where(_key_known()).select(*FLIGHT_MATCH_KEY))
+
+
+def _apply(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The stored flights that no delivered one replaces, and the delivered ones."""
+    kept = stored.join(_replaced_keys(delivered), FLIGHT_MATCH_KEY, "left_anti")
+    return kept.select(*FLIGHT_COLUMNS).unionByName(delivered)
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
@@ -125,15 +158,17 @@ def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     when few enough, so the history streams through its scan; beyond that
     bound both sides shuffle on the key.
     """
-    stored, replaced, added = _apply(spark, history_path)
-    return stored.join(replaced, FLIGHT_MATCH_KEY, "left_anti").select(*FLIGHT_COLUMNS).unionByName(added)
+    _, folder = _latest_version(spark, history_path)
+    return _apply(_stored(spark, folder), _delivered(spark, folder))
 
 
 def changes_since_stored(spark: SparkSession, history_path: str) -> DataFrame:
     """What deliveries change about the stored history: flights with ``sign`` 1 if added, -1 if replaced."""
-    stored, replaced, added = _apply(spark, history_path)
-    return (stored.join(replaced, FLIGHT_MATCH_KEY, "left_semi").select(*FLIGHT_COLUMNS, F.lit(-1).alias("sign"))
-            .unionByName(added.withColumn("sign", F.lit(1))))
+    _, folder = _latest_version(spark, history_path)
+    delivered = _delivered(spark, folder)
+    return (_stored(spark, folder).join(_replaced_keys(delivered), FLIGHT_MATCH_KEY, "left_semi")
+            .select(*FLIGHT_COLUMNS, F.lit(-1).alias("sign"))
+            .unionByName(delivered.withColumn("sign", F.lit(1))))
 
 
 def upsert_flight_corrections(flights: DataFrame, landed: DataFrame, history_path: str) -> DataFrame:

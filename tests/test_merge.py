@@ -136,3 +136,14 @@ def test_refreshed_summaries_equal_new_ones_and_stay_when_repeated(spark, data_r
     store_summaries(read_history(spark, f"{scratch}/history"), planes, airports, f"{scratch}/anew")
     anew = {name: sorted(map(tuple, table.collect()), key=str) for name, table in read_summaries(spark, f"{scratch}/anew").items()}
     assert tables == [anew, anew]
+
+
+def test_storing_a_history_shuffles_nothing(spark, scratch):
+    rows = [flight(1, n, 5) | {"year": 1987 + n % 22} for n in range(100)]
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    init_history(as_df(spark, rows, FLIGHT_SCHEMA).coalesce(2), scratch)
+    assert spark.conf.get(setting) == before
+    # Shuffled by year, a year's few rows would lie in one file; both tasks write their own.
+    assert len(glob.glob(f"{scratch}/flights/year=1990/*.parquet")) == 2
+    assert read_history(spark, scratch).count() == 100
