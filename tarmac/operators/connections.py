@@ -16,6 +16,8 @@ _MINUTE = 60_000_000
 _DAY = 1440 * _MINUTE
 # Low bits of an arrival that count the legs up to it.
 _LEG_BITS = 10
+# Arrivals that a search holds at once, of eight bytes each.
+MOST_ARRIVALS = 1 << 25
 
 
 def missed_connections_by_hub(legs: DataFrame) -> DataFrame:
@@ -52,33 +54,47 @@ def missed_connections_by_hub(legs: DataFrame) -> DataFrame:
 
 
 def _shortest_from_one_day(legs: pd.DataFrame) -> pd.DataFrame:
-    """Shortest journeys that begin on the first of two days, whose legs these are.
+    """Shortest journeys that begin on the first of two days, whose legs these are; length and legs are one number.
 
     From the last departure to the first, each leg learns where it leads: to its
     destination, and where later legs from there lead that can be reached in time.
     An arrival and the legs up to it are one number, so the least is the earliest
-    and, of equal ones, that with the fewest legs.
+    and, of equal ones, that with the fewest legs.  What can be reached is kept for
+    every time of departure, so of many legs only some destinations are searched at a time.
     """
     number, airports = pd.factorize(pd.concat([legs["origin"], legs["dest"]]))
     origin, dest = np.split(number, 2)
     begin = int(legs["day"].iloc[0]) * _DAY
     leaves, lands = (legs[c].to_numpy() - begin for c in ("leaves", "lands"))
-    never = np.full(len(airports), 1 << 62)
-    best = np.tile(never, (len(airports), 1))
-    # Per airport: its departures from late to early, as negative times, and where one can get from each on.
-    times, reached = [[] for _ in airports], [[never] for _ in airports]
-    for leg in np.argsort(-leaves, kind="stable").tolist():
-        start, goal = origin[leg], dest[leg]
-        onward = reached[goal][bisect_right(times[goal], -(lands[leg] + SHORTEST_WAIT * _MINUTE))] + 1
-        onward[goal] = min(onward[goal], (lands[leg] << _LEG_BITS) + 1)
-        if leaves[leg] < _DAY:
-            np.minimum(best[start], onward - (leaves[leg] << _LEG_BITS), out=best[start])
-        times[start].append(-leaves[leg])
-        reached[start].append(np.minimum(reached[start][-1], onward))
+    order = np.argsort(-leaves, kind="stable")
+    legs_by_departure = list(zip(*(values[order].tolist() for values in (origin, dest, leaves, lands))))
+    departures = len(legs[["origin", "leaves"]].drop_duplicates()) + len(airports)
+    width = max(1, MOST_ARRIVALS // departures)
+    found = [_arrivals(legs_by_departure, len(airports), first, min(first + width, len(airports)))
+             for first in range(0, len(airports), width)]
+    start, goal, best = (np.concatenate(values) for values in zip(*found))
+    return pd.DataFrame({"origin": airports[start], "dest": airports[goal], "best": best})[start != goal]
+
+
+def _arrivals(legs: list[tuple[int, int, int, int]], airports: int, first: int, stop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(origin, dest, length and legs) of the shortest journeys to the destinations from ``first`` to before ``stop``."""
+    never = np.full(stop - first, 1 << 62)
+    best = np.tile(never, (airports, 1))
+    # Per airport: its times of departure from late to early, as negative numbers, and where one can get from each on.
+    times, reached = [[] for _ in range(airports)], [[never] for _ in range(airports)]
+    for start, goal, leaves, lands in legs:
+        onward = reached[goal][bisect_right(times[goal], -(lands + SHORTEST_WAIT * _MINUTE))] + 1
+        if first <= goal < stop:
+            onward[goal - first] = min(onward[goal - first], (lands << _LEG_BITS) + 1)
+        if leaves < _DAY:
+            np.minimum(best[start], onward - (leaves << _LEG_BITS), out=best[start])
+        if times[start] and times[start][-1] == -leaves:
+            np.minimum(reached[start][-1], onward, out=reached[start][-1])
+        else:
+            times[start].append(-leaves)
+            reached[start].append(np.minimum(reached[start][-1], onward))
     start, goal = np.nonzero(best >> _LEG_BITS <= _DAY)
-    found = best[start, goal]
-    return pd.DataFrame({"origin": airports[start], "dest": airports[goal], "micros": found >> _LEG_BITS,
-                         "legs": found & ((1 << _LEG_BITS) - 1)})[start != goal]
+    return start, goal + first, best[start, goal]
 
 
 def fastest_itineraries(legs: DataFrame) -> DataFrame:
@@ -89,18 +105,20 @@ def fastest_itineraries(legs: DataFrame) -> DataFrame:
     length, ``direct_minutes`` the shortest single leg.
 
     A journey ends by the day after it begins, so the legs of each pair of days
-    are searched by a task of their own.
+    are searched by a task of their own.  Of legs that leave at one time for one
+    airport, the first to land is enough.
     """
     leaves, lands = F.unix_micros("sched_dep"), F.unix_micros("sched_arr")
     day = F.floor(leaves / _DAY)
     usable = (legs.where((F.col("origin") != F.col("dest")) & (lands > leaves) & (lands - leaves <= _DAY))
-              .select("origin", "dest", leaves.alias("leaves"), lands.alias("lands"), day.alias("day")).distinct())
+              .groupBy("origin", "dest", leaves.alias("leaves"), day.alias("day")).agg(F.min(lands).alias("lands")))
     direct = usable.groupBy("origin", "dest").agg((F.min(F.col("lands") - F.col("leaves")) / _MINUTE).alias("direct_minutes"))
     found = (usable.withColumn("day", F.explode(F.array(F.col("day") - 1, "day"))).groupBy("day")
-             .applyInPandas(_shortest_from_one_day, "origin string, dest string, micros bigint, legs int")
-             .groupBy("origin", "dest").agg(F.min(F.struct("micros", "legs")).alias("best")))
+             .applyInPandas(_shortest_from_one_day, "origin string, dest string, best bigint")
+             .groupBy("origin", "dest").agg(F.min("best").alias("best")))
     return (found.join(direct, ["origin", "dest"], "left")
-            .select("origin", "dest", (F.col("best.micros") / _MINUTE).alias("minutes"), "best.legs", "direct_minutes"))
+            .select("origin", "dest", (F.shiftright("best", _LEG_BITS) / _MINUTE).alias("minutes"),
+                    F.col("best").bitwiseAND((1 << _LEG_BITS) - 1).cast("int").alias("legs"), "direct_minutes"))
 
 
 # DuckDB statement over a view named flight_legs that states the result independently.

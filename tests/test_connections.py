@@ -1,10 +1,13 @@
 """Journeys between airports against a search through all of them, on made-up legs."""
 
 import random
+import tracemalloc
 from datetime import datetime, timedelta, timezone
 
+import pandas as pd
 import pytest
 
+from tarmac.operators import connections
 from tarmac.operators.connections import fastest_itineraries
 
 LEGS = "leg_id bigint, origin string, dest string, sched_dep timestamp, sched_arr timestamp, cancelled int"
@@ -41,3 +44,22 @@ def test_journeys_equal_all_ways(spark, seed):
     assert {key: (row.minutes, row.legs) for key, row in found.items()} == expected
     direct = {key: min((b - a for o, d, a, b in legs if (o, d) == key), default=None) for key in expected}
     assert {key: row.direct_minutes for key, row in found.items()} == direct
+
+
+def test_search_holds_few_arrivals_at_once(monkeypatch):
+    draw, rows = random.Random(5), []
+    for _ in range(4000):
+        origin, dest = draw.sample([f"A{n:03}" for n in range(200)], 2)
+        leaves = draw.randrange(2880) * 60_000_000
+        rows.append((origin, dest, leaves, leaves + draw.randrange(30, 300) * 60_000_000, 0))
+    legs = pd.DataFrame(rows, columns=["origin", "dest", "leaves", "lands", "day"])
+    key = ["origin", "dest"]
+    whole = connections._shortest_from_one_day(legs).sort_values(key, ignore_index=True)
+    monkeypatch.setattr(connections, "MOST_ARRIVALS", 20_000)
+    tracemalloc.start()
+    in_parts = connections._shortest_from_one_day(legs).sort_values(key, ignore_index=True)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    pd.testing.assert_frame_equal(in_parts, whole)
+    # All arrivals at once are 4,000 times 200 numbers and take 9 to 11 MB.
+    assert peak < 7_000_000
