@@ -107,24 +107,34 @@ def peak_aircraft_on_ground(legs: DataFrame, time_zones: DataFrame, slice_days:
                  (F.sum("micros") / (60.0 * _MINUTE)).alias("aircraft_hours")))
 
 
+def _row_hash(columns: list[str], seed: int) -> Column:
+    """64 bits for a row; hashes skip nulls, so where these are is hashed too."""
+    return F.xxhash64(F.lit(seed), F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in columns]), *columns)
+
+
 def conflicting_tail_numbers(flights: DataFrame, time_zones: DataFrame, slice_days: int = 4 * SLICE_DAYS) -> DataFrame:
     """(tail_num, flights, conflicting, conflict_share): registrations reported in the air twice at once.
 
-    Equal rows count once.  In order of departure, a flight overlaps another
+    Equal rows count once; they are told by 128 bits of hashes, so that no task
+    holds whole rows.  In order of departure, a flight overlaps another
     one exactly if one before is still under way or the next one leaves before
     it lands; one that leaves as the other lands doesn't.
     """
-    flown = flights.where(is_known_tail("tail_num") & (F.col("cancelled") == 0) & (F.col("diverted") == 0)).distinct()
-    spans = (flight_timeline_utc(flown, time_zones).select("tail_num", "act_dep_utc", "act_arr_utc")
-             .where("act_arr_utc > act_dep_utc").withColumn("slice", _slice("act_dep_utc", slice_days)))
+    flown = flights.where(is_known_tail("tail_num") & (F.col("cancelled") == 0) & (F.col("diverted") == 0))
+    flown = flown.withColumns({f"row_{seed}": _row_hash(flights.columns, seed) for seed in (1, 2)})
+    spans = (flight_timeline_utc(flown, time_zones, "row_1", "row_2").select("tail_num", "act_dep_utc", "act_arr_utc", "row_1", "row_2")
+             .where("act_arr_utc > act_dep_utc").distinct().drop("row_1", "row_2")
+             .withColumn("slice", _slice("act_dep_utc", slice_days)))
     around = (spans.groupBy("tail_num", "slice").agg(F.min("act_dep_utc").alias("first"), F.max("act_arr_utc").alias("last"))
               .select("tail_num", "slice", F.lead("first").over(_slices()).alias("first_after"),
                       F.max("last").over(_slices().rowsBetween(Window.unboundedPreceding, -1)).alias("last_before")))
     order = Window.partitionBy("tail_num", "slice").orderBy("act_dep_utc", "act_arr_utc")
-    landed = F.greatest(F.max("act_arr_utc").over(order.rowsBetween(Window.unboundedPreceding, -1)), "last_before")
-    leaves = F.coalesce(F.lead("act_dep_utc").over(order), "first_after")
+    # Before the join, so that it can use the windows' order.
+    own = spans.withColumns({"landed": F.max("act_arr_utc").over(order.rowsBetween(Window.unboundedPreceding, -1)),
+                             "leaves": F.lead("act_dep_utc").over(order)})
+    landed, leaves = F.greatest("landed", "last_before"), F.coalesce("leaves", "first_after")
     overlaps = F.coalesce(landed > F.col("act_dep_utc"), F.lit(False)) | F.coalesce(leaves < F.col("act_arr_utc"), F.lit(False))
-    return (spans.join(around, ["tail_num", "slice"]).select("tail_num", overlaps.alias("overlaps"))
+    return (own.join(around, ["tail_num", "slice"]).select("tail_num", overlaps.alias("overlaps"))
             .groupBy("tail_num").agg(F.count(F.lit(1)).alias("flights"), F.count_if("overlaps").alias("conflicting"))
             .withColumn("conflict_share", F.col("conflicting") / F.col("flights")))
 

@@ -33,7 +33,7 @@ def start_of_date(date: Column, zone: Column) -> Column:
     return F.timestamp_seconds(F.unix_timestamp(F.convert_timezone(zone, F.lit("UTC"), date.cast("timestamp_ntz"))))
 
 
-def flight_timeline_utc(flights: DataFrame, time_zones: DataFrame) -> DataFrame:
+def flight_timeline_utc(flights: DataFrame, time_zones: DataFrame, *keep: str) -> DataFrame:
     """Each flight with its scheduled and actual departure and arrival as instants.
 
     The scheduled departure is read as local time at the origin, with that
@@ -41,7 +41,8 @@ def flight_timeline_utc(flights: DataFrame, time_zones: DataFrame) -> DataFrame:
     by the skipped length, one that occurs twice means the earlier.  The other
     three follow from it by delays and the scheduled duration, so they cross
     midnight and time zones.  An instant is null when something it needs is
-    missing or no valid time.  The session's time zone plays no part.
+    missing or no valid time.  The session's time zone plays no part.  ``keep``
+    columns are carried along.
     """
     zones = known_zones(time_zones, "origin")
     clock = F.when(F.col("crs_dep_time") >= 0, F.col("crs_dep_time"))
@@ -54,4 +55,4 @@ def flight_timeline_utc(flights: DataFrame, time_zones: DataFrame) -> DataFrame:
                     F.timestamp_seconds("departure").alias("sched_dep_utc"),
                     F.timestamp_seconds(F.col("departure") + F.col("dep_delay") * 60).alias("act_dep_utc"),
                     F.timestamp_seconds(arrival).alias("sched_arr_utc"),
-                    F.timestamp_seconds(arrival + F.col("arr_delay") * 60).alias("act_arr_utc")))
+                    F.timestamp_seconds(arrival + F.col("arr_delay") * 60).alias("act_arr_utc"), *keep))

@@ -61,6 +61,19 @@ def test_conflicts_equal_brute_force(spark):
         assert found == expected
 
 
+def test_flights_that_differ_by_where_a_null_is_conflict(spark):
+    values = dict.fromkeys(FLIGHT_COLUMNS) | {
+        "year": 2008, "month": 3, "day_of_month": 1, "crs_dep_time": 900, "dep_delay": 0, "crs_elapsed_time": 60, "arr_delay": 0,
+        "tail_num": "N1", "origin": "AAA", "flight_num": 1, "cancelled": 0, "diverted": 0}
+    rows = [tuple((values | more)[c] for c in FLIGHT_COLUMNS) for more in ({"taxi_in": 7}, {"taxi_out": 7}, {"taxi_out": 7})]
+    zones = spark.createDataFrame([("AAA", "UTC")], "iata string, time_zone string")
+    found = conflicting_tail_numbers(spark.createDataFrame(rows, FLIGHT_SCHEMA), zones)
+    assert [tuple(row) for row in found.collect()] == [("N1", 2, 2, 1.0)]
+    # Copies are found by hashes: no aggregation has the whole rows as its key.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert all("security_delay" not in line for line in plan.splitlines() if "Aggregate [" in line)
+
+
 def test_episodes_end_at_dates_without_legs(spark):
     def leg(number, day, hour, cancelled):
         at = datetime(2008, 3, day, hour, tzinfo=timezone.utc)
