@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.operators.common import broadcast_if_bounded
+from tarmac.operators.common import MAX_BROADCAST_ROWS
 from tarmac.schemas import FLIGHT_COLUMNS, FLIGHT_MATCH_KEY, FLIGHT_SCHEMA, LANDED_FLIGHT_SCHEMA
 
 DELIVERY_ORDER = ["received_at", "file_name", "line_no"]
@@ -37,6 +37,8 @@ DELIVERY_SCHEMA = T.StructType([*LANDED_FLIGHT_SCHEMA.fields, T.StructField("wit
 VERSIONS = "version int, folder string"
 # Years that a task writes side by side; rows of further years are sorted first.
 YEARS_AT_ONCE = 40
+# Size of the bitmap of delivered keys: 32 MB.
+KEY_BITS = 1 << 28
 
 
 def init_history(flights: DataFrame, history_path: str) -> None:
@@ -141,22 +143,40 @@ def _delivered(spark: SparkSession, folder: str) -> DataFrame:
     return winners.select(*FLIGHT_COLUMNS).unionByName(current.where(~_key_known()).select(*FLIGHT_COLUMNS))
 
 
-def _replaced_keys(delivered: DataFrame) -> DataFrame:
-    return broadcast_if_bounded(delivered.where(_key_known()).select(*FLIGHT_MATCH_KEY))
+def _by_key(stored: DataFrame, delivered: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The delivered match keys, the stored flights that may have one of them, and those that surely don't.
+
+    Few keys are broadcast, and all stored flights may have one.  Of more keys,
+    a bitmap of their hashes is broadcast, which has a fixed size: stored
+    flights whose bit isn't set need no shuffle to be told apart.
+    """
+    keys = delivered.where(_key_known()).select(*FLIGHT_MATCH_KEY)
+    if keys.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+        return F.broadcast(keys), stored, None
+    place = 1 + F.pmod(F.xxhash64(*FLIGHT_MATCH_KEY), F.lit(KEY_BITS))
+    bitmaps = (keys.groupBy(F.bitmap_bucket_number(place).alias("_bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits")))
+    position = F.bitmap_bit_position(place).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.coalesce(F.floor(byte / F.pow(F.lit(2), position % 8)) % 2 == 1, F.lit(False))
+    marked = (stored.withColumn("_bucket", F.bitmap_bucket_number(place))
+              .join(F.broadcast(bitmaps), "_bucket", "left").withColumn("_set", is_set))
+    return keys, marked.where("_set").select(*FLIGHT_COLUMNS), marked.where("NOT _set").select(*FLIGHT_COLUMNS)
 
 
 def _apply(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The stored flights that no delivered one replaces, and the delivered ones."""
-    kept = stored.join(_replaced_keys(delivered), FLIGHT_MATCH_KEY, "left_anti")
-    return kept.select(*FLIGHT_COLUMNS).unionByName(delivered)
+    keys, doubtful, untouched = _by_key(stored, delivered)
+    kept = doubtful.join(keys, FLIGHT_MATCH_KEY, "left_anti").select(*FLIGHT_COLUMNS)
+    return (kept if untouched is None else untouched.unionByName(kept)).unionByName(delivered)
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     """The history with all deliveries applied, as the 29 flight columns.
 
-    Only delivered rows are shuffled.  The keys they replace are broadcast
-    when few enough, so the history streams through its scan; beyond that
-    bound both sides shuffle on the key.
+    The history streams through its scan.  Only delivered rows are shuffled,
+    and where these are too many to broadcast their keys, the stored rows that
+    they may replace.
     """
     _, folder = _latest_version(spark, history_path)
     return _apply(_stored(spark, folder), _delivered(spark, folder))
@@ -166,7 +186,8 @@ def changes_since_stored(spark: SparkSession, history_path: str) -> DataFrame:
     """What deliveries change about the stored history: flights with ``sign`` 1 if added, -1 if replaced."""
     _, folder = _latest_version(spark, history_path)
     delivered = _delivered(spark, folder)
-    return (_stored(spark, folder).join(_replaced_keys(delivered), FLIGHT_MATCH_KEY, "left_semi")
+    keys, doubtful, _ = _by_key(_stored(spark, folder), delivered)
+    return (doubtful.join(keys, FLIGHT_MATCH_KEY, "left_semi")
             .select(*FLIGHT_COLUMNS, F.lit(-1).alias("sign"))
             .unionByName(delivered.withColumn("sign", F.lit(1))))
 

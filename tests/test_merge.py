@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac.plans import merge
 from tarmac.plans.merge import changes_since_stored, fold_deliveries, init_history, merge_into_history, read_history
 from tarmac.plans.summaries import read_summaries, refresh_summaries, store_summaries
 from tarmac.schemas import FLIGHT_COLUMNS, FLIGHT_SCHEMA, LANDED_FLIGHT_SCHEMA
@@ -138,6 +139,30 @@ def test_refreshed_summaries_equal_new_ones_and_stay_when_repeated(spark, data_r
     assert tables == [anew, anew]
 
 
+def test_many_deliveries_leave_the_stored_history_where_it_is(spark, scratch, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_ROWS", 5)
+    monkeypatch.setattr(merge, "KEY_BITS", 1 << 17)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        history = [flight(1 + n % 28, n, 5) for n in range(3000)] + [flight(3, 30, 9, origin=None)] * 2
+        init_history(as_df(spark, history, FLIGHT_SCHEMA), scratch)
+        source = [landed(datetime(2008, 8, 1), "a", n, day=1 + n % 28, flight_num=n, arr_delay=50) for n in range(0, 4000, 10)]
+        merge_into_history(scratch, as_df(spark, source, LANDED_FLIGHT_SCHEMA))
+        expected = sorted([(n, 50 if n % 10 == 0 else 5) for n in range(3000)] + [(n, 50) for n in range(3000, 4000, 10)] + [(30, 9)] * 2)
+        read = lambda: read_history(spark, scratch)
+        assert sorted((r.flight_num, r.arr_delay) for r in read().collect()) == expected
+        changes = changes_since_stored(spark, scratch).groupBy("sign").count().collect()
+        assert {r.sign: r["count"] for r in changes} == {1: 400, -1: 300}
+        # Flights that no delivery can replace reach the result without an exchange.
+        keys, doubtful, untouched = merge._by_key(merge._stored(spark, scratch), merge._delivered(spark, scratch))
+        assert 300 <= doubtful.count() < 330 and doubtful.count() + untouched.count() == len(history)
+        fold_deliveries(spark, scratch)
+        assert sorted((r.flight_num, r.arr_delay) for r in read().collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_storing_a_history_shuffles_nothing(spark, scratch):
     rows = [flight(1, n, 5) | {"year": 1987 + n % 22} for n in range(100)]
     setting = "spark.sql.maxConcurrentOutputFileWriters"
