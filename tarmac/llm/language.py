@@ -8,9 +8,8 @@ language turns the word scores into spans.
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
-from itertools import chain, count, islice
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,9 +21,8 @@ from tarmac.llm.texts import map_texts, slices
 from tarmac.llm.viterbi import best_paths
 from tarmac.sources.tables import read_table
 
-# Signs such as a half or a raised two count as word characters, but are no letters.
-NUMBER_SIGNS = "".join(char for char in map(chr, range(0x110000)) if char.isalnum() and not (char.isalpha() or char.isdecimal()))
-WORD = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
+# Whether each code point is a letter; words are runs of letters.
+IS_LETTER = np.fromiter(map(str.isalpha, map(chr, range(0x110000))), bool, 0x110000)
 # First code point of each stretch of letters of one script; "other" ends a stretch.
 SCRIPT_RANGES = [
     (0x0000, "latin"), (0x0250, "other"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530, "armenian"),
@@ -49,7 +47,8 @@ FIT_DOCUMENTS = 3000
 SCRIPT_SHARE = 0.005
 CHANGE_PENALTY = 8.0
 OTHER_SCRIPT = 1000.0
-REMEMBERED_WORDS = 600_000
+# Texts are split into words, and words scored, together up to about this many letters.
+GROUP_LETTERS = 1 << 18
 NO_LANGUAGE = "und"
 
 
@@ -58,14 +57,52 @@ def lower(text: str) -> str:
     return text.replace("İ", "i").lower()
 
 
-def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def groups(texts: Iterable[str]) -> Iterator[list[str]]:
+    """The texts in lists of about GROUP_LETTERS characters."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= GROUP_LETTERS:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
+class Words(NamedTuple):
+    """The words of some texts one after the other."""
+
+    letters: np.ndarray
+    """Code points of all words, with a blank before the first word and after each."""
+    sizes: np.ndarray
+    starts: np.ndarray
+    """Where each word starts in its text."""
+    lengths: np.ndarray
+    """The number of words of each text."""
+
+
+def split_words(texts: list[str]) -> Words:
+    """All runs of letters of the texts, in lower case."""
+    points = np.frombuffer(" ".join(["", *map(lower, texts), ""]).encode("utf-32-le"), np.uint32)
+    is_letter = IS_LETTER[points]
+    change = np.flatnonzero(is_letter[1:] != is_letter[:-1]) + 1
+    starts, ends = change[::2], change[1::2]
+    kept = is_letter.copy()
+    kept[ends] = True
+    letters = np.where(is_letter, points, ord(" "))[kept]
+    begins = np.cumsum([1, *(len(text) + 1 for text in texts)])
+    lengths = np.diff(np.searchsorted(starts, begins))
+    return Words(np.append(np.uint32(ord(" ")), letters), ends - starts, starts - np.repeat(begins[:-1], lengths), lengths)
+
+
+def word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Feature buckets of all words one after the other, and where each word's begin.
 
     A word of n letters has n trigrams, the outer ones with a blank, and one
     feature for its whole form.
     """
-    letters = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), np.uint32).astype(np.uint64)
-    sizes = np.array([len(word) for word in words])
+    letters, sizes = words.letters.astype(np.uint64), words.sizes
     begin = np.cumsum(sizes + 1) - sizes - 1
     features = letters[:-1] * np.uint64(1_000_003) + letters[1:]
     features[:-1] = features[:-1] * np.uint64(1_000_003) + letters[2:]
@@ -76,9 +113,10 @@ def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return ((features * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)).astype(np.int64), begin
 
 
-def word_scripts(words: list[str]) -> np.ndarray:
+def word_scripts(words: Words) -> np.ndarray:
     """The number of the script of each word's first letter."""
-    return RANGE_SCRIPT[np.searchsorted(RANGE_STARTS, [ord(word[0]) for word in words], side="right") - 1]
+    first = words.letters[np.cumsum(words.sizes + 1) - words.sizes]
+    return RANGE_SCRIPT[np.searchsorted(RANGE_STARTS, first, side="right") - 1]
 
 
 class LanguageModel:
@@ -96,68 +134,38 @@ class LanguageModel:
         self.barred = np.where(uses, 0.0, -OTHER_SCRIPT).astype(np.float32)
         self.moves = np.where(np.eye(len(self.languages), dtype=bool), 0.0, -CHANGE_PENALTY)
 
-    def score_words(self, words: list[str]) -> np.ndarray:
+    def score_words(self, words: Words) -> np.ndarray:
         """A row per word with its log likelihood in each language."""
+        if not len(words.sizes):
+            return np.zeros((0, len(self.languages)), np.float32)
         features, begin = word_features(words)
         return np.add.reduceat(self.scores[features], begin) + self.barred[word_scripts(words)]
 
-
-class Labeller:
-    """Labels texts; remembers the scores of words between batches."""
-
-    def __init__(self, model: LanguageModel) -> None:
-        self.model = model
-        self.forget()
-
-    def forget(self) -> None:
-        self.row: dict[str, int] = defaultdict(count().__next__)
-        self.scores = np.zeros((0, len(self.model.languages)), np.float32)
-        self.sizes = np.zeros(0, np.int64)
-
-    def look_up(self, texts: list[list[str]]) -> np.ndarray:
-        """Where the scores and sizes of all words of the texts stand, one after the other."""
-        if len(self.row) > REMEMBERED_WORDS:
-            self.forget()
-        known = len(self.row)
-        rows = np.fromiter(map(self.row.__getitem__, chain.from_iterable(texts)), np.int64)
-        new = list(islice(self.row, known, None))
-        if new:
-            self.scores = np.concatenate([self.scores, self.model.score_words(new)])
-            self.sizes = np.append(self.sizes, [len(word) for word in new])
-        return rows
-
     def label(self, texts: list[str]) -> dict[str, list]:
         """Language, share of the letters in it, and spans of each text."""
-        lowered = [lower(text) for text in texts]
-        words = [WORD.findall(text) for text in lowered]
-        lengths = np.array([len(each) for each in words], np.int64)
-        languages = self.model.languages
-        if not languages or not lengths.sum():
+        languages = self.languages
+        found = [(words, self.score_words(words)) for words in map(split_words, groups(texts))] if languages else []
+        if not sum(len(scores) for _, scores in found):
             return {"lang_pred": [NO_LANGUAGE] * len(texts), "score": [0.0] * len(texts), "spans": [[] for _ in texts]}
-        rows = self.look_up(words)
-        paths = best_paths(self.scores[rows], lengths, self.model.moves)
+        sizes, starts, lengths = (np.concatenate([getattr(words, name) for words, _ in found]) for name in ("sizes", "starts", "lengths"))
+        paths = best_paths(np.concatenate([scores for _, scores in found]), lengths, self.moves)
         document = np.repeat(np.arange(len(texts)), lengths)
-        letters = np.bincount(document * len(languages) + paths, self.sizes[rows], len(texts) * len(languages))
+        letters = np.bincount(document * len(languages) + paths, sizes, len(texts) * len(languages))
         letters = letters.reshape(len(texts), len(languages))
         total, best = letters.sum(1), letters.argmax(1)
         ends = np.cumsum(lengths)
         return {"lang_pred": [languages[k] if n else NO_LANGUAGE for k, n in zip(best, total)],
                 "score": (letters.max(1) / np.maximum(total, 1)).tolist(),
-                "spans": [self.spans(text, paths[end - n:end]) for text, n, end in zip(texts, lengths, ends)]}
+                "spans": [self.spans(len(text), paths[end - n:end], starts[end - n:end]) for text, n, end in zip(texts, lengths, ends)]}
 
-    def spans(self, text: str, path: np.ndarray) -> list[dict]:
-        """Stretches of one language, each up to the first word of the next."""
+    def spans(self, size: int, path: np.ndarray, starts: np.ndarray) -> list[dict]:
+        """Stretches of one language in a text of ``size`` characters, each up to the first word of the next."""
         if not len(path):
             return []
-        changes = np.flatnonzero(np.diff(path)) + 1
-        begins = [0]
-        if len(changes):
-            # Lower-casing can lengthen a text, so words are found again in the text itself.
-            starts = [match.start() for match in WORD.finditer(text)]
-            changes = changes[changes < len(starts)]
-            begins += [starts[k] for k in changes]
-        return [{"lang": self.model.languages[path[k]], "start": start, "end": end}
-                for k, start, end in zip([0, *changes], begins, [*begins[1:], len(text)])]
+        changes = np.flatnonzero(path[1:] != path[:-1]) + 1
+        begins = [0, *starts[changes].tolist()]
+        return [{"lang": self.languages[path[k]], "start": start, "end": end}
+                for k, start, end in zip([0, *changes], begins, [*begins[1:], size])]
 
 
 def fit_language_model(labelled: DataFrame, documents: int = FIT_DOCUMENTS) -> LanguageModel:
@@ -177,10 +185,12 @@ def fit_language_model(labelled: DataFrame, documents: int = FIT_DOCUMENTS) -> L
         for batch in slices(batches):
             rows = pd.DataFrame({"text": batch.column("text").to_pylist(), "lang": batch.column("lang").to_pylist()})
             for lang, texts in rows.groupby("lang")["text"]:
-                words = [word for text in texts for word in WORD.findall(lower(text))]
-                if words:
-                    found = np.bincount(np.append(word_features(words)[0], BUCKETS + word_scripts(words)))
-                    bucket = np.flatnonzero(found)
+                found = np.zeros(BUCKETS + len(SCRIPTS), np.int64)
+                for words in map(split_words, groups(texts)):
+                    if len(words.sizes):
+                        found += np.bincount(np.append(word_features(words)[0], BUCKETS + word_scripts(words)), minlength=len(found))
+                bucket = np.flatnonzero(found)
+                if len(bucket):
                     yield pa.RecordBatch.from_pydict(
                         {"lang": pa.array([lang] * len(bucket), pa.string()), "bucket": bucket, "n": found[bucket]})
 
@@ -195,14 +205,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...]
     language.  Texts that are null or have no letters are ``und`` with score 0
     and no spans, as are all texts if the model knows no language.
     """
-    made: list[Labeller] = []
-
-    def columns(texts: list[str]) -> dict:
-        if not made:
-            made.append(Labeller(model))
-        return made[0].label(texts)
-
-    return map_texts(docs, columns, "lang_pred string, score double, "
+    return map_texts(docs, model.label, "lang_pred string, score double, "
                      "spans array<struct<lang:string,start:bigint,end:bigint>>", keep)
 
 
