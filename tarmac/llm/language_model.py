@@ -50,8 +50,8 @@ def coded(text: str) -> bytes:
     return b" ".join(text.encode().lower().split()) + b"\n"
 
 
-def parts(texts: list[bytes]):
-    """Lists of (text number, bytes, lead) of about GROUP_BYTES; the lead is context and belongs to the part before."""
+def parts(texts: list[bytes], most: int = GROUP_BYTES):
+    """Lists of (text number, bytes, lead) of about ``most`` bytes; the lead is context and belongs to the part before."""
     group, size = [], 0
     for number, text in enumerate(texts):
         for start in range(0, len(text), PART_BYTES):
@@ -59,7 +59,7 @@ def parts(texts: list[bytes]):
             lead = text.find(b" ", max(0, start - LEAD_BYTES), start) + 1 or max(0, start - LEAD_BYTES) if start else 0
             group.append((number, text[lead:start + PART_BYTES], start - lead))
             size += len(group[-1][1])
-            if size >= GROUP_BYTES:
+            if size >= most:
                 yield group
                 group, size = [], 0
     if group:
@@ -134,7 +134,12 @@ class MixedModel:
 
         ``seen`` is for counting the bits, as :meth:`correct` takes them.
         """
-        own, place, data, first = blocks(group, self.bits)
+        # Finding slots takes much memory for a moment, so a quarter of the parts is done at a time.
+        quarter = -(-len(group) // 4)
+        found = [blocks(group[at:at + quarter], self.bits) for at in range(0, len(group), quarter)]
+        own = np.concatenate([each[0] + number * quarter for number, each in enumerate(found)])
+        place, data, first = (np.concatenate([each[column] for each in found], -1) for column in (1, 2, 3))
+        del found
         # A row per context, a column per text and number of known contexts.
         weights = np.tile(self.weights.T, (1, len(group)))
         total, step, rows = np.zeros(len(group)), place // STEP_BYTES, self.table.reshape(-1, 16)
@@ -189,7 +194,7 @@ def fit_model(docs: DataFrame) -> MixedModel:
     def count(batches):
         total = np.zeros(CONTEXTS << bits, np.uint32)
         for batch in slices(batches):
-            for group in parts([coded(text) for text in batch.column("text").to_pylist()]):
+            for group in parts([coded(text) for text in batch.column("text").to_pylist()], GROUP_BYTES // 4):
                 _, _, data, first = blocks(group, bits)
                 for half, value in enumerate((data >> 4, data & 15)):
                     np.add.at(total, (first[half] + value).ravel(), np.uint32(1))

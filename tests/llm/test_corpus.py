@@ -3,13 +3,14 @@
 import hashlib
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 
 from tarmac.llm.archive import archived_payloads, read_archive, write_archive
 from tarmac.llm.contamination import find_benchmark_items
-from tarmac.llm.language_model import score_texts
+from tarmac.llm.language_model import CONTEXTS, GROUP_BYTES, MixedModel, coded, score_texts
 from tarmac.llm.near_duplicates import near_duplicates
 from tarmac.llm.neighbours import nearest
 from tarmac.llm.repeated_lines import delete_repeated_lines
@@ -180,3 +181,14 @@ def test_text_scores_depend_on_the_order_of_words(spark):
     found = {row["doc_id"]: row for row in score_texts(spark.createDataFrame(rows, "doc_id bigint, text string, training boolean")).collect()}
     assert abs(found[500]["base_score"] - found[501]["base_score"]) < 1e-9
     assert found[500]["score"] > found[501]["score"] + 5
+
+
+def test_scoring_a_group_of_texts_takes_little_memory():
+    draw = random.Random(10)
+    text = coded(" ".join(prose(draw, GROUP_BYTES // 5)))[:GROUP_BYTES]
+    model = MixedModel(np.zeros(CONTEXTS << 16, np.int8), 16)
+    tracemalloc.start()
+    model.log10([text])
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 180 * GROUP_BYTES, most / GROUP_BYTES
