@@ -11,6 +11,7 @@ per byte is bounded by the vocabulary.
 
 from __future__ import annotations
 
+import copy
 import hashlib
 import json
 import os
@@ -27,9 +28,9 @@ from tarmac.sources.tables import read_table
 # How the tokenizer splits a text before it encodes the pieces.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-# Words, and pieces of words, whose ids a Python worker remembers; it starts anew beyond that.
-REMEMBERED_WORDS = 600_000
-REMEMBERED_PAIRS = 2_000_000
+# Words, and pieces of words, whose ids a task remembers; it starts anew beyond that.
+REMEMBERED_WORDS = 200_000
+REMEMBERED_PAIRS = 500_000
 # Longer ones are encoded each time; text without blanks would fill the memory with words that never recur.
 REMEMBERED_LENGTH = 64
 
@@ -74,6 +75,10 @@ class PrefixEncoder:
             token = self.bytes_of[number]
             self.endings.add_word(token.decode("latin-1"), (number, len(token)))
         self.endings.make_automaton()
+        self.forget()
+
+    def forget(self) -> None:
+        """Remember nothing of the texts encoded so far."""
         self.fits: dict[int, bool] = {}
         self.words: dict[str, bytes | None] = {}
         self.pieces: dict[str, bytes] = {}
@@ -169,6 +174,19 @@ def encoder(path: str) -> PrefixEncoder:
     return PrefixEncoder(path)
 
 
+class TaskEncoder:
+    """Gives each task an encoder whose remembered words go with the task, not with the Python worker."""
+
+    def __init__(self, path: str) -> None:
+        self.path, self.own = path, None
+
+    def __call__(self) -> PrefixEncoder:
+        if self.own is None:
+            self.own = copy.copy(encoder(self.path))
+            self.own.forget()
+        return self.own
+
+
 def tokenizer_file(folder: str | None = None) -> str:
     """The byte-level vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -179,7 +197,8 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     A null or empty text has no ids.  Repeated rows give repeated results.
     """
-    return map_texts(docs, lambda texts: {"ids": [encoder(tokenizer).encode(text) for text in texts]}, "ids binary")
+    coder = TaskEncoder(tokenizer)
+    return map_texts(docs, lambda texts: {"ids": [coder().encode(text) for text in texts]}, "ids binary")
 
 
 def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -188,8 +207,10 @@ def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
     A null text counts as empty.  Equal digests of texts and decoded texts
     show that nothing was lost.
     """
+    own = TaskEncoder(tokenizer)
+
     def columns(texts: list[str]) -> dict:
-        coder = encoder(tokenizer)
+        coder = own()
         ids = [coder.encode(text) for text in texts]
         return {"n_tokens": [len(each) // 4 for each in ids],
                 "ids_sha256": [hashlib.sha256(each).hexdigest() for each in ids],

@@ -8,7 +8,6 @@ language turns the word scores into spans.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.texts import map_texts, slices
+from tarmac.llm.texts import groups, map_texts, slices
 from tarmac.llm.viterbi import best_paths
 from tarmac.sources.tables import read_table
 
@@ -47,8 +46,6 @@ FIT_DOCUMENTS = 3000
 SCRIPT_SHARE = 0.005
 CHANGE_PENALTY = 8.0
 OTHER_SCRIPT = 1000.0
-# Texts are split into words, and words scored, together up to about this many letters.
-GROUP_LETTERS = 1 << 18
 NO_LANGUAGE = "und"
 
 
@@ -57,19 +54,6 @@ def lower(text: str) -> str:
     return text.replace("İ", "i").lower()
 
 
-def groups(texts: Iterable[str]) -> Iterator[list[str]]:
-    """The texts in lists of about GROUP_LETTERS characters."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text)
-        size += len(text)
-        if size >= GROUP_LETTERS:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 class Words(NamedTuple):
     """The words of some texts one after the other."""
 
@@ -143,12 +127,19 @@ class LanguageModel:
 
     def label(self, texts: list[str]) -> dict[str, list]:
         """Language, share of the letters in it, and spans of each text."""
-        languages = self.languages
-        found = [(words, self.score_words(words)) for words in map(split_words, groups(texts))] if languages else []
-        if not sum(len(scores) for _, scores in found):
+        found: dict[str, list] = {"lang_pred": [], "score": [], "spans": []}
+        for group in groups(texts):
+            for name, column in self.label_group(group).items():
+                found[name] += column
+        return found
+
+    def label_group(self, texts: list[str]) -> dict[str, list]:
+        """The same for texts that are worked on together."""
+        languages, words = self.languages, split_words(texts)
+        if not languages or not len(words.sizes):
             return {"lang_pred": [NO_LANGUAGE] * len(texts), "score": [0.0] * len(texts), "spans": [[] for _ in texts]}
-        sizes, starts, lengths = (np.concatenate([getattr(words, name) for words, _ in found]) for name in ("sizes", "starts", "lengths"))
-        paths = best_paths(np.concatenate([scores for _, scores in found]), lengths, self.moves)
+        _, sizes, starts, lengths = words
+        paths = best_paths(self.score_words(words), lengths, self.moves)
         document = np.repeat(np.arange(len(texts)), lengths)
         letters = np.bincount(document * len(languages) + paths, sizes, len(texts) * len(languages))
         letters = letters.reshape(len(texts), len(languages))

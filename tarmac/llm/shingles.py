@@ -6,6 +6,8 @@ from functools import lru_cache
 
 import numpy as np
 
+from tarmac.llm.texts import GROUP_LETTERS, groups
+
 SHINGLE_WORDS = 5
 BASE = 0x5851F42D4C957F2D
 SPACE = np.zeros(129, bool)
@@ -31,11 +33,17 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
     Words end at ASCII white space.
     """
+    found = [group_hashes(group) for group in groups(texts)] or [group_hashes([])]
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def group_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The same for texts that are worked on together."""
     lowered = [text.lower() for text in texts]
     letters = np.frombuffer("\n".join([*lowered, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
     change = np.flatnonzero(np.diff(~SPACE[np.minimum(letters, 128)], prepend=False, append=False))
     starts, ends = change[::2], change[1::2]
-    power, inverse = powers(max(22, len(letters).bit_length()))
+    power, inverse = powers(max(GROUP_LETTERS.bit_length(), len(letters).bit_length()))
     total = np.cumsum(letters * power[:len(letters)], dtype=np.uint64)
     first = np.where(starts > 0, total[starts - 1], np.uint64(0)) if len(starts) else total[:0]
     hashes = mix((total[ends - 1] - first) * inverse[starts]) if len(starts) else total[:0]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 # Rows handed to a text function at a time, so that Python holds few texts at once.
 ROWS_AT_ONCE = 1000
+# Texts that are worked on together as arrays have up to about this many characters.
+GROUP_LETTERS = 1 << 18
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
@@ -20,6 +22,19 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Itera
             yield batch.slice(start, rows)
 
 
+def groups(texts: Iterable[str]) -> Iterator[list[str]]:
+    """The texts in lists of about GROUP_LETTERS characters."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= GROUP_LETTERS:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def map_texts(docs: DataFrame, columns: Callable[[list[str]], dict], schema: str,
               keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """One row per document: the ``keep`` columns, then what ``columns`` returns for its text.
