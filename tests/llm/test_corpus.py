@@ -10,7 +10,7 @@ import numpy as np
 
 from tarmac.llm.archive import archived_payloads, read_archive, write_archive
 from tarmac.llm.contamination import find_benchmark_items
-from tarmac.llm.language_model import CONTEXTS, GROUP_BYTES, MixedModel, coded, score_texts
+from tarmac.llm.language_model import CONTEXTS, GROUP_BYTES, ByteCode, MixedModel, blocks, coded, score_texts
 from tarmac.llm.near_duplicates import near_duplicates
 from tarmac.llm.neighbours import nearest
 from tarmac.llm.repeated_lines import delete_repeated_lines
@@ -192,3 +192,32 @@ def test_scoring_a_group_of_texts_takes_little_memory():
     most = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert most < 180 * GROUP_BYTES, most / GROUP_BYTES
+
+
+def random_model(seed, text):
+    """A model with arbitrary predictions and a code that suits a text."""
+    table = np.random.default_rng(seed).integers(-60, 60, CONTEXTS << 16).astype(np.int8).reshape(-1, 16)
+    table[:, 0] = 1
+    counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
+    return MixedModel(table.ravel(), 16, ByteCode(np.argsort(-counts, kind="stable")))
+
+
+def test_frequent_bytes_need_few_predictions():
+    text = coded("the cat sat on the mat and then the rat ate the hat that the man had " * 20)
+    found = blocks([(0, text, 0)], 16, random_model(1, text).code)
+    assert len(found[0][0]) == len(text) and sum(len(each[0]) for each in found) < 1.3 * len(text)
+
+
+def test_probabilities_of_the_next_byte_add_up_to_one():
+    text = b"the cat sat on the m"
+    for seed in range(3):
+        model = random_model(seed, text)
+        logs = model.log10([text + bytes([byte]) for byte in range(256)]) - model.log10([text])
+        assert 0.3 < (10 ** logs).sum() < 1.001
+
+
+def test_scores_do_not_depend_on_the_texts_beside():
+    draw = random.Random(12)
+    texts = [coded(" ".join(prose(draw, size))) for size in (0, 1, 30, 400, 3000)]
+    model = random_model(5, b"".join(texts))
+    assert np.allclose(model.log10(texts), [model.log10([text])[0] for text in texts], rtol=1e-5)
