@@ -15,6 +15,7 @@ import copy
 import hashlib
 import json
 import os
+import re
 from functools import lru_cache
 
 import ahocorasick
@@ -28,8 +29,10 @@ from tarmac.sources.tables import read_table
 # How the tokenizer splits a text before it encodes the pieces.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-# Words, and pieces of words, whose ids a task remembers; it starts anew beyond that.
-REMEMBERED_WORDS = 200_000
+# The same for ASCII text, in less time.
+ASCII_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
+# Words, and pieces of words, whose ids a task remembers; it starts anew beyond that.  A task of 30 MB has about so many.
+REMEMBERED_WORDS = 600_000
 REMEMBERED_PAIRS = 500_000
 # Longer ones are encoded each time; text without blanks would fill the memory with words that never recur.
 REMEMBERED_LENGTH = 64
@@ -104,13 +107,14 @@ class PrefixEncoder:
 
     def encode_piece(self, piece: str) -> list[int]:
         """Ids of one piece, given as one character per byte."""
-        last = [-1] * (len(piece) + 1)
+        last, done = [-1] * (len(piece) + 1), 0
         fits, size = self.fits, self.size
         for end, (token, length) in self.endings.iter(piece):
             end += 1
-            if last[end] >= 0:
+            if end == done:
                 continue
-            if end > length:
+            # Longer tokens come first.  If none of them fits, the single byte does.
+            if 1 < length < end:
                 before = last[end - length]
                 pair = before * size + token
                 fit = fits.get(pair)
@@ -118,7 +122,7 @@ class PrefixEncoder:
                     fit = fits[pair] = self.pair_fits(before, token)
                 if not fit:
                     continue
-            last[end] = token
+            last[end], done = token, end
         ids, end = [], len(piece)
         while end:
             ids.append(last[end])
@@ -127,8 +131,8 @@ class PrefixEncoder:
 
     def encode_plain(self, text: str) -> bytes:
         """Ids, as little-endian 32-bit integers, of a text without special tokens."""
-        known = self.pieces
-        return b"".join([known[piece] if piece in known else self.piece(piece) for piece in SPLIT.findall(text)])
+        known, split = self.pieces, ASCII_SPLIT if text.isascii() else SPLIT
+        return b"".join([known[piece] if piece in known else self.piece(piece) for piece in split.findall(text)])
 
     def piece(self, piece: str) -> bytes:
         """Ids of one piece of the split text, remembered for its next occurrence."""
