@@ -27,6 +27,8 @@ MOST_CODES = 1024
 SLACK = 1.5
 # Larger cells are searched by several tasks.
 PART_VECTORS = 20_000
+# Pairs of a query and a vector that are compared together.
+PAIRS_AT_ONCE = 1_000_000
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -106,6 +108,25 @@ class MultiIndex:
         return sorted({*cells, *self.sample_cells[best].tolist()}), float(least)
 
 
+def best_pairs(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
+               least: np.ndarray, k: int) -> pd.DataFrame:
+    """(query_id, vec_id, score): for each query the ``k`` vectors of largest cosine, of those that reach ``least``."""
+    norms, lengths = np.sqrt((vectors * vectors).sum(1)), np.sqrt((queries * queries).sum(1))
+    units, out, step = (vectors / norms[:, None]).T, [], max(1, PAIRS_AT_ONCE // len(vectors))
+    for start in range(0, len(queries), step):
+        now = slice(start, start + step)
+        near = (queries[now] / lengths[now, None]) @ units >= least[now, None] - 1e-9
+        query, found = np.nonzero(near & (query_ids[now, None] != ids))
+        query += start
+        # Summed row by row, equal vectors have equal scores wherever they stand.
+        score = (vectors[found] * queries[query]).sum(1) / (norms[found] * lengths[query])
+        order = np.lexsort((ids[found], -score, query))
+        query, found, score = query[order], found[order], score[order]
+        best = np.arange(len(query)) - np.searchsorted(query, query) < k
+        out.append(pd.DataFrame({"query_id": query_ids[query[best]], "vec_id": ids[found[best]], "score": score[best]}))
+    return pd.concat(out)
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, sample_size: int = SAMPLE) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` vectors of largest cosine to each query, nearest first.
 
@@ -153,15 +174,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, sample_size: int
     def compare(found: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if not len(found) or not len(asked):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        own, ids, out = matrix(found["embedding"]), found["vec_id"].to_numpy(), []
-        norms = np.sqrt((own * own).sum(1))
-        for query_id, query, least in zip(asked["query_id"], asked["query"], asked["least"]):
-            near = np.flatnonzero((own @ query / norms / np.sqrt(query @ query) >= least - 1e-9) & (ids != query_id))
-            # Summed row by row, equal vectors have equal scores wherever they stand.
-            score = (own[near] * query).sum(1) / (norms[near] * np.sqrt((query * query).sum()))
-            best = np.lexsort((ids[near], -score))[:k]
-            out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][best], "score": score[best]}))
-        return pd.concat(out)
+        return best_pairs(found["vec_id"].to_numpy(), matrix(found["embedding"]),
+                          asked["query_id"].to_numpy(), matrix(asked["query"]), asked["least"].to_numpy(), k)
 
     slot = F.lit(0).cast("bigint")
     for cell, count in parts.items():

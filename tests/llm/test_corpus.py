@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+import time
 import tracemalloc
 from collections import Counter
 
@@ -12,7 +13,7 @@ from tarmac.llm.archive import archived_payloads, read_archive, write_archive
 from tarmac.llm.contamination import find_benchmark_items
 from tarmac.llm.language_model import CONTEXTS, GROUP_BYTES, ByteCode, MixedModel, blocks, coded, score_texts
 from tarmac.llm.near_duplicates import near_duplicates
-from tarmac.llm.neighbours import nearest
+from tarmac.llm.neighbours import best_pairs, nearest
 from tarmac.llm.repeated_lines import delete_repeated_lines
 from tarmac.session import new_work_path
 
@@ -149,6 +150,21 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert hits >= 0.9 * 40
 
 
+def test_queries_of_a_cell_are_compared_together():
+    draw = np.random.default_rng(8)
+    vectors = draw.integers(-9, 10, (200, 16)) + 0.5
+    ids, asked = np.arange(200), np.arange(5000) % 200
+    start = time.process_time()
+    found = best_pairs(ids, vectors, asked[:200], vectors, np.full(200, -1.0), 5)
+    for _ in range(25):
+        best_pairs(ids, vectors, asked, vectors[asked], np.full(5000, 0.99), 5)
+    # 125,000 queries; building a table for each takes many times as long.
+    assert time.process_time() - start < 12
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = units @ units.T - 9 * np.eye(200)
+    assert found["vec_id"].to_numpy().reshape(200, 5).tolist() == np.argsort(-cosines, kind="stable")[:, :5].tolist()
+
+
 def test_nearest_vectors_outside_the_sample(spark):
     vectors = np.random.default_rng(7).normal(size=(6000, 16))
     frame = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<double>")
