@@ -50,6 +50,11 @@ FREQUENT_WORDS = 300_000
 COUNTED_WORDS = 300_000
 
 
+def pick(values: np.ndarray, places: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """``values.take`` for places that all exist, in less time as they aren't checked first."""
+    return values.take(places, axis, mode="clip")
+
+
 def split(text: str) -> list[bytes]:
     """The words of a text, lower-cased (A-Z only); they end at ASCII white space."""
     return text.encode().lower().split()
@@ -142,7 +147,7 @@ def blocks(group: list[tuple[int, bytes, int]], bits: int, code: ByteCode, in_or
     order = np.argsort(place, kind="stable") if in_order else number
     own = np.repeat(np.arange(len(group)), sizes)[order]
     place, kept = place[order], order + (first + leads - before)[own]
-    data, seen = data[kept], seen.take(kept, 1)
+    data, seen = data[kept], pick(seen, kept, 1)
     seen += np.arange(1, CONTEXTS + 1, dtype=np.uint32)[:, None] * ODD[4]
     seen *= ODD[0]
     seen ^= seen >> np.uint32(15)
@@ -151,7 +156,7 @@ def blocks(group: list[tuple[int, bytes, int]], bits: int, code: ByteCode, in_or
         if number:
             # The blocks so far belong to the context of the next.
             more = np.flatnonzero(code.sizes[data] > number)
-            seen = seen.take(more, 1) + (value[more] + np.uint32(1)) * ODD[number]
+            seen = pick(seen, more, 1) + (value[more] + np.uint32(1)) * ODD[number]
             own, place, data = own[more], place[more], data[more]
         value = code.blocks[number][data]
         rows = seen * ODD[3]
@@ -214,26 +219,26 @@ class MixedModel:
         bounds = [np.append(np.searchsorted(place, np.array(steps, np.uint16)), len(place)) for _, place, _, _ in found]
         for step in range(len(steps)):
             now = [slice(*bound[step:step + 2]) for bound in bounds]
-            text, value = (np.concatenate([each[column][part] for each, part in zip(found, now)]) for column in (0, 2))
+            text, value = (np.concatenate([each[column][part] for each, part in zip(found, now)], dtype=np.intp) for column in (0, 2))
             rows = np.concatenate([each[3][:, part] for each, part in zip(found, now)], 1, dtype=np.intp)
             # Sixteen slots lie side by side, so one look into the table serves four bits.
-            nodes = NODES.take(value, 1)
+            nodes = pick(NODES, value, 1)
             nodes += np.arange(0, 16 * len(value), 16)
             inputs, known = np.empty((CONTEXTS, 4, len(value)), np.float32), np.zeros(len(value), np.int8)
             for context in range(CONTEXTS):
-                slots = table.take(rows[context], 0)
+                slots = pick(table, rows[context], 0)
                 known += slots[:, 0]
-                inputs[context, 0], inputs[context, 1:] = slots[:, 1], slots.ravel().take(nodes)
+                inputs[context, 0], inputs[context, 1:] = slots[:, 1], pick(slots.ravel(), nodes)
             gate = text * (CONTEXTS + 1) + known
-            odds = np.einsum("cbn,cn->bn", inputs, weights.astype(np.float32).take(gate, 1))
+            odds = np.einsum("cbn,cn->bn", inputs, pick(weights.astype(np.float32), gate, 1))
             np.clip(odds, -MOST_ODDS * SCALE, MOST_ODDS * SCALE, out=odds)
-            odds += begin.take(value, 1)
+            odds += pick(begin, value, 1)
             odds += known * np.float32(levels)
             at = odds.astype(np.intp)
-            total += np.bincount(text, self.logs.take(at).sum(0), len(group))
+            total += np.bincount(text, pick(self.logs, at).sum(0), len(group))
             if seen is not None:
                 seen += np.bincount(at.ravel(), minlength=seen.size).reshape(seen.shape)
-            miss = self.misses.take(at)
+            miss = pick(self.misses, at)
             rate = 0.02 / np.sqrt(np.maximum(4 * np.bincount(gate, minlength=weights.shape[1]), 1))
             for context, change in enumerate(np.einsum("cbn,bn->cn", inputs, miss)):
                 weights[context] += rate * np.bincount(gate, change, weights.shape[1])

@@ -11,7 +11,7 @@ import numpy as np
 
 from tarmac.llm.archive import archived_payloads, read_archive, write_archive
 from tarmac.llm.contamination import find_benchmark_items
-from tarmac.llm.language_model import CONTEXTS, GROUP_BYTES, ByteCode, MixedModel, blocks, coded, score_texts
+from tarmac.llm.language_model import CONTEXTS, GROUP_BYTES, ByteCode, MixedModel, blocks, coded, pick, score_texts
 from tarmac.llm.near_duplicates import near_duplicates
 from tarmac.llm.neighbours import best_pairs, nearest
 from tarmac.llm.repeated_lines import delete_repeated_lines
@@ -237,3 +237,11 @@ def test_scores_do_not_depend_on_the_texts_beside():
     texts = [coded(" ".join(prose(draw, size))) for size in (0, 1, 30, 400, 3000)]
     model = random_model(5, b"".join(texts))
     assert np.allclose(model.log10(texts), [model.log10([text])[0] for text in texts], rtol=1e-5)
+
+
+def test_values_are_picked_as_by_checked_lookups():
+    draw = np.random.default_rng(12)
+    values = draw.integers(-100, 100, (6, 50)).astype(np.int8)
+    for axis, size in ((None, 300), (0, 6), (1, 50)):
+        places = draw.integers(0, size, 40)
+        assert np.array_equal(pick(values, places, axis), values.take(places, axis))
