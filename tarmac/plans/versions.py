monthly_figure_revisions: store flight versions without a second shuffle

Symptom: The query shuffled every flight twice, and on 0.11 GB of input it was stopped because it took more than 0.73 GB of disk.
Evidence: Flights were shuffled to find their first delivery and copies, and then all versions again by year, just for writing.
Fix: Each task writes the versions it has worked out, by year. A year then has up to one file per task, so files are more and smaller.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1589 -> 1731 s, shuffle 8.75 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 1.54 GB, longest task 37 -> 43 s, peak JVM execution memory of a task 759 -> 594 MB; at 6 GB of input CPU 7739 -> 7694 s, shuffle 52.35 -> 28.06 GB, spill 4.01 -> 0.00 GB, read 14.25 -> 8.61 GB, longest task 116 -> 146 s, peak JVM execution memory of a task 1418 -> 1055 MB; with hot keys, at 1 GB of input CPU 1580 -> 1474 s, shuffle 8.67 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 1.54 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 759 -> 594 MB.

@@ -36,7 +36,8 @@ def flight_version_history(flights: DataFrame, lines: DataFrame, path: str) -> D
     null in that key can't be told from others, so nothing replaces it.
 
     Deliveries are reduced to one row per flight and delivery time before any
-    window, and copies are dropped before the shuffle.
+    window, and copies are dropped before the shuffle.  Each task writes the
+    versions it has worked out, by year, without another shuffle.
     """
     landed = parse_flight_lines(lines)
     values = F.struct(*_VALUES)
@@ -59,7 +60,7 @@ def flight_version_history(flights: DataFrame, lines: DataFrame, path: str) -> D
              .agg(F.when(~F.max("stored"), F.min("at")).alias("known_from"), never.alias("known_to")))
     columns = [*FLIGHT_COLUMNS, "known_from", "known_to"]
     (reduce(DataFrame.unionByName, (part.select(*columns) for part in (versions, stored, loose)))
-     .hint("rebalance", "year").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year").parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year").parquet(path))
     spark = flights.sparkSession
     return spark.read.parquet(path).select(F.col("year").cast("int").alias("year"), *columns[1:])
 

@@ -1,5 +1,6 @@
 """Versions of flight records, on made-up deliveries."""
 
+import glob
 from datetime import datetime, timezone
 
 import pytest
@@ -34,3 +35,16 @@ def test_versions_reproduce_the_past(spark, scratch, session_zone):
         assert moves == [(days[0], 0, 2, None), (days[1], 1, 2, 5.0), (days[2], 2, 3, 27.5)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_versions_are_written_without_a_shuffle_by_year(spark, scratch):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        versions = flight_version_history(as_df(spark, [flight(1, n, 5) for n in range(100)], FLIGHT_SCHEMA), spark.createDataFrame([], LANDING_SCHEMA), scratch)
+        assert versions.count() == 100
+        # Shuffled by year, the rows of the only year would lie in one file.
+        assert len(glob.glob(f"{scratch}/year=2008/*.parquet")) > 1
+    finally:
+        spark.conf.set(setting, before)
