@@ -36,30 +36,32 @@ def flight_version_history(flights: DataFrame, lines: DataFrame, path: str) -> D
     null in that key can't be told from others, so nothing replaces it.
 
     Deliveries are reduced to one row per flight and delivery time before any
-    window, and copies are dropped before the shuffle.  Each task writes the
-    versions it has worked out, by year, without another shuffle.
+    window, and copies are dropped before the shuffle.  Flights are read once
+    and shuffled once, by key, which serves to drop copies and to find their
+    first delivery.  Each task writes the versions it has worked out, by year,
+    without another shuffle.
     """
     landed = parse_flight_lines(lines)
-    values = F.struct(*_VALUES)
+    values = F.struct(*_VALUES).alias("said")
     delivered = (landed.where(_key_known()).groupBy(*FLIGHT_MATCH_KEY, "received_at")
                  .agg(F.max_by(values, F.struct("file_name", "line_no")).alias("said")))
     by_time = Window.partitionBy(*FLIGHT_MATCH_KEY).orderBy("received_at")
-    place = F.row_number().over(by_time)
-    versions = (delivered.withColumn("repeats", (place > 1) & F.lag("said").over(by_time).eqNullSafe(F.col("said")))
-                .where(~F.col("repeats"))
-                .select(*FLIGHT_MATCH_KEY, "said.*", F.col("received_at").alias("known_from"),
-                        F.lead("received_at").over(by_time).alias("known_to")))
-    first = broadcast_if_bounded(delivered.groupBy(*FLIGHT_MATCH_KEY).agg(F.min("received_at").alias("known_to")), probe=lines)
-    never = F.lit(None).cast("timestamp")
-    stored = (flights.where(_key_known()).join(first, FLIGHT_MATCH_KEY, "left")
-              .select(*FLIGHT_COLUMNS, never.alias("known_from"), "known_to").distinct())
+    always = by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    repeats = (F.row_number().over(by_time) > 1) & F.lag("said").over(by_time).eqNullSafe(F.col("said"))
+    news = delivered.select("*", repeats.alias("repeats"), F.min("received_at").over(always).alias("first")).where("NOT repeats")
+    versions = news.select(*FLIGHT_MATCH_KEY, "said", F.col("received_at").alias("known_from"),
+                           F.lead("received_at").over(by_time).alias("known_to"))
+    # Taken from the new versions, so that both use the same shuffled deliveries.
+    first = broadcast_if_bounded(news.groupBy(*FLIGHT_MATCH_KEY).agg(F.min("first").alias("known_to")), probe=lines)
     # Of equal rows, the one known first; a stored one has always been known.
-    loose = (flights.select(*FLIGHT_COLUMNS, F.lit(True).alias("stored"), never.alias("at"))
-             .unionByName(landed.select(*FLIGHT_COLUMNS, F.lit(False).alias("stored"), F.col("received_at").alias("at")))
-             .where(~_key_known()).groupBy(*FLIGHT_COLUMNS)
-             .agg(F.when(~F.max("stored"), F.min("at")).alias("known_from"), never.alias("known_to")))
+    loose = landed.where(~_key_known()).groupBy(*FLIGHT_COLUMNS).agg(F.min("received_at").alias("known_from"))
+    rows = (flights.select(*FLIGHT_COLUMNS, F.lit(None).cast("timestamp").alias("known_from")).unionByName(loose)
+            .repartition(*FLIGHT_MATCH_KEY).select(*FLIGHT_MATCH_KEY, values, "known_from"))
+    by_values = Window.partitionBy(*FLIGHT_MATCH_KEY).orderBy("said", "known_from")
+    stored = (rows.withColumn("copy", F.lag("said").over(by_values).eqNullSafe(F.col("said"))).where("NOT copy")
+              .join(first, FLIGHT_MATCH_KEY, "left"))
     columns = [*FLIGHT_COLUMNS, "known_from", "known_to"]
-    (reduce(DataFrame.unionByName, (part.select(*columns) for part in (versions, stored, loose)))
+    (versions.unionByName(stored.select(*versions.columns)).select(*FLIGHT_MATCH_KEY, "said.*", "known_from", "known_to").select(*columns)
      .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year").parquet(path))
     spark = flights.sparkSession
     return spark.read.parquet(path).select(F.col("year").cast("int").alias("year"), *columns[1:])
